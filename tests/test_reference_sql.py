@@ -1,0 +1,20 @@
+"""Every job with reference SQL returns exactly the rows that SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyhouse import jobs
+from tallyhouse.plans.sql import oracle_queries
+from tests.compare import diff, duckdb_rows
+
+QUERIES = oracle_queries()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sql(spark, mid_dir, name):
+    df = getattr(jobs, name)(spark, mid_dir)
+    cols, expected = duckdb_rows(mid_dir, QUERIES[name])
+    assert df.columns == cols
+    problems = diff(df.collect(), expected)
+    assert not problems, problems
