@@ -27,18 +27,36 @@ from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
-from tallyhouse.sources.ingest import LandedSource, default_sources
+from tallyhouse.sources.ingest import LandedSource, default_sources, status_frame
 from tallyhouse.sources.tables import read_optional, read_table
 from tallyhouse.warehouse import Warehouse
 
 
 @dataclass
 class LoadedWarehouse:
-    """A warehouse after the staged sales load, channel seed and review feed load."""
+    """A warehouse after the staged sales load, channel seed and review feed load.
+
+    When the sales load is rejected nothing of it is published; ``candidates``
+    then holds the staging and dimension versions it wrote, so audits can
+    still explain what the load computed, while the published fact stays
+    empty.
+    """
     warehouse: Warehouse
     status: DataFrame
     landed: list[LandedSource]
     reviews_appended: int
+    candidates: dict[str, str]
+    rejection: quality.LoadRejected | None = None
+
+    def table(self, name: str) -> DataFrame:
+        """The published table, else the version a rejected load computed."""
+        if self.warehouse.has(name) or name not in self.candidates:
+            return self.warehouse.read(name)
+        from tallyhouse.warehouse import TABLE_SCHEMAS
+        return self.warehouse.spark.read.schema(schemas.struct_of(TABLE_SCHEMAS[name])) \
+            .parquet(self.candidates[name])
+
+    read = table
 
 
 _LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
@@ -56,15 +74,21 @@ def build_warehouse(spark: SparkSession, source_dir: str, with_reviews: bool = T
     new warehouse."""
     wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
     prior_products, prior_customers = _priors(spark, source_dir)
-    result = loads.staged_sales_load(wh, default_sources(spark, source_dir), prior_products,
-                                     prior_customers)
+    rejection = None
+    try:
+        result = loads.staged_sales_load(wh, default_sources(spark, source_dir), prior_products,
+                                         prior_customers)
+        landed, candidates = result.landed, {}
+    except quality.LoadRejected as rejected:
+        rejection, landed, candidates = rejected, rejected.landed, rejected.written
+    state = LoadedWarehouse(wh, status_frame(spark, landed), landed, 0, candidates, rejection)
     loads.seed_channel_dimension(wh)
-    appended = 0
     if with_reviews:
         feed = read_optional(spark, source_dir, "review_feed")
         if feed is not None:
-            appended = loads.review_feed_load(wh, feed).rows_appended
-    return LoadedWarehouse(wh, result.status, result.landed, appended)
+            dims = {t: state.table(t) for t in ("dim_product", "dim_customer", "dim_date")}
+            state.reviews_appended = loads.review_feed_load(wh, feed, dims).rows_appended
+    return state
 
 
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
@@ -76,8 +100,8 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
         return _LOADED[key]
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return loaded_warehouse(spark, source_dir).warehouse
+def _wh(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
+    return loaded_warehouse(spark, source_dir)
 
 
 # -- sources -------------------------------------------------------------------
@@ -146,25 +170,25 @@ def source_status(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- staging -------------------------------------------------------------------
 
 def staged_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("stg_products")
+    return _wh(spark, source_dir).table("stg_products")
 
 
 def staged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("stg_customers")
+    return _wh(spark, source_dir).table("stg_customers")
 
 
 def staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("stg_orders")
+    return _wh(spark, source_dir).table("stg_orders")
 
 
 def staged_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("stg_order_lines")
+    return _wh(spark, source_dir).table("stg_order_lines")
 
 
 def staging_replace_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged products after replacing the csv source with the CSV products batch."""
     from tallyhouse.plans.staging import replace_source_in_staging
-    current = _wh(spark, source_dir).read("stg_products")
+    current = _wh(spark, source_dir).table("stg_products")
     batch = csv_product_rows(spark, source_dir)
     if batch.isEmpty():
         return current
@@ -175,32 +199,32 @@ def staging_replace_source(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- dimensions ----------------------------------------------------------------
 
 def upsert_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("dim_product")
+    return _wh(spark, source_dir).table("dim_product")
 
 
 def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("dim_customer")
+    return _wh(spark, source_dir).table("dim_customer")
 
 
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("dim_date")
+    return _wh(spark, source_dir).table("dim_date")
 
 
 def channel_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("dim_channel")
+    return _wh(spark, source_dir).table("dim_channel")
 
 
 def dimension_key_pools(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reviews.dimension_key_pools(spark, wh.read("dim_product"), wh.read("dim_customer"),
-                                       wh.read("dim_date"))
+    return reviews.dimension_key_pools(spark, wh.table("dim_product"), wh.table("dim_customer"),
+                                       wh.table("dim_date"))
 
 
 def generate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """800 generated reviews (seed 42) over the loaded dimensions."""
     wh = _wh(spark, source_dir)
     pools = dimension_key_pools(spark, source_dir)
-    return reviews.generate_reviews(spark, pools, wh.read("dim_channel"), 800, 42)
+    return reviews.generate_reviews(spark, pools, wh.table("dim_channel"), 800, 42)
 
 
 # -- loads ---------------------------------------------------------------------
@@ -245,7 +269,7 @@ def truncate_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The review fact appended from the received feed."""
-    return _wh(spark, source_dir).read("fact_reviews")
+    return _wh(spark, source_dir).table("fact_reviews")
 
 
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,46 +288,46 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
     wh = _wh(spark, source_dir)
-    sales_candidates = sales.staged_sales_candidates(wh.read("stg_order_lines"),
-                                                     wh.read("stg_orders"))
+    sales_candidates = sales.staged_sales_candidates(wh.table("stg_order_lines"),
+                                                     wh.table("stg_orders"))
     feed = read_optional(spark, source_dir, "review_feed")
     if feed is None:
         review_candidates = schemas.empty(spark, schemas.FACT_REVIEWS)
     else:
-        review_candidates = reviews.map_review_feed(feed, wh.read("dim_channel"),
-                                                    wh.read("dim_product"),
-                                                    wh.read("dim_customer"), wh.read("dim_date"))
+        review_candidates = reviews.map_review_feed(feed, wh.table("dim_channel"),
+                                                    wh.table("dim_product"),
+                                                    wh.table("dim_customer"), wh.table("dim_date"))
     return wh, sales_candidates, review_candidates
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per rule: rows violating required-column, range, domain and uniqueness rules."""
     wh, fact, review_rows = _candidates(spark, source_dir)
-    rules = quality.sales_constraint_rules(wh.read("dim_product"), wh.read("dim_customer"),
-                                           wh.read("dim_date"), fact)
-    rules += quality.review_constraint_rules(review_rows, wh.read("dim_channel"))
+    rules = quality.sales_constraint_rules(wh.table("dim_product"), wh.table("dim_customer"),
+                                           wh.table("dim_date"), fact)
+    rules += quality.review_constraint_rules(review_rows, wh.table("dim_channel"))
     return quality.union_all(rules)
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fact key: rows and distinct values missing from the dimension."""
     wh, fact, review_rows = _candidates(spark, source_dir)
-    checks = quality.sales_fk_checks(fact, wh.read("dim_product"), wh.read("dim_customer"),
-                                     wh.read("dim_date"))
-    checks += quality.review_fk_checks(review_rows, wh.read("dim_product"),
-                                       wh.read("dim_customer"), wh.read("dim_date"),
-                                       wh.read("dim_channel"))
+    checks = quality.sales_fk_checks(fact, wh.table("dim_product"), wh.table("dim_customer"),
+                                     wh.table("dim_date"))
+    checks += quality.review_fk_checks(review_rows, wh.table("dim_product"),
+                                       wh.table("dim_customer"), wh.table("dim_date"),
+                                       wh.table("dim_channel"))
     return quality.union_all(checks)
 
 
 def dropped_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return audits.dropped_order_lines(wh.read("stg_order_lines"), wh.read("stg_orders"))
+    return audits.dropped_order_lines(wh.table("stg_order_lines"), wh.table("stg_orders"))
 
 
 def date_key_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return audits.date_key_failures(wh.read("stg_orders"), wh.read("dim_date"))
+    return audits.date_key_failures(wh.table("stg_orders"), wh.table("dim_date"))
 
 
 def _reader_rows(spark: SparkSession, source_dir: str) -> list[LandedSource]:
@@ -332,7 +356,7 @@ def duplicate_review_deliveries(spark: SparkSession, source_dir: str) -> DataFra
 # -- sales reports ---------------------------------------------------------------
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).read("fact_sales")
+    return _wh(spark, source_dir).table("fact_sales")
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -361,40 +385,40 @@ def kpi_average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_units(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.monthly_units(wh.read("fact_sales"), wh.read("dim_date"))
+    return reports.monthly_units(wh.table("fact_sales"), wh.table("dim_date"))
 
 
 def top_countries_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.top_countries_by_units(wh.read("fact_sales"), wh.read("dim_customer"))
+    return reports.top_countries_by_units(wh.table("fact_sales"), wh.table("dim_customer"))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.revenue_by_category(wh.read("fact_sales"), wh.read("dim_product"))
+    return reports.revenue_by_category(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.top_products_by_units(wh.read("fact_sales"), wh.read("dim_product"))
+    return reports.top_products_by_units(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.top_products_by_revenue(wh.read("fact_sales"), wh.read("dim_product"))
+    return reports.top_products_by_revenue(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def sales_detail_view(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.sales_detail_view(wh.read("fact_sales"), wh.read("dim_product"),
-                                     wh.read("dim_customer"), wh.read("dim_date"))
+    return reports.sales_detail_view(wh.table("fact_sales"), wh.table("dim_product"),
+                                     wh.table("dim_customer"), wh.table("dim_date"))
 
 
 def sales_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dashboard figure in one long table: section, rank, label, value."""
     wh = _wh(spark, source_dir)
-    return reports.sales_dashboard(wh.read("fact_sales"), wh.read("dim_product"),
-                                   wh.read("dim_customer"), wh.read("dim_date"))
+    return reports.sales_dashboard(wh.table("fact_sales"), wh.table("dim_product"),
+                                   wh.table("dim_customer"), wh.table("dim_date"))
 
 
 def approx_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,20 +433,20 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- review reports ----------------------------------------------------------------
 
 def sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sentiment_summary(_wh(spark, source_dir).read("fact_reviews"))
+    return reports.sentiment_summary(_wh(spark, source_dir).table("fact_reviews"))
 
 
 def review_detail_view(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.review_detail_view(wh.read("fact_reviews"), wh.read("dim_product"),
-                                      wh.read("dim_date"), wh.read("dim_channel"))
+    return reports.review_detail_view(wh.table("fact_reviews"), wh.table("dim_product"),
+                                      wh.table("dim_date"), wh.table("dim_channel"))
 
 
 def comment_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the comment model on rated reviews, save it, predict every comment."""
     wh = _wh(spark, source_dir)
-    model_path = f"{wh.root}/models/comment_sentiment"
-    return sentiment_model.train_and_predict(wh.read("fact_reviews"), model_path)
+    model_path = f"{wh.warehouse.root}/models/comment_sentiment"
+    return sentiment_model.train_and_predict(wh.table("fact_reviews"), model_path)
 
 
 # -- previews ------------------------------------------------------------------------

@@ -128,8 +128,10 @@ class GateReport:
 class LoadRejected(RuntimeError):
     """Raised when a gate finds violations; nothing has been published."""
 
-    def __init__(self, report: GateReport):
+    def __init__(self, report: GateReport, written: dict[str, str] | None = None):
         self.report = report
+        #: versions written before the gate ran (never published)
+        self.written = dict(written or {})
         super().__init__("load rejected: " + ", ".join(f"{r}={v}" for r, v in report.failures))
 
 

@@ -85,8 +85,13 @@ def staged_sales_load(wh: Warehouse, sources: list[Source], prior_products: Data
     yields rows and ``allow_empty`` is not set.
     """
     staged_paths, landed = land_and_stage(wh, sources, allow_empty)
-    paths, gate = build_sales_from_staging(wh, staged_paths, prior_products, prior_customers,
-                                           run_ts, first_year, last_year)
+    try:
+        paths, gate = build_sales_from_staging(wh, staged_paths, prior_products,
+                                               prior_customers, run_ts, first_year, last_year)
+    except quality.LoadRejected as rejected:
+        rejected.written.update(staged_paths)
+        rejected.landed = landed
+        raise
     paths.update(staged_paths)
     seq = wh.publish(paths)
     return SalesLoad(wh.read("fact_sales"), status_frame(wh.spark, landed), gate, landed, seq)
@@ -128,7 +133,7 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     candidates = sales.staged_sales_candidates(staged["stg_order_lines"], staged["stg_orders"])
     gate = sales_gate(dim_product, dim_customer, calendar, candidates)
     if not gate.passed:
-        raise quality.LoadRejected(gate)
+        raise quality.LoadRejected(gate, written=paths)
     numbered = sales.number_sales(candidates, ["order_id", "product_id"])
     paths["fact_sales"] = write_fact_sales(wh, numbered)
     return paths, gate
@@ -217,7 +222,8 @@ class ReviewLoad:
     rows_appended: int
 
 
-def review_feed_load(wh: Warehouse, feed: DataFrame) -> ReviewLoad:
+def review_feed_load(wh: Warehouse, feed: DataFrame,
+                     dims: dict[str, DataFrame] | None = None) -> ReviewLoad:
     """Append the received feed to ``fact_reviews``; failing rows go to quarantine.
 
     Nothing is deduplicated: redeliveries and edits each add a row.  Ids
@@ -226,9 +232,10 @@ def review_feed_load(wh: Warehouse, feed: DataFrame) -> ReviewLoad:
     """
     from tallyhouse.plans import reviews
     spark = wh.spark
+    dims = dims or {t: wh.read(t) for t in ("dim_product", "dim_customer", "dim_date")}
     channels = wh.read("dim_channel")
-    mapped = reviews.map_review_feed(feed, channels, wh.read("dim_product"),
-                                     wh.read("dim_customer"), wh.read("dim_date"))
+    mapped = reviews.map_review_feed(feed, channels, dims["dim_product"], dims["dim_customer"],
+                                     dims["dim_date"])
     mapped_path = wh.write("_review_feed_mapped", mapped)
     mapped = spark.read.parquet(mapped_path)
     start = max_id(wh.read("fact_reviews"), "review_id") + 1 if wh.has("fact_reviews") else 1

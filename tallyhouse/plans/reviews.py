@@ -102,10 +102,16 @@ def quarantined_reviews(mapped: DataFrame) -> DataFrame:
     return schemas.conform(mapped.where(F.size("reasons") > 0), QUARANTINE_SCHEMA)
 
 
+# Id order: receipt time and external id; the remaining fields only make ties
+# between different messages deterministic.
+REVIEW_ORDER = ["received_at", "external_id", "product_id", "customer_id", "review_date",
+                "channel", "rating", "comment"]
+
+
 def number_reviews(rows: DataFrame, start: int = 1) -> DataFrame:
     """Review ids ``start``.. in (received_at, external_id) order."""
-    return dense_ids(rows, ["received_at", "external_id"], "review_id", start=start) \
-        .select(*REVIEW_COLUMNS)
+    order = [F.col(c).asc_nulls_first() for c in REVIEW_ORDER]
+    return dense_ids(rows, order, "review_id", start=start).select(*REVIEW_COLUMNS)
 
 
 def dimension_key_pools(spark: SparkSession, dim_product: DataFrame, dim_customer: DataFrame,

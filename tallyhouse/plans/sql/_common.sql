@@ -181,10 +181,20 @@ sales_candidates AS (
          l.quantity, l.amount
   FROM stg_order_lines l JOIN stg_orders o ON l.order_id = o.order_id
 ),
+sales_gate AS (
+  SELECT (SELECT count(*) FROM sales_candidates
+          WHERE order_id IS NULL OR product_id IS NULL OR customer_id IS NULL OR date_id IS NULL
+             OR quantity IS NULL OR amount IS NULL)
+       + (SELECT count(*) FROM sales_candidates WHERE product_id NOT IN (SELECT product_id FROM dim_product))
+       + (SELECT count(*) FROM sales_candidates WHERE customer_id NOT IN (SELECT customer_id FROM dim_customer))
+       + (SELECT count(*) FROM sales_candidates WHERE date_id NOT IN (SELECT date_id FROM dim_date))
+       + (SELECT count(*) FROM dim_product WHERE name IS NULL) AS violations
+),
+-- The published fact: empty when the gate finds any violation.
 fact_sales AS (
   SELECT row_number() OVER (ORDER BY order_id, product_id) AS sale_id, order_id, product_id,
          customer_id, date_id, quantity, amount, CAST(date_id // 10000 AS INTEGER) AS year
-  FROM sales_candidates
+  FROM sales_candidates WHERE (SELECT violations FROM sales_gate) = 0
 ),
 review_mapped AS (
   SELECT f.*, CAST(strftime(f.review_date, '%Y%m%d') AS INTEGER) AS date_id, c.channel_id,
@@ -199,7 +209,9 @@ review_mapped AS (
   FROM review_feed f LEFT JOIN dim_channel c ON c.name = f.channel
 ),
 fact_reviews AS (
-  SELECT row_number() OVER (ORDER BY received_at, external_id) AS review_id, product_id,
+  SELECT row_number() OVER (ORDER BY received_at, external_id, product_id NULLS FIRST,
+                            customer_id NULLS FIRST, review_date NULLS FIRST, channel NULLS FIRST,
+                            rating NULLS FIRST, comment NULLS FIRST) AS review_id, product_id,
          customer_id, date_id, channel_id, rating, sentiment, comment, external_id
   FROM review_mapped WHERE passes
 )

@@ -71,18 +71,28 @@ def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, csv_path: str
     state_ddl = schemas.ENTITY_STAGING[entity] + ", _rank INT, _pos_text STRING, " \
         "_pos_major BIGINT, _pos_minor BIGINT"
 
+    failed_key = f"stream.{table}.csv_failed"
+
     def apply(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
         batch = batch.persist()
         csv_rows = batch.where(F.col("_origin") == "csv").select(*csv_cols)
         db_rows = batch.where(F.col("_origin") == "db").select(*db_cols)
         new, bad = _batch_candidates(spark, entity, csv_rows, db_rows)
+        bad_path = wh.write(f"{table}_rejects", bad)
+        csv_failed = wh.meta(failed_key) == "1" or not spark.read.parquet(bad_path).isEmpty()
         current = wh.read(table) if wh.has(table) else schemas.empty(spark, state_ddl)
+        if csv_failed:
+            # Like the batch reader, one bad CSV number fails the CSV source as
+            # a whole.  Database rows always beat CSV rows, so a CSV row that
+            # holds a key was never preferred over a database row: dropping
+            # every CSV row gives exactly the state without the CSV source.
+            new = new.where(F.col("source") != "csv")
+            current = current.where(F.col("source") != "csv")
         merged = last_writer_wins([current.select(*new.columns), new], keys, keep_ordering=True)
-        out = {table: wh.write(table, schemas.conform(merged, state_ddl))}
-        out[f"{table}_rejects"] = wh.appended(f"{table}_rejects",
-                                              wh.write(f"{table}_rejects", bad))
+        out = {table: wh.write(table, schemas.conform(merged, state_ddl)),
+               f"{table}_rejects": wh.appended(f"{table}_rejects", bad_path)}
         batch.unpersist()
-        return out, {}
+        return out, ({failed_key: "1"} if csv_failed else {})
 
     query = (combined.writeStream.foreachBatch(idempotent_batch(wh, table, apply))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

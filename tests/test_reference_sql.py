@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import jobs
+from tallyhouse.operators.quality import LoadRejected
 from tallyhouse.plans.sql import oracle_queries
 from tests.compare import diff, duckdb_rows
 
@@ -13,8 +14,22 @@ QUERIES = oracle_queries()
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, mid_dir, name):
-    df = getattr(jobs, name)(spark, mid_dir)
-    cols, expected = duckdb_rows(mid_dir, QUERIES[name])
+    check(spark, mid_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+    check(spark, odd_dir, name)
+
+
+def check(spark, folder, name):
+    cols, expected = duckdb_rows(folder, QUERIES[name])
+    try:
+        df = getattr(jobs, name)(spark, folder)
+    except LoadRejected:
+        # A rejected load publishes nothing: the reference yields no rows.
+        assert expected == []
+        return
     assert df.columns == cols
     problems = diff(df.collect(), expected)
     assert not problems, problems
