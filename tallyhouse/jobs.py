@@ -72,7 +72,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, with_reviews: bool = T
                     ) -> LoadedWarehouse:
     """Run the staged sales load, seed channels and load the review feed into a
     new warehouse."""
-    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"), fresh=True)
     prior_products, prior_customers = _priors(spark, source_dir)
     rejection = None
     try:
@@ -231,7 +231,7 @@ def generate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the staged sales load into a new warehouse; returns the published fact."""
-    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"), fresh=True)
     prior_products, prior_customers = _priors(spark, source_dir)
     return loads.staged_sales_load(wh, default_sources(spark, source_dir), prior_products,
                                    prior_customers).fact
@@ -239,7 +239,7 @@ def staged_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def direct_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the direct CSV load into a new warehouse; returns the published fact."""
-    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"), fresh=True)
     prior_products, prior_customers = _priors(spark, source_dir)
     return loads.direct_sales_load(wh, CsvExtract.from_line_tables(spark, source_dir),
                                    prior_products, prior_customers)

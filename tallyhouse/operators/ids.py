@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window would pull the whole table
 into one task.  Instead rows are range-partitioned on the order, sorted
 within partitions and reliably checkpointed -- so the sampled range bounds
-stay fixed even if an executor is lost and a stage is recomputed.  Each
+stay fixed even if an executor is lost and a stage is recomputed.  (The
+rows are written as Parquet to the session's shared checkpoint folder.)  Each
 partition's row count gives a start offset (one small aggregate, one row per
 partition, broadcast back), and a row's id is its partition's offset plus
 its position inside the partition.
@@ -11,6 +12,8 @@ its position inside the partition.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +34,22 @@ def dense_ids(df: DataFrame, order: list[Column | str], id_col: str, start: int
     """Add ``id_col`` numbering rows ``start, start+1, ...`` in ``order``.
 
     ``order`` should be a total order; rows tied on it get consecutive ids in
-    an unspecified order.  The result is checkpointed, so it is safe to use
-    in several actions.
+    an unspecified order.  The numbered rows are read from a written copy,
+    so they are safe to use in several actions.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or _target_partitions(df)
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_LOCAL, local)
-              .checkpoint(eager=True))
+              .withColumn(_LOCAL, local))
+    # Written once to the shared checkpoint folder: every later read sees the
+    # same partition numbers, whatever executors are lost meanwhile.
+    path = f"{checkpoint_dir(spark).rstrip('/')}/dense-ids-{uuid.uuid4().hex}"
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
     # One row per partition: bounded by the partition count, safe to broadcast.
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -130,7 +130,10 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
 
-    candidates = sales.staged_sales_candidates(staged["stg_order_lines"], staged["stg_orders"])
+    # The candidate fact feeds both the gate and the numbering: write it once.
+    candidates_path = wh.write("_sales_candidates", sales.staged_sales_candidates(
+        staged["stg_order_lines"], staged["stg_orders"]))
+    candidates = spark.read.parquet(candidates_path)
     gate = sales_gate(dim_product, dim_customer, calendar, candidates)
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
@@ -176,7 +179,8 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
-    candidates_df = sales.direct_sales_candidates(rows["order_lines"], rows["orders"])
+    candidates_df = spark.read.parquet(wh.write("_sales_candidates", sales.direct_sales_candidates(
+        rows["order_lines"], rows["orders"])))
     gate = sales_gate(dim_product, dim_customer, calendar, candidates_df)
     if not gate.passed:
         raise quality.LoadRejected(gate)

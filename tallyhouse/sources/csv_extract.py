@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.numbers import strict_integer, strict_money
 from tallyhouse.functions.text import or_empty, strip_unicode
-from tallyhouse.sources.tables import read_optional
+from tallyhouse.sources.tables import read_optional, spread
 
 # Line-table names of the four extracts.
 LINE_TABLES = {
@@ -135,7 +135,7 @@ class CsvExtract:
         """
         if not self.has_columns(entity):
             return schemas.empty(self.spark, ROW_SCHEMAS[entity] + ", _bad BOOLEAN")
-        return _typed(entity, self.lines[entity])
+        return _typed(entity, spread(self.lines[entity]))
 
     def cast_failures(self) -> DataFrame:
         """One row per numeric field that fails its strict type."""

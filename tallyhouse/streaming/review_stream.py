@@ -58,7 +58,7 @@ def run(spark: SparkSession, feed_path: str, dims: Warehouse, wh: Warehouse,
 def run_to_completion(spark: SparkSession, source_dir: str, dims: Warehouse) -> DataFrame:
     """Stream ``source_dir``'s review feed into a new warehouse; the final fact
     without review ids."""
-    wh = Warehouse(spark, new_run_folder(spark, "stream-reviews"))
+    wh = Warehouse(spark, new_run_folder(spark, "stream-reviews"), fresh=True)
     ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{wh.root.rsplit('/', 1)[-1]}"
     fact = run(spark, table_path(source_dir, "review_feed"), dims, wh, ckpt)
     return fact.drop("review_id")

@@ -125,7 +125,7 @@ def run(spark: SparkSession, inputs: dict[str, tuple[str, str]], wh: Warehouse,
 
 def run_to_completion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the input tables of ``source_dir`` into a new staging warehouse."""
-    wh = Warehouse(spark, new_run_folder(spark, "stream-staging"))
+    wh = Warehouse(spark, new_run_folder(spark, "stream-staging"), fresh=True)
     ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{wh.root.rsplit('/', 1)[-1]}"
     inputs = {e: (table_path(source_dir, c), table_path(source_dir, d))
               for e, (c, d) in INPUTS.items()}

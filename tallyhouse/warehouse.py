@@ -46,10 +46,12 @@ PATH_SEPARATOR = "\n"
 class Warehouse:
     """A folder of versioned tables plus the manifest that says which are current."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """Open the warehouse at ``root``; ``fresh`` declares a brand-new,
+        empty folder, so there is no manifest to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seq: int | None = None
+        self._seq: int | None = 0 if fresh else None
         self._tables: dict[str, str] = {}
         self._meta: dict[str, str] = {}
 
