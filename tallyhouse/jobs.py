@@ -286,7 +286,8 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- checks and audits -----------------------------------------------------------
 
-def _candidates(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+def _candidates(spark: SparkSession, source_dir: str
+                ) -> tuple[LoadedWarehouse, DataFrame, DataFrame]:
     wh = _wh(spark, source_dir)
     sales_candidates = sales.staged_sales_candidates(wh.table("stg_order_lines"),
                                                      wh.table("stg_orders"))

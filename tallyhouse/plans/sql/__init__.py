@@ -17,7 +17,7 @@ def common_ctes() -> str:
     return (_HERE / "_common.sql").read_text(encoding="utf-8").strip()
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_result_queries() -> dict[str, str]:
     """Job name -> complete DuckDB query."""
     prefix = common_ctes()
     out = {}

@@ -73,7 +73,7 @@ def required_columns(entity: str) -> list[str]:
     return list(CSV_HEADERS[entity].values())
 
 
-def _typed(entity: str, lines: DataFrame) -> DataFrame:
+def typed_rows(entity: str, lines: DataFrame) -> DataFrame:
     """Typed rows of one extract plus ``_bad``: does any numeric field fail."""
     c = F.col
     if entity == "products":
@@ -135,7 +135,7 @@ class CsvExtract:
         """
         if not self.has_columns(entity):
             return schemas.empty(self.spark, ROW_SCHEMAS[entity] + ", _bad BOOLEAN")
-        return _typed(entity, spread(self.lines[entity]))
+        return typed_rows(entity, spread(self.lines[entity]))
 
     def cast_failures(self) -> DataFrame:
         """One row per numeric field that fails its strict type."""

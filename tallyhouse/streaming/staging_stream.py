@@ -18,7 +18,7 @@ from tallyhouse import schemas
 from tallyhouse.operators.merge import ORDERING, candidates, last_writer_wins
 from tallyhouse.session import checkpoint_dir, new_run_folder
 from tallyhouse.sources import database
-from tallyhouse.sources.csv_extract import _typed
+from tallyhouse.sources.csv_extract import typed_rows
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.sink import idempotent_batch
 from tallyhouse.warehouse import Warehouse
@@ -46,7 +46,7 @@ def _batch_candidates(spark: SparkSession, entity: str, csv_lines: DataFrame,
                       db_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Candidates of one micro-batch, and CSV lines whose numbers fail."""
     values = schemas.ENTITY_VALUES[entity]
-    typed = _typed(entity, csv_lines)
+    typed = typed_rows(entity, csv_lines)
     good = typed.where(~F.col("_bad")).drop("_bad")
     reader = database.db_order_rows if entity == "orders" else database.db_order_line_rows
     db = reader(spark, db_rows)

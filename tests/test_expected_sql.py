@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows that SQL states."""
+"""Every job with expected-result SQL returns exactly the rows that SQL states."""
 
 from __future__ import annotations
 
@@ -6,19 +6,19 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators.quality import LoadRejected
-from tallyhouse.plans.sql import oracle_queries
+from tallyhouse.plans.sql import expected_result_queries
 from tests.compare import diff, duckdb_rows
 
-QUERIES = oracle_queries()
+QUERIES = expected_result_queries()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, mid_dir, name):
+def test_matches_expected_sql(spark, mid_dir, name):
     check(spark, mid_dir, name)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_expected_sql(spark, odd_dir, name):
     check(spark, odd_dir, name)
 
 
@@ -27,7 +27,7 @@ def check(spark, folder, name):
     try:
         df = getattr(jobs, name)(spark, folder)
     except LoadRejected:
-        # A rejected load publishes nothing: the reference yields no rows.
+        # A rejected load publishes nothing: the expected result has no rows.
         assert expected == []
         return
     assert df.columns == cols
