@@ -1,0 +1,101 @@
+"""Reading tables of a SQLite database file as a Spark data source.
+
+Spark ships no SQLite JDBC driver, so this is a Python data source: the
+table is split into ``partitions`` ranges of rowid and each range is read by
+its own task with the standard ``sqlite3`` module.  The ranges cover every
+rowid between the smallest and the largest, so splitting never changes the
+rows.  On a cluster the database file must be on storage every executor can
+read.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+FORMAT = "tallyhouse_sqlite"
+
+
+def _spark_type(declared: str) -> str:
+    """Spark type for a SQLite declared column type (SQLite affinity rules)."""
+    d = (declared or "").upper()
+    if "INT" in d:
+        return "bigint"
+    if any(x in d for x in ("REAL", "FLOA", "DOUB")):
+        return "double"
+    return "string"
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def table_columns(path: str, table: str) -> list[tuple[str, str]]:
+    """(name, Spark type) of each column, or [] when the table does not exist."""
+    with sqlite3.connect(f"file:{path}?mode=ro", uri=True) as con:
+        rows = con.execute(f"PRAGMA table_info({_quote(table)})").fetchall()
+    return [(r[1], _spark_type(r[2])) for r in rows]
+
+
+class RowidRange(InputPartition):
+    def __init__(self, low: int, high: int):
+        super().__init__((low, high))
+        self.low, self.high = low, high
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.parts = max(1, int(options.get("partitions", "4")))
+        self.columns = [f.name for f in schema.fields]
+
+    def partitions(self) -> list[InputPartition]:
+        with sqlite3.connect(f"file:{self.path}?mode=ro", uri=True) as con:
+            low, high = con.execute(
+                f"SELECT MIN(rowid), MAX(rowid) FROM {_quote(self.table)}").fetchone()
+        if low is None:
+            return [RowidRange(0, 0)]
+        step = max(1, -(-(high - low + 1) // self.parts))
+        return [RowidRange(s, min(s + step, high + 1)) for s in range(low, high + 1, step)]
+
+    def read(self, partition: RowidRange) -> Iterator[tuple]:
+        cols = ", ".join(_quote(c) for c in self.columns)
+        with sqlite3.connect(f"file:{self.path}?mode=ro", uri=True) as con:
+            cursor = con.execute(
+                f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid >= ? AND rowid < ? "
+                f"ORDER BY rowid", (partition.low, partition.high))
+            for row in cursor:
+                yield tuple(row)
+
+
+class SqliteTableSource(DataSource):
+    """``spark.read.format("tallyhouse_sqlite").option("path", ...).option("table", ...)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        cols = table_columns(self.options["path"], self.options["table"])
+        return ", ".join(f"`{n}` {t}" for n, t in cols)
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteReader(self.options, schema)
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, partitions: int = 4
+                      ) -> DataFrame | None:
+    """The table as a DataFrame, or None when the file or table is missing."""
+    try:
+        if not table_columns(path, table):
+            return None
+    except sqlite3.Error:
+        return None
+    spark.dataSource.register(SqliteTableSource)
+    return (spark.read.format(FORMAT).option("path", path).option("table", table)
+            .option("partitions", str(partitions)).load())
