@@ -10,7 +10,10 @@ the same rows.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import time
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,11 +24,23 @@ from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
 from tallyhouse.sources.csv_extract import CsvExtract
 from tallyhouse.sources.ingest import (LandedSource, NoSourceLoaded, Source, land_sources,
-                                       status_frame)
+                                       parallel, status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 7, 1, 0, 0, 0)
 
+log = logging.getLogger("tallyhouse.loads")
+
+
+@contextmanager
+def step(name: str):
+    """Log how long a load step took (logger ``tallyhouse.loads``, INFO)."""
+    start = time.monotonic()
+    try:
+        yield
+    finally:
+        log.info("%s took %.2fs", name, time.monotonic() - start)
+
 
 @dataclass
 class SalesLoad:
@@ -65,11 +80,14 @@ def land_and_stage(wh: Warehouse, sources: list[Source], allow_empty: bool = Fal
     """
     spark = wh.spark
     run = uuid.uuid4().hex[:12]
-    landed = land_sources(spark, sources, f"{wh.root}/landing/{run}")
+    with step("land sources"):
+        landed = land_sources(spark, sources, f"{wh.root}/landing/{run}")
     if not allow_empty and not any(s.status == "ok" for s in landed):
         raise NoSourceLoaded("every source was empty or failed")
-    staged_paths = {table: wh.write(table, staging.stage_entity(spark, landed, entity))
-                    for entity, table in STAGING_TABLES.items()}
+    with step("write staging"):
+        written = parallel(lambda item: wh.write(item[1], staging.stage_entity(
+            spark, landed, item[0])), STAGING_TABLES.items())
+        staged_paths = dict(zip(STAGING_TABLES.values(), written))
     return staged_paths, landed
 
 
@@ -93,7 +111,8 @@ def staged_sales_load(wh: Warehouse, sources: list[Source], prior_products: Data
         rejected.landed = landed
         raise
     paths.update(staged_paths)
-    seq = wh.publish(paths)
+    with step("publish"):
+        seq = wh.publish(paths)
     return SalesLoad(wh.read("fact_sales"), status_frame(wh.spark, landed), gate, landed, seq)
 
 
@@ -119,26 +138,32 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     old_customers = wh.read_or("dim_customer", prior_customers if prior_customers is not None
                                else schemas.empty(spark, schemas.DIM_CUSTOMER))
     paths = {}
-    paths["dim_product"] = wh.write("dim_product", dimensions.upsert_dim_product(
-        old_products, staged["stg_products"], run_ts))
-    paths["dim_customer"] = wh.write("dim_customer", dimensions.upsert_dim_customer(
-        old_customers, staged["stg_customers"], run_ts))
-    existing_days = wh.read("dim_date") if wh.has("dim_date") else None
-    paths["dim_date"] = wh.write("dim_date", dimensions.fill_calendar(
-        spark, existing_days, first_year, last_year))
+    with step("write dimensions"):
+        existing_days = wh.read("dim_date") if wh.has("dim_date") else None
+        plans = {
+            "dim_product": dimensions.upsert_dim_product(old_products, staged["stg_products"],
+                                                         run_ts),
+            "dim_customer": dimensions.upsert_dim_customer(old_customers,
+                                                           staged["stg_customers"], run_ts),
+            "dim_date": dimensions.fill_calendar(spark, existing_days, first_year, last_year),
+        }
+        paths.update(zip(plans, parallel(lambda item: wh.write(*item), plans.items())))
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
 
     # The candidate fact feeds both the gate and the numbering: write it once.
-    candidates_path = wh.write("_sales_candidates", sales.staged_sales_candidates(
-        staged["stg_order_lines"], staged["stg_orders"]))
+    with step("write candidate fact"):
+        candidates_path = wh.write("_sales_candidates", sales.staged_sales_candidates(
+            staged["stg_order_lines"], staged["stg_orders"]))
     candidates = spark.read.parquet(candidates_path)
-    gate = sales_gate(dim_product, dim_customer, calendar, candidates)
+    with step("publish gate"):
+        gate = sales_gate(dim_product, dim_customer, calendar, candidates)
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
-    numbered = sales.number_sales(candidates, ["order_id", "product_id"])
-    paths["fact_sales"] = write_fact_sales(wh, numbered)
+    with step("number and write fact"):
+        numbered = sales.number_sales(candidates, ["order_id", "product_id"])
+        paths["fact_sales"] = write_fact_sales(wh, numbered)
     return paths, gate
 
 

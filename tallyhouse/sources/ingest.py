@@ -11,6 +11,10 @@ with an ``Observation`` during the landing write, so no extra pass is needed.
 
 from __future__ import annotations
 
+import uuid
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +29,19 @@ STATUS_SCHEMA = ("source STRING, source_rank INT, status STRING, products BIGINT
                  "customers BIGINT, orders BIGINT, order_lines BIGINT")
 
 
+def parallel(fn: Callable, items: Iterable) -> list:
+    """Apply ``fn`` to every item from a small thread pool, keeping order.
+
+    Used for independent Spark actions (writes of different tables): each
+    thread submits its own job and the scheduler runs them concurrently.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 class Source:
     """A pluggable source: a name, a rank in run order and entity rows."""
 
@@ -106,19 +123,25 @@ def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSourc
     counts = {e: 0 for e in schemas.ENTITIES}
     try:
         frames = source.extract()
-        landed: dict[str, DataFrame] = {}
-        bad = 0
-        for entity, df in frames.items():
-            obs = Observation(f"{source.name}_{entity}")
+
+        def land(item: tuple[str, DataFrame]) -> tuple[str, int, int, DataFrame]:
+            entity, df = item
+            obs = Observation(f"{source.name}_{entity}_{uuid.uuid4().hex[:8]}")
             metrics = [F.count(F.lit(1)).alias("rows")]
             if "_bad" in df.columns:
                 metrics.append(F.count_if("_bad").alias("bad"))
             path = f"{folder}/{source.name}/{entity}"
             df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
             got = obs.get
-            counts[entity] = int(got.get("rows") or 0)
-            bad += int(got.get("bad") or 0)
-            landed[entity] = spark.read.schema(df.schema).parquet(path)
+            return (entity, int(got.get("rows") or 0), int(got.get("bad") or 0),
+                    spark.read.schema(df.schema).parquet(path))
+
+        landed: dict[str, DataFrame] = {}
+        bad = 0
+        for entity, rows, bad_rows, df in parallel(land, frames.items()):
+            counts[entity] = rows
+            bad += bad_rows
+            landed[entity] = df
         if bad:
             return LandedSource(source.name, source.rank, "failed", {e: 0 for e in counts},
                                 error=f"{bad} rows with invalid numbers")
@@ -132,8 +155,14 @@ def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSourc
 
 
 def land_sources(spark: SparkSession, sources: list[Source], folder: str) -> list[LandedSource]:
-    """Land every source in run order."""
-    return [land_source(spark, s, folder) for s in sorted(sources, key=lambda s: s.rank)]
+    """Land every source; results come back in run order.
+
+    Sources are independent, so their landing jobs are submitted together
+    from a thread pool and Spark runs them side by side; each still fails
+    on its own.
+    """
+    ordered = sorted(sources, key=lambda s: s.rank)
+    return parallel(lambda s: land_source(spark, s, folder), ordered)
 
 
 def status_frame(spark: SparkSession, landed: list[LandedSource]) -> DataFrame:
