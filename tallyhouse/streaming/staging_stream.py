@@ -1,12 +1,23 @@
 """Streaming upsert of staged orders and order lines.
 
-CSV and database extracts arrive as files.  Each micro-batch is typed like
-the batch readers, tagged with its source rank and position, and merged into
-the staged table with the same last-writer-wins rule as the batch staging
-(database over CSV, later position over earlier).  The staged table keeps the
-winner's rank and position, so a later batch can still lose to an earlier
-one; the final table therefore equals batch staging over all the input,
-however the input was split into batches.
+CSV and database extracts arrive as files.  Every row is typed like the
+batch readers and tagged with its source rank and position.  A stateful
+streaming aggregation keeps, per key, the greatest (rank, position) row seen
+so far -- ``max`` of a struct whose leading fields are the ordering -- in
+Spark's fault-tolerant state store.  In update mode each micro-batch emits
+only the keys whose winner changed, and the exactly-once sink appends those
+to a change log.  So a batch costs work in proportion to its own size, not
+to the size of the staged table.
+
+Reading the staged table compacts the log with the same ``max`` per key.  The
+rule -- database over CSV, later position over earlier -- is a maximum, so
+the result does not depend on how the input was split into batches.
+
+Like the batch reader, one bad CSV number fails the CSV source as a whole.
+A second stream watches for such rows and records the failure; reads then
+drop CSV winners.  Database rows always outrank CSV rows, so a key whose
+winner is a CSV row had no database row: dropping it gives exactly the
+result without the CSV source.
 """
 
 from __future__ import annotations
@@ -15,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.merge import ORDERING, candidates, last_writer_wins
+from tallyhouse.operators.merge import ORDERING, candidates
 from tallyhouse.session import checkpoint_dir, new_run_folder
 from tallyhouse.sources import database
 from tallyhouse.sources.csv_extract import typed_rows
@@ -42,70 +53,67 @@ def file_stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     return reader.parquet(path)
 
 
-def _batch_candidates(spark: SparkSession, entity: str, csv_lines: DataFrame,
-                      db_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidates of one micro-batch, and CSV lines whose numbers fail."""
-    values = schemas.ENTITY_VALUES[entity]
-    typed = typed_rows(entity, csv_lines)
-    good = typed.where(~F.col("_bad")).drop("_bad")
-    reader = database.db_order_rows if entity == "orders" else database.db_order_line_rows
-    db = reader(spark, db_rows)
-    both = candidates(good, values, "csv", 1, ["file_name", "line_no"]).unionByName(
-        candidates(db, values, "db", 2))
-    return both, typed.where(F.col("_bad"))
+def _failed_key(table: str) -> str:
+    return f"stream.{table}.csv_failed"
+
+
+def _winner_struct(entity: str) -> list[str]:
+    """Struct fields of a candidate: ordering first, so ``max`` picks the winner."""
+    return ORDERING + schemas.ENTITY_VALUES[entity] + ["source"]
 
 
 def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, csv_path: str,
                   db_path: str, checkpoint: str, max_files: int = 1) -> None:
-    """Run one entity's stream until all available input is processed."""
+    """Run one entity's streams until all available input is processed."""
     table = STREAM_TABLES[entity]
     keys = schemas.ENTITY_KEYS[entity]
-    csv_stream = file_stream(spark, csv_path, max_files).withColumn("_origin", F.lit("csv"))
-    db_stream = file_stream(spark, db_path, max_files)
-    # One stream carrying both inputs: each micro-batch holds new files of both.
-    db_wide = db_stream.select(*[F.col(c) for c in db_stream.columns],
-                               F.lit("db").alias("_origin"))
-    combined = csv_stream.unionByName(db_wide, allowMissingColumns=True)
-    csv_cols = [c for c in csv_stream.columns if c != "_origin"]
-    db_cols = db_stream.columns
-    state_ddl = schemas.ENTITY_STAGING[entity] + ", _rank INT, _pos_text STRING, " \
-        "_pos_major BIGINT, _pos_minor BIGINT"
-
-    failed_key = f"stream.{table}.csv_failed"
-
-    def apply(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
-        batch = batch.persist()
-        csv_rows = batch.where(F.col("_origin") == "csv").select(*csv_cols)
-        db_rows = batch.where(F.col("_origin") == "db").select(*db_cols)
-        new, bad = _batch_candidates(spark, entity, csv_rows, db_rows)
-        bad_path = wh.write(f"{table}_rejects", bad)
-        csv_failed = wh.meta(failed_key) == "1" or not spark.read.parquet(bad_path).isEmpty()
-        current = wh.read(table) if wh.has(table) else schemas.empty(spark, state_ddl)
-        if csv_failed:
-            # Like the batch reader, one bad CSV number fails the CSV source as
-            # a whole.  Database rows always beat CSV rows, so a CSV row that
-            # holds a key was never preferred over a database row: dropping
-            # every CSV row gives exactly the state without the CSV source.
-            new = new.where(F.col("source") != "csv")
-            current = current.where(F.col("source") != "csv")
-        merged = last_writer_wins([current.select(*new.columns), new], keys, keep_ordering=True)
-        out = {table: wh.write(table, schemas.conform(merged, state_ddl)),
-               f"{table}_rejects": wh.appended(f"{table}_rejects", bad_path)}
-        batch.unpersist()
-        return out, ({failed_key: "1"} if csv_failed else {})
-
-    query = (combined.writeStream.foreachBatch(idempotent_batch(wh, table, apply))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    values = schemas.ENTITY_VALUES[entity]
+    reader = database.db_order_rows if entity == "orders" else database.db_order_line_rows
+
+    typed = typed_rows(entity, file_stream(spark, csv_path, max_files))
+    good_csv = candidates(typed.where(~F.col("_bad")), values, "csv", 1,
+                          ["file_name", "line_no"])
+    db = candidates(reader(spark, file_stream(spark, db_path, max_files)), values, "db", 2)
+    winners = (good_csv.unionByName(db)
+               .groupBy(*keys)
+               .agg(F.max(F.struct(*_winner_struct(entity))).alias("w"))
+               .select("w.*"))
+
+    def append_changes(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
+        path = wh.write(f"{table}_changes", batch)
+        return {f"{table}_changes": wh.appended(f"{table}_changes", path)}, {}
+
+    def record_bad(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
+        path = wh.write(f"{table}_rejects", batch)
+        failed = wh.meta(_failed_key(table)) == "1" or not spark.read.parquet(path).isEmpty()
+        return ({f"{table}_rejects": wh.appended(f"{table}_rejects", path)},
+                {_failed_key(table): "1"} if failed else {})
+
+    bad_query = (typed.where(F.col("_bad")).drop("_bad").writeStream
+                 .foreachBatch(idempotent_batch(wh, f"{table}_rejects", record_bad))
+                 .option("checkpointLocation", f"{checkpoint}/rejects")
+                 .trigger(availableNow=True).start())
+    bad_query.awaitTermination()
+    query = (winners.writeStream.outputMode("update")
+             .foreachBatch(idempotent_batch(wh, f"{table}_changes", append_changes))
+             .option("checkpointLocation", f"{checkpoint}/winners")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def final_table(wh: Warehouse, entity: str) -> DataFrame:
-    """The staged table as batch staging would give it (ordering columns dropped)."""
+    """The staged table as batch staging would give it, compacted from the log."""
     wh.refresh()
     table = STREAM_TABLES[entity]
-    if not wh.has(table):
-        return schemas.empty(wh.spark, schemas.ENTITY_STAGING[entity])
-    return wh.spark.read.parquet(*wh.paths(table)).drop(*ORDERING)
+    spark = wh.spark
+    if not wh.has(f"{table}_changes"):
+        return schemas.empty(spark, schemas.ENTITY_STAGING[entity])
+    log = spark.read.parquet(*wh.paths(f"{table}_changes"))
+    compacted = (log.groupBy(*schemas.ENTITY_KEYS[entity])
+                 .agg(F.max(F.struct(*_winner_struct(entity))).alias("w")).select("w.*"))
+    if wh.meta(_failed_key(table)) == "1":
+        compacted = compacted.where(F.col("source") != "csv")
+    return schemas.conform(compacted, schemas.ENTITY_STAGING[entity])
 
 
 def run(spark: SparkSession, inputs: dict[str, tuple[str, str]], wh: Warehouse,
