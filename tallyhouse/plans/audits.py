@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.dates import date_key_from_text
 from tallyhouse.operators.merge import candidates, last_writer_wins
+from tallyhouse.plans.dimensions import broadcast_days
 
 REPEATED_SCHEMA = ("source STRING, entity STRING, entity_key STRING, occurrences BIGINT, "
                    "variants BIGINT")
@@ -40,7 +41,7 @@ def date_key_failures(staged_orders: DataFrame, calendar: DataFrame) -> DataFram
     """Staged orders whose date text gives no integer, or an integer that is
     not a calendar date key."""
     keyed = staged_orders.withColumn("date_key", date_key_from_text(F.col("order_date")))
-    days = F.broadcast(calendar.select(F.col("date_id").cast("bigint").alias("date_key"),
+    days = broadcast_days(calendar.select(F.col("date_id").cast("bigint").alias("date_key"),
                                        F.lit(True).alias("_known")))
     flagged = keyed.join(days, "date_key", "left")
     reason = (F.when(F.col("date_key").isNull(), F.lit("not_integer"))

@@ -45,6 +45,15 @@ def calendar(spark: SparkSession, first_year: int = 2020, last_year: int = 2026,
                     label_at(weekdays, iso_weekday(d)).alias("day_name")))
 
 
+def broadcast_days(days: DataFrame) -> DataFrame:
+    """Mark (a slice of) the calendar for a broadcast join.
+
+    The calendar holds one row per day, so even a century is under 40,000
+    small rows: its size is bounded by its year range, not by the facts.
+    """
+    return F.broadcast(days)
+
+
 def fill_calendar(spark: SparkSession, existing: DataFrame | None, first_year: int = 2020,
                   last_year: int = 2026) -> DataFrame:
     """Add the days of the range that ``existing`` lacks; existing rows win."""

@@ -234,6 +234,20 @@ def truncate_facts(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(counts, "table_name STRING, rows_removed BIGINT")
 
 
+def ensure_tables(wh: Warehouse, names: list[str]) -> list[str]:
+    """Publish an empty table for each name not yet in the warehouse.
+
+    Existing tables and their data are left alone.  Returns the names created.
+    """
+    missing = [n for n in names if not wh.has(n)]
+    if missing:
+        paths = parallel(lambda n: wh.write(n, schemas.empty(wh.spark, wh_schema(n)),
+                                            partition_by=["year"] if n == "fact_sales"
+                                            else None), missing)
+        wh.publish(dict(zip(missing, paths)))
+    return missing
+
+
 def seed_channel_dimension(wh: Warehouse, run_ts: _dt.datetime = DEFAULT_RUN_TS,
                            publish: bool = True) -> str:
     """Seed the default channels into ``dim_channel``; returns the new version."""
@@ -265,16 +279,19 @@ def review_feed_load(wh: Warehouse, feed: DataFrame,
     channels = wh.read("dim_channel")
     mapped = reviews.map_review_feed(feed, channels, dims["dim_product"], dims["dim_customer"],
                                      dims["dim_date"])
-    mapped_path = wh.write("_review_feed_mapped", mapped)
+    with step("map review feed"):
+        mapped_path = wh.write("_review_feed_mapped", mapped)
     mapped = spark.read.parquet(mapped_path)
     start = max_id(wh.read("fact_reviews"), "review_id") + 1 if wh.has("fact_reviews") else 1
-    numbered = reviews.number_reviews(reviews.accepted_reviews(mapped), start)
-    obs = Observation("reviews_appended")
-    new_path = wh.new_version_path("fact_reviews")
-    (schemas.conform(numbered, schemas.FACT_REVIEWS)
-     .observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(new_path))
-    appended = int(obs.get.get("rows") or 0)
-    quarantine_path = wh.write("quarantine_reviews", reviews.quarantined_reviews(mapped))
+    with step("number and append reviews"):
+        numbered = reviews.number_reviews(reviews.accepted_reviews(mapped), start)
+        obs = Observation(f"reviews_appended_{uuid.uuid4().hex[:8]}")
+        new_path = wh.new_version_path("fact_reviews")
+        (schemas.conform(numbered, schemas.FACT_REVIEWS)
+         .observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(new_path))
+        appended = int(obs.get.get("rows") or 0)
+    with step("write quarantine"):
+        quarantine_path = wh.write("quarantine_reviews", reviews.quarantined_reviews(mapped))
     wh.publish({"fact_reviews": wh.appended("fact_reviews", new_path),
                 "quarantine_reviews": wh.appended("quarantine_reviews", quarantine_path)})
     return ReviewLoad(_read(spark, new_path, schemas.FACT_REVIEWS),
@@ -295,6 +312,7 @@ def fact_reload(wh: Warehouse, sources: list[Source] | None, prior_products: Dat
     """
     from tallyhouse.plans import reviews
     spark = wh.spark
+    ensure_tables(wh, ["dim_channel", "fact_reviews"])
     sales_removed = wh.read("fact_sales").count() if wh.has("fact_sales") else 0
     reviews_removed = wh.read("fact_reviews").count() if wh.has("fact_reviews") else 0
     if sources is None:

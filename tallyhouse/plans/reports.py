@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_ratio_half_up, ratio_half_up
 from tallyhouse.functions.text import display_cell
+from tallyhouse.plans.dimensions import broadcast_days
 
 HEADLINE_SCHEMA = ("orders BIGINT, units BIGINT, revenue DECIMAL(28,2), "
                    "revenue_millions DECIMAL(28,2), average_ticket DECIMAL(28,2)")
@@ -39,7 +40,7 @@ def monthly_units(fact: DataFrame, calendar: DataFrame, first_year: int = 2023,
                   last_year: int = 2026, limit: int = 18) -> DataFrame:
     """Units per calendar month in the year range; the earliest ``limit`` months
     that have sales, without filling gaps."""
-    days = F.broadcast(calendar.where(F.col("year").between(first_year, last_year))
+    days = broadcast_days(calendar.where(F.col("year").between(first_year, last_year))
                        .select("date_id", "year", "month", "month_name"))
     # The fact is partitioned by year, so this filter prunes whole folders.
     in_range = fact.where(F.col("year").between(first_year, last_year)) \
@@ -112,7 +113,7 @@ def sales_detail_view(fact: DataFrame, dim_product: DataFrame, dim_customer: Dat
                          "product_id")
               .join(dim_customer.select("customer_id", F.col("full_name").alias("customer_name")),
                     "customer_id")
-              .join(F.broadcast(calendar.select("date_id", "date")), "date_id"))
+              .join(broadcast_days(calendar.select("date_id", "date")), "date_id"))
     return joined.select("sale_id", "order_id", "product_name", "customer_name", "date",
                          "quantity", "amount").orderBy("sale_id")
 
@@ -124,9 +125,8 @@ def review_detail_view(reviews: DataFrame, dim_product: DataFrame, calendar: Dat
     first = first_by_id(reviews, "review_id", n)
     joined = (first.join(dim_product.select("product_id", F.col("name").alias("product_name")),
                          "product_id")
-              .join(F.broadcast(calendar.select("date_id", "date")), "date_id")
-              .join(F.broadcast(channels.select("channel_id", F.col("name").alias("channel"))),
-                    "channel_id"))
+              .join(broadcast_days(calendar.select("date_id", "date")), "date_id")
+              .join(channels.select("channel_id", F.col("name").alias("channel")), "channel_id"))
     return joined.select("review_id", "product_name", "date", "channel", "rating", "sentiment",
                          "comment").orderBy("review_id")
 

@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import date_id
 from tallyhouse.functions.draws import index_draw, unit_draw
 from tallyhouse.operators.ids import dense_ids, positions
+from tallyhouse.plans.dimensions import broadcast_days
 
 REVIEW_COLUMNS = ["review_id", "product_id", "customer_id", "date_id", "channel_id", "rating",
                   "sentiment", "comment", "external_id"]
@@ -69,11 +70,13 @@ def map_review_feed(feed: DataFrame, channels: DataFrame, dim_product: DataFrame
 
     Checks: rating NULL or 1..5; a known channel (exact name); a known
     product; a NULL or known customer; a review date inside the calendar.
-    Membership flags come from left joins on unique dimension keys; channels
-    and the calendar are small by construction and broadcast.
+    Membership flags come from left joins on unique dimension keys.  The
+    calendar slice is bounded by its year range and broadcast; the other
+    joins are left to adaptive execution, which broadcasts small sides from
+    runtime sizes and splits skewed keys.
     """
-    ch = F.broadcast(channels.select(F.col("name").alias("channel"), "channel_id"))
-    days = F.broadcast(_flag(calendar, "date_id", "_in_calendar"))
+    ch = channels.select(F.col("name").alias("channel"), "channel_id")
+    days = broadcast_days(_flag(calendar, "date_id", "_in_calendar"))
     mapped = (feed
               .withColumn("date_id", date_id(F.col("review_date")))
               .join(ch, "channel", "left")
@@ -181,6 +184,6 @@ def generate_reviews(spark: SparkSession, pools: DataFrame, channels: DataFrame,
               .join(pool("product", "_product_pos", "product_id"), "_product_pos")
               .join(pool("date", "_date_pos", "date_id"), "_date_pos")
               .join(pool("customer", "_customer_pos", "customer_id"), "_customer_pos", "left")
-              .join(F.broadcast(channel_pool.select(F.col("position").alias("_channel_pos"),
-                                                    "channel_id")), "_channel_pos"))
+              .join(channel_pool.select(F.col("position").alias("_channel_pos"), "channel_id"),
+                    "_channel_pos"))
     return schemas.conform(joined, schemas.FACT_REVIEWS)
