@@ -272,6 +272,11 @@ def review_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).table("fact_reviews")
 
 
+def review_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review feed rows the review load rejected, with the reasons for each."""
+    return _wh(spark, source_dir).table("quarantine_reviews")
+
+
 def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact and channel row counts and records extracted per source."""
     state = loaded_warehouse(spark, source_dir)

@@ -34,6 +34,9 @@ TABLE_SCHEMAS = {
     "dim_channel": schemas.DIM_CHANNEL,
     "fact_sales": schemas.FACT_SALES,
     "fact_reviews": schemas.FACT_REVIEWS,
+    "quarantine_reviews": ("external_id STRING, product_id BIGINT, customer_id BIGINT, "
+                           "review_date DATE, channel STRING, rating INT, comment STRING, "
+                           "received_at TIMESTAMP, reasons ARRAY<STRING>"),
 }
 
 STAGING_TABLES = {"products": "stg_products", "customers": "stg_customers",

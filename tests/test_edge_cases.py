@@ -341,3 +341,23 @@ def test_reload_numbers_from_one_each_time(spark, small_dir, scratch_dir):
     removed = {r["table_name"]: r["rows_removed"] for r in loads.truncate_facts(wh).collect()}
     assert removed == {"fact_sales": len(rows_a), "fact_reviews": 30}
     assert wh.read("fact_sales").count() == 0 and wh.read("fact_reviews").count() == 0
+
+
+def test_category_revenue_adds_up_to_total(spark, mid_dir):
+    from tallyhouse import jobs
+    total = jobs.kpi_revenue(spark, mid_dir).collect()[0][0]
+    parts = jobs.revenue_by_category(spark, mid_dir).agg(F.sum("revenue")).collect()[0][0]
+    assert parts == total
+
+
+def test_merge_does_not_depend_on_partitioning(spark, mid_dir):
+    from tallyhouse import jobs
+    lines = jobs.csv_order_line_rows(spark, mid_dir)
+    values = schemas.ENTITY_VALUES["order_lines"]
+
+    def merged(df):
+        return last_writer_wins([candidates(df, values, "csv", 1, ["file_name", "line_no"])],
+                                ["order_id", "product_id"])
+    a = merged(lines.repartition(3)).collect()
+    b = merged(lines.repartition(11, "product_id")).collect()
+    assert sorted(a) == sorted(b)
