@@ -100,10 +100,13 @@ def typed_rows(entity: str, lines: DataFrame) -> DataFrame:
                 strict_integer(c("product_id")).alias("product_id"),
                 strict_integer(c("quantity")).alias("quantity"),
                 strict_money(c("total_price")).alias("amount")]
-    bad = reduce(lambda a, b: a | b,
-                 [_parse(kind, c(name)).isNull() for name, kind in NUMERIC_FIELDS[entity].items()])
-    return lines.select(*cols, c("file_name"), c("line_no").cast("bigint").alias("line_no"),
-                        bad.alias("_bad"))
+    typed = lines.select(*cols, c("file_name"), c("line_no").cast("bigint").alias("line_no"))
+    # A numeric field failed exactly when its parsed column is NULL; flagging
+    # from the parsed columns parses each field once.
+    parsed = {"total_price": "amount"}
+    bad = reduce(lambda a, b: a | b, [c(parsed.get(name, name)).isNull()
+                                      for name in NUMERIC_FIELDS[entity]])
+    return typed.withColumn("_bad", bad)
 
 
 class CsvExtract:
