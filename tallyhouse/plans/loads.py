@@ -132,7 +132,8 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     together with whatever else belongs to the same commit.
     """
     spark = wh.spark
-    staged = {t: _read(spark, p, wh_schema(t)) for t, p in staged_paths.items()}
+    staged = {t: spark.read.schema(schemas.struct_of(wh_schema(t))).parquet(
+        *p.split(PATH_SEPARATOR)) for t, p in staged_paths.items()}
     old_products = wh.read_or("dim_product", prior_products if prior_products is not None
                               else schemas.empty(spark, schemas.DIM_PRODUCT))
     old_customers = wh.read_or("dim_customer", prior_customers if prior_customers is not None
@@ -321,8 +322,7 @@ def fact_reload(wh: Warehouse, sources: list[Source] | None, prior_products: Dat
     else:
         staged_paths, _ = land_and_stage(wh, sources)
         publish_staging = dict(staged_paths)
-    paths, _ = build_sales_from_staging(wh, {t: p.split(PATH_SEPARATOR)[0] for t, p in
-                                             staged_paths.items()}, prior_products,
+    paths, _ = build_sales_from_staging(wh, staged_paths, prior_products,
                                         prior_customers, run_ts, first_year, last_year)
     paths.update(publish_staging)
     existing_channels = wh.read("dim_channel") if wh.has("dim_channel") else None
