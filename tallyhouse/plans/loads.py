@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
-from tallyhouse.sources.csv_extract import CsvExtract
+from tallyhouse.sources.csv_extract import ROW_SCHEMAS, CsvExtract
 from tallyhouse.sources.ingest import (LandedSource, NoSourceLoaded, Source, land_sources,
                                        parallel, status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
@@ -175,15 +175,18 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
 
     Dimensions are upserted with the last CSV row per id; orders keep their
     last row; every CSV line is kept, repeats of one (order, product)
-    included.  Any failing CSV number fails the job before anything is
-    written.
+    included.  The CSV source is landed once; any failing CSV number fails
+    the job before any table is written.
     """
     from tallyhouse.operators.merge import candidates, last_writer_wins
+    from tallyhouse.sources.ingest import CsvSource, land_source
     spark = wh.spark
-    failures = csv.failure_count()
-    if failures:
-        raise quality.LoadRejected(quality.GateReport([("csv.invalid_numbers", failures)]))
-    rows = {e: csv.typed(e).drop("_bad") for e in schemas.ENTITIES}
+    with step("land csv"):
+        landed = land_source(spark, CsvSource(csv), f"{wh.root}/landing/{uuid.uuid4().hex[:12]}")
+    if landed.status == "failed":
+        raise quality.LoadRejected(quality.GateReport([("csv.source_failed", 1)]))
+    rows = {e: landed.frames[e] if e in landed.frames else schemas.empty(spark, ROW_SCHEMAS[e])
+            for e in schemas.ENTITIES}
 
     def last_per_key(entity: str) -> DataFrame:
         return last_writer_wins([candidates(rows[entity], schemas.ENTITY_VALUES[entity], "csv", 1,
@@ -194,14 +197,16 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
                               else schemas.empty(spark, schemas.DIM_PRODUCT))
     old_customers = wh.read_or("dim_customer", prior_customers if prior_customers is not None
                                else schemas.empty(spark, schemas.DIM_CUSTOMER))
-    paths = {
-        "dim_product": wh.write("dim_product", dimensions.upsert_dim_product(
-            old_products, last_per_key("products"), run_ts)),
-        "dim_customer": wh.write("dim_customer", dimensions.upsert_dim_customer(
-            old_customers, last_per_key("customers"), run_ts)),
-        "dim_date": wh.write("dim_date", dimensions.fill_calendar(
-            spark, wh.read("dim_date") if wh.has("dim_date") else None, first_year, last_year)),
+    plans = {
+        "dim_product": dimensions.upsert_dim_product(old_products, last_per_key("products"),
+                                                     run_ts),
+        "dim_customer": dimensions.upsert_dim_customer(old_customers, last_per_key("customers"),
+                                                       run_ts),
+        "dim_date": dimensions.fill_calendar(
+            spark, wh.read("dim_date") if wh.has("dim_date") else None, first_year, last_year),
     }
+    with step("write dimensions"):
+        paths = dict(zip(plans, parallel(lambda item: wh.write(*item), plans.items())))
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
