@@ -23,8 +23,9 @@ from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
 from tallyhouse.sources.csv_extract import ROW_SCHEMAS, CsvExtract
+from tallyhouse.session import parallel
 from tallyhouse.sources.ingest import (LandedSource, NoSourceLoaded, Source, land_sources,
-                                       parallel, status_frame)
+                                       status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 7, 1, 0, 0, 0)

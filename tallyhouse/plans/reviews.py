@@ -9,6 +9,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import date_id
 from tallyhouse.functions.draws import index_draw, unit_draw
 from tallyhouse.operators.ids import dense_ids, positions
+from tallyhouse.session import parallel
 from tallyhouse.plans.dimensions import broadcast_days
 
 REVIEW_COLUMNS = ["review_id", "product_id", "customer_id", "date_id", "channel_id", "rating",
@@ -122,15 +123,18 @@ def dimension_key_pools(spark: SparkSession, dim_product: DataFrame, dim_custome
                         last_day: str = "2025-12-31") -> DataFrame:
     """Ordered key pools: every product id, every customer id and the calendar
     days of the review range, each numbered from 1 in ascending order."""
-    parts = []
-    for pool, df, col in (("product", dim_product, "product_id"),
-                          ("customer", dim_customer, "customer_id"),
-                          ("date", calendar.where(F.col("date").between(
-                              F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))),
-                           "date_id")):
+    specs = (("product", dim_product, "product_id"),
+             ("customer", dim_customer, "customer_id"),
+             ("date", calendar.where(F.col("date").between(
+                 F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))), "date_id"))
+
+    def pool_positions(spec: tuple[str, DataFrame, str]) -> DataFrame:
+        pool, df, col = spec
         keys = df.select(F.col(col).cast("bigint").alias("key_value"))
-        parts.append(positions(keys, ["key_value"], "position")
-                     .select(F.lit(pool).alias("pool"), "position", "key_value"))
+        return positions(keys, ["key_value"], "position").select(
+            F.lit(pool).alias("pool"), "position", "key_value")
+
+    parts = parallel(pool_positions, specs)
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

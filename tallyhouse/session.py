@@ -8,6 +8,8 @@ session (``spark.checkpoint.dir``), never from a machine-local default.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,16 @@ def warehouse_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, never-used folder under the warehouse root."""
     return f"{warehouse_root(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def parallel(fn: Callable, items: Iterable) -> list:
+    """Apply ``fn`` to every item from a small thread pool, keeping order.
+
+    Used for independent Spark actions (writes of different tables): each
+    thread submits its own job and the scheduler runs them concurrently.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
+        return list(pool.map(fn, items))

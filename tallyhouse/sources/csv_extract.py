@@ -151,8 +151,12 @@ class CsvExtract:
                 F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"),
                          _parse(kind, F.col(name)).isNull().alias("failed"))
                 for name, kind in fields.items()])
+            # Failing lines are rare: keep only them before exploding their fields.
+            any_failed = reduce(lambda a, b: a | b, [_parse(kind, F.col(name)).isNull()
+                                                     for name, kind in fields.items()])
             parts.append(
-                lines.select(F.lit(LINE_TABLES[entity]).alias("table_name"), "file_name",
+                lines.where(any_failed)
+                .select(F.lit(LINE_TABLES[entity]).alias("table_name"), "file_name",
                              F.col("line_no").cast("bigint").alias("line_no"),
                              F.explode(checks).alias("c"))
                 .where("c.failed")

@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.session import parallel
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
 from tallyhouse.sources.tables import read_optional
@@ -29,19 +28,6 @@ STATUS_SCHEMA = ("source STRING, source_rank INT, status STRING, products BIGINT
                  "customers BIGINT, orders BIGINT, order_lines BIGINT")
 
 
-def parallel(fn: Callable, items: Iterable) -> list:
-    """Apply ``fn`` to every item from a small thread pool, keeping order.
-
-    Used for independent Spark actions (writes of different tables): each
-    thread submits its own job and the scheduler runs them concurrently.
-    """
-    items = list(items)
-    if len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
 class Source:
     """A pluggable source: a name, a rank in run order and entity rows."""
 
