@@ -59,13 +59,18 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
                     num_partitions: int = 16, properties: dict[str, str] | None = None
                     ) -> DataFrame:
     """Read a database table over JDBC, in ``num_partitions`` key ranges when a
-    numeric ``partition_column`` is given (bounds come from one MIN/MAX query)."""
+    numeric ``partition_column`` is given.
+
+    The bounds come from one MIN/MAX query that Spark pushes down to the
+    database (so the dialect quotes the column); keys outside them still land
+    in the first or last range.
+    """
     props = dict(properties or {})
     if not partition_column:
         return spark.read.jdbc(url, table, properties=props)
-    bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-             f"FROM {table}) bounds", properties=props).first()
+    bounds = (spark.read.format("jdbc").options(url=url, dbtable=table, pushDownAggregate="true",
+                                                **props).load()
+              .agg(F.min(partition_column), F.max(partition_column)).first())
     if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(bounds[0]),

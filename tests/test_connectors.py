@@ -67,3 +67,21 @@ def test_fetch_pages_from_urls(spark, scratch_dir):
     assert got[1]["http_status"] == 200 and got[2]["http_status"] == 0
     rows = api.api_product_rows(responses).collect()
     assert [(r["product_id"], r["price"]) for r in rows] == [(1, Decimal("2.50"))]
+
+
+def test_jdbc_table_in_key_ranges(spark, scratch_dir):
+    # An embedded, in-process Derby database: no server and no port.
+    url = f"jdbc:derby:{scratch_dir}/derby-orders;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.range(1, 2001).select(
+        F.col("id").alias("OrderID"), (F.col("id") % 13).alias("CustomerID"),
+        F.lit("2024-02-03").alias("OrderDate"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.lit("Shipped")).alias("Status"))
+    rows.write.jdbc(url, "PEDIDOS", properties=props)
+    whole = database.read_jdbc_table(spark, url, "PEDIDOS", properties=props)
+    split = database.read_jdbc_table(spark, url, "PEDIDOS", partition_column="OrderID",
+                                     num_partitions=5, properties=props)
+    assert split.rdd.getNumPartitions() == 5
+    assert sorted(whole.collect()) == sorted(split.collect())
+    typed = database.db_order_rows(spark, split)
+    assert typed.count() == 2000 and typed.where(F.col("status").isNull()).count() == 666
