@@ -87,11 +87,14 @@ def cross_source_conflicts(per_source: list[tuple[str, int, dict[str, DataFrame]
         if len(winners) < 2:
             continue
         union = reduce(DataFrame.unionByName, winners)
+        # Rows differ exactly when the smallest and largest value struct differ
+        # (NULL fields compare equal); this avoids a distinct aggregate.
         grouped = union.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_sources"),
-            F.count_distinct(F.struct(*values)).alias("_variants"),
+            F.min(F.struct(*values)).alias("_low"), F.max(F.struct(*values)).alias("_high"),
             F.array_sort(F.collect_list(F.struct("_rank", "source"))).alias("_tags"))
-        parts.append(grouped.where((F.col("_sources") > 1) & (F.col("_variants") > 1)).select(
+        differs = ~F.col("_low").eqNullSafe(F.col("_high"))
+        parts.append(grouped.where((F.col("_sources") > 1) & differs).select(
             F.lit(entity).alias("entity"), entity_key(entity).alias("entity_key"),
             F.concat_ws(",", F.transform("_tags", lambda t: t["source"])).alias("sources"),
             F.element_at("_tags", -1)["source"].alias("winner")))

@@ -136,3 +136,29 @@ def test_comment_model_accuracy(spark, mid_dir, scratch_dir):
         F.countDistinct("predicted").alias("k"))
     assert same_text.where("k > 1").count() == 0
     assert os.path.isdir(f"{scratch_dir}/model")
+
+
+def test_comment_model_generalises_to_held_out_rows(spark, mid_dir):
+    fact = sentiment_model.commented(jobs.review_feed_load(spark, mid_dir)) \
+        .where(F.col("rating").isNotNull())
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(5))
+    train, held_out = fact.where(bucket != 0), fact.where(bucket == 0)
+    model = sentiment_model.train(train)
+    scored = held_out.join(sentiment_model.predict(model, held_out), "review_id")
+    accuracy = scored.agg(F.avg((F.col("predicted") == F.col("sentiment")).cast("int"))) \
+        .collect()[0][0]
+    assert accuracy >= 0.80
+
+
+def test_dashboard_repeats_the_reports(spark, mid_dir):
+    dash = {(r["section"], r["position"]): (r["label"], r["value"])
+            for r in jobs.sales_dashboard(spark, mid_dir).collect()}
+    kpis = jobs.headline_kpis(spark, mid_dir).collect()[0]
+    assert dash[("kpi", 3)] == ("revenue", kpis["revenue"])
+    assert dash[("kpi", 1)][1] == kpis["orders"]
+    categories = jobs.revenue_by_category(spark, mid_dir).collect()
+    for i, row in enumerate(categories, start=1):
+        assert dash[("revenue_by_category", i)] == (row["category"] or "", row["revenue"])
+    months = jobs.monthly_units(spark, mid_dir).collect()
+    assert [dash[("monthly_units", i + 1)][0] for i in range(len(months))] == \
+        [m["period"] for m in months]
