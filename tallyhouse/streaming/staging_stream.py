@@ -101,6 +101,27 @@ def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, csv_path: str
     query.awaitTermination()
 
 
+def _compacted(wh: Warehouse, entity: str) -> DataFrame:
+    table = STREAM_TABLES[entity]
+    log = wh.spark.read.parquet(*wh.paths(f"{table}_changes"))
+    return (log.groupBy(*schemas.ENTITY_KEYS[entity])
+            .agg(F.max(F.struct(*_winner_struct(entity))).alias("w")).select("w.*"))
+
+
+def compact_changes(wh: Warehouse, entity: str) -> None:
+    """Replace the change log by one row per key (run between stream runs).
+
+    The log only ever grows by the keys each batch changed; compacting it
+    keeps reads proportional to the number of keys, not of batches.
+    """
+    wh.refresh()
+    table = STREAM_TABLES[entity]
+    if not wh.has(f"{table}_changes"):
+        return
+    path = wh.write(f"{table}_changes", _compacted(wh, entity))
+    wh.publish({f"{table}_changes": path})
+
+
 def final_table(wh: Warehouse, entity: str) -> DataFrame:
     """The staged table as batch staging would give it, compacted from the log."""
     wh.refresh()
@@ -108,9 +129,7 @@ def final_table(wh: Warehouse, entity: str) -> DataFrame:
     spark = wh.spark
     if not wh.has(f"{table}_changes"):
         return schemas.empty(spark, schemas.ENTITY_STAGING[entity])
-    log = spark.read.parquet(*wh.paths(f"{table}_changes"))
-    compacted = (log.groupBy(*schemas.ENTITY_KEYS[entity])
-                 .agg(F.max(F.struct(*_winner_struct(entity))).alias("w")).select("w.*"))
+    compacted = _compacted(wh, entity)
     if wh.meta(_failed_key(table)) == "1":
         compacted = compacted.where(F.col("source") != "csv")
     return schemas.conform(compacted, schemas.ENTITY_STAGING[entity])

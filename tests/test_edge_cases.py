@@ -361,3 +361,35 @@ def test_merge_does_not_depend_on_partitioning(spark, mid_dir):
     a = merged(lines.repartition(3)).collect()
     b = merged(lines.repartition(11, "product_id")).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_hot_product_on_a_third_of_lines(spark, scratch_dir):
+    # Made-up lines: product 1 is on every third line, orders repeat in re-exports.
+    n = 3000
+    lines = [("l.csv", i + 2, str(100 + i // 2), "1" if i % 3 == 0 else str(2 + i % 40),
+              str(1 + i % 4), f"{(i % 97) + 0.5:.2f}") for i in range(n)]
+    lines += [("m.csv", i + 2, str(100 + i // 2), "1", "9", "1.00") for i in range(0, n, 30)]
+    orders = [("o.csv", i + 2, str(100 + i), str(1 + i % 5), "2024-03-01", "ok")
+              for i in range(n // 2)]
+    csv = CsvExtract(spark, {
+        "order_lines": spark.createDataFrame(lines, "file_name STRING, line_no BIGINT, "
+                                                    "order_id STRING, product_id STRING, "
+                                                    "quantity STRING, total_price STRING"),
+        "orders": spark.createDataFrame(orders, "file_name STRING, line_no BIGINT, "
+                                                "order_id STRING, customer_id STRING, "
+                                                "order_date STRING, status STRING")})
+    products = spark.createDataFrame([(i, f"p{i}", "c", None, None, None, None)
+                                      for i in range(1, 45)], schemas.DIM_PRODUCT)
+    customers = spark.createDataFrame([(i, f"c{i}", "", "", "", "X", None, None)
+                                       for i in range(1, 6)], schemas.DIM_CUSTOMER)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), fresh=True)
+    fact = loads.staged_sales_load(wh, [CsvSource(csv)], products, customers).fact
+    expected = {}
+    for file_name, line_no, order, product, qty, price in sorted(lines, key=lambda r: r[:2]):
+        expected[(int(order), int(product))] = (int(qty), Decimal(price))
+    got = {(r["order_id"], r["product_id"]): (r["quantity"], r["amount"])
+           for r in fact.collect()}
+    assert got == expected
+    hot = reports.top_products_by_units(fact, products, k=1).collect()[0]
+    assert hot["name"] == "p1"
+    assert hot["units"] == sum(q for (o, p), (q, a) in expected.items() if p == 1)

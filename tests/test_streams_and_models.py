@@ -52,6 +52,7 @@ def test_staging_stream_resumes_to_batch_result(spark, small_dir, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh", fresh=True)
     ckpt = f"{scratch_dir}/ckpt"
     staging_stream.run(spark, stream_inputs(first), wh, ckpt)
+    staging_stream.compact_changes(wh, "order_lines")
     # The remaining files arrive; the same checkpoint and warehouse resume.
     for name in ("order_csv", "source_orders", "order_line_csv", "source_order_lines"):
         for p in (3, 4):
