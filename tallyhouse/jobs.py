@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
-from tallyhouse.plans import audits, loads, reports, reviews, sales
+from tallyhouse.plans import audits, loads, reports, reviews
 from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
@@ -170,18 +170,22 @@ def source_status(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- staging -------------------------------------------------------------------
 
 def staged_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products consolidated from CSV and API: one row per id, the latest source's row whole."""
     return _wh(spark, source_dir).table("stg_products")
 
 
 def staged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers consolidated from CSV and API: one row per id, the latest source's row whole."""
     return _wh(spark, source_dir).table("stg_customers")
 
 
 def staged_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders consolidated from CSV and the database (which wins): one row per order id."""
     return _wh(spark, source_dir).table("stg_orders")
 
 
 def staged_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines consolidated per (order, product); repeats collapse to the last, never summed."""
     return _wh(spark, source_dir).table("stg_order_lines")
 
 
@@ -199,22 +203,27 @@ def staging_replace_source(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- dimensions ----------------------------------------------------------------
 
 def upsert_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension after upserting staging over the previous dimension."""
     return _wh(spark, source_dir).table("dim_product")
 
 
 def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after upserting staging over the previous dimension."""
     return _wh(spark, source_dir).table("dim_customer")
 
 
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day-grain calendar for 2020-2026 with Spanish month and day names."""
     return _wh(spark, source_dir).table("dim_date")
 
 
 def channel_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review channels after seeding the four defaults."""
     return _wh(spark, source_dir).table("dim_channel")
 
 
 def dimension_key_pools(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered product, customer and review-date key pools that review generation samples."""
     wh = _wh(spark, source_dir)
     return reviews.dimension_key_pools(spark, wh.table("dim_product"), wh.table("dim_customer"),
                                        wh.table("dim_date"))
@@ -294,8 +303,8 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def _candidates(spark: SparkSession, source_dir: str
                 ) -> tuple[LoadedWarehouse, DataFrame, DataFrame]:
     wh = _wh(spark, source_dir)
-    sales_candidates = sales.staged_sales_candidates(wh.table("stg_order_lines"),
-                                                     wh.table("stg_orders"))
+    # The load wrote its candidate fact (published with it, or kept when rejected).
+    sales_candidates = wh.table("sales_candidates")
     feed = read_optional(spark, source_dir, "review_feed")
     if feed is None:
         review_candidates = schemas.empty(spark, schemas.FACT_REVIEWS)
@@ -327,11 +336,13 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dropped_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines whose order is in no source, which the sales load drops."""
     wh = _wh(spark, source_dir)
     return audits.dropped_order_lines(wh.table("stg_order_lines"), wh.table("stg_orders"))
 
 
 def date_key_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders whose date text gives no calendar date key, with the reason."""
     wh = _wh(spark, source_dir)
     return audits.date_key_failures(wh.table("stg_orders"), wh.table("dim_date"))
 
@@ -341,6 +352,7 @@ def _reader_rows(spark: SparkSession, source_dir: str) -> list[LandedSource]:
 
 
 def repeated_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys repeated within one source, with how many distinct versions they have."""
     landed = _reader_rows(spark, source_dir)
     per_source = {s.name: s.frames for s in landed if s.frames}
     if not per_source:
@@ -349,6 +361,7 @@ def repeated_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys that several sources supply with different values, and the winning source."""
     landed = _reader_rows(spark, source_dir)
     per_source = [(s.name, s.rank, s.frames, s.positions) for s in landed if s.frames]
     result = audits.cross_source_conflicts(per_source)
@@ -356,6 +369,7 @@ def cross_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_review_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids received more than once: redeliveries versus edited versions."""
     return audits.duplicate_review_deliveries(read_table(spark, source_dir, "review_feed"))
 
 
@@ -366,55 +380,67 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units, revenue, revenue in millions and average ticket in one pass."""
     return reports.headline_kpis(_fact(spark, source_dir))
 
 
 def kpi_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders with at least one sale line."""
     return headline_kpis(spark, source_dir).select("orders")
 
 
 def kpi_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total units sold."""
     return headline_kpis(spark, source_dir).select("units")
 
 
 def kpi_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue, exact to the cent."""
     return headline_kpis(spark, source_dir).select("revenue")
 
 
 def kpi_revenue_millions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue in millions, rounded half-up to two places."""
     return headline_kpis(spark, source_dir).select("revenue_millions")
 
 
 def kpi_average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per distinct order, rounded half-up to two places."""
     return headline_kpis(spark, source_dir).select("average_ticket")
 
 
 def monthly_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per month for 2023-2026, the earliest eighteen months with sales."""
     wh = _wh(spark, source_dir)
     return reports.monthly_units(wh.table("fact_sales"), wh.table("dim_date"))
 
 
 def top_countries_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customer countries with the most units."""
     wh = _wh(spark, source_dir)
     return reports.top_countries_by_units(wh.table("fact_sales"), wh.table("dim_customer"))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per product category, largest first."""
     wh = _wh(spark, source_dir)
     return reports.revenue_by_category(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen product names with the most units (shared names count together)."""
     wh = _wh(spark, source_dir)
     return reports.top_products_by_units(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve products by id with the highest revenue, with lines and units."""
     wh = _wh(spark, source_dir)
     return reports.top_products_by_revenue(wh.table("fact_sales"), wh.table("dim_product"))
 
 
 def sales_detail_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twelve sales with product, customer and date resolved."""
     wh = _wh(spark, source_dir)
     return reports.sales_detail_view(wh.table("fact_sales"), wh.table("dim_product"),
                                      wh.table("dim_customer"), wh.table("dim_date"))
@@ -428,10 +454,12 @@ def sales_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders estimated in one bounded-memory pass (HyperLogLog)."""
     return sketches.approx_distinct(_fact(spark, source_dir), "order_id", "orders_estimate")
 
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Heavy-hitter products by units from a mergeable bounded summary."""
     return sketches.heavy_hitters(_fact(spark, source_dir), "product_id", "quantity",
                                   "units_estimate")
 
@@ -439,10 +467,12 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- review reports ----------------------------------------------------------------
 
 def sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sentiment: reviews, mean rating and share of all reviews."""
     return reports.sentiment_summary(_wh(spark, source_dir).table("fact_reviews"))
 
 
 def review_detail_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twelve reviews with product name, date and channel."""
     wh = _wh(spark, source_dir)
     return reports.review_detail_view(wh.table("fact_reviews"), wh.table("dim_product"),
                                       wh.table("dim_date"), wh.table("dim_channel"))
@@ -458,39 +488,46 @@ def comment_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- previews ------------------------------------------------------------------------
 
 def preview_staged_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twelve staged products, cells shortened for display."""
     return reports.preview(staged_products(spark, source_dir), "product_id",
                            ["product_id", "name", "category", "price", "stock", "source"], 12)
 
 
 def preview_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten calendar days, cells shortened for display."""
     return reports.preview(calendar_dimension(spark, source_dir), "date_id",
                            ["date_id", "date", "year", "month", "quarter", "month_name",
                             "day_name"], 10)
 
 
 def preview_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twelve products of the dimension, cells shortened for display."""
     return reports.preview(upsert_dim_product(spark, source_dir), "product_id",
                            ["product_id", "name", "category", "price", "stock"], 12)
 
 
 def preview_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twelve customers of the dimension, cells shortened for display."""
     return reports.preview(upsert_dim_customer(spark, source_dir), "customer_id",
                            ["customer_id", "full_name", "email", "city", "country"], 12)
 
 
 def preview_fact_sales(spark: SparkSession, source_dir: str, rows: int = 12) -> DataFrame:
+    """The first sales fact rows (twelve by default), cells shortened for display."""
     return reports.preview(_fact(spark, source_dir), "sale_id",
                            ["sale_id", "order_id", "product_id", "customer_id", "date_id",
                             "quantity", "amount"], rows)
 
 
 def preview_fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first fourteen review fact rows, cells shortened for display."""
     return reports.preview(review_feed_load(spark, source_dir), "review_id",
                            ["review_id", "product_id", "customer_id", "date_id", "channel_id",
                             "rating", "sentiment", "external_id"], 14)
 
 
 def preview_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored review channel (up to fourteen), cells shortened for display."""
     return reports.preview(channel_dimension(spark, source_dir), "channel_id",
                            ["channel_id", "name", "description"], 14)
 

@@ -156,9 +156,10 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
 
     # The candidate fact feeds both the gate and the numbering: write it once.
     with step("write candidate fact"):
-        candidates_path = wh.write("_sales_candidates", sales.staged_sales_candidates(
+        candidates_path = wh.write("sales_candidates", sales.staged_sales_candidates(
             staged["stg_order_lines"], staged["stg_orders"]))
     candidates = spark.read.parquet(candidates_path)
+    paths["sales_candidates"] = candidates_path
     with step("publish gate"):
         gate = sales_gate(dim_product, dim_customer, calendar, candidates)
     if not gate.passed:

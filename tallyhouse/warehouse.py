@@ -34,6 +34,9 @@ TABLE_SCHEMAS = {
     "dim_channel": schemas.DIM_CHANNEL,
     "fact_sales": schemas.FACT_SALES,
     "fact_reviews": schemas.FACT_REVIEWS,
+    # Every staged line joined to its order, before the publish gate.
+    "sales_candidates": ("order_id BIGINT, product_id BIGINT, quantity BIGINT, "
+                         "amount DECIMAL(18,2), customer_id BIGINT, date_id INT, year INT"),
     "quarantine_reviews": ("external_id STRING, product_id BIGINT, customer_id BIGINT, "
                            "review_date DATE, channel STRING, rating INT, comment STRING, "
                            "received_at TIMESTAMP, reasons ARRAY<STRING>"),
