@@ -43,6 +43,10 @@ def step(name: str):
         log.info("%s took %.2fs", name, time.monotonic() - start)
 
 
+class StagingMissing(RuntimeError):
+    """A reload asked to reuse staging, but no staging has been published."""
+
+
 @dataclass
 class SalesLoad:
     """What a sales load produced (all DataFrames read back from storage)."""
@@ -324,6 +328,9 @@ def fact_reload(wh: Warehouse, sources: list[Source] | None, prior_products: Dat
     sales_removed = wh.read("fact_sales").count() if wh.has("fact_sales") else 0
     reviews_removed = wh.read("fact_reviews").count() if wh.has("fact_reviews") else 0
     if sources is None:
+        missing = [t for t in STAGING_TABLES.values() if not wh.has(t)]
+        if missing:
+            raise StagingMissing("no published staging to reuse: " + ", ".join(missing))
         staged_paths = {t: PATH_SEPARATOR.join(wh.paths(t)) for t in STAGING_TABLES.values()}
         publish_staging = {}
     else:

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse import jobs
 from tallyhouse.operators.quality import LoadRejected
+from tallyhouse.plans.loads import StagingMissing
 from tallyhouse.plans.sql import expected_result_queries
 from tests.compare import diff, duckdb_rows
 
@@ -26,8 +27,9 @@ def check(spark, folder, name):
     cols, expected = duckdb_rows(folder, QUERIES[name])
     try:
         df = getattr(jobs, name)(spark, folder)
-    except LoadRejected:
-        # A rejected load publishes nothing: the expected result has no rows.
+    except (LoadRejected, StagingMissing):
+        # A rejected load publishes nothing (and leaves no staging to reuse):
+        # the expected result has no rows.
         assert expected == []
         return
     assert df.columns == cols
