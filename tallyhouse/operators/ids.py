@@ -2,12 +2,12 @@
 
 ``row_number()`` over an unpartitioned window would pull the whole table
 into one task.  Instead rows are range-partitioned on the order, sorted
-within partitions and reliably checkpointed -- so the sampled range bounds
-stay fixed even if an executor is lost and a stage is recomputed.  (The
-rows are written as Parquet to the session's shared checkpoint folder.)  Each
-partition's row count gives a start offset (one small aggregate, one row per
-partition, broadcast back), and a row's id is its partition's offset plus
-its position inside the partition.
+within partitions, tagged with their partition and position, and written
+once as Parquet to the session's shared checkpoint folder -- so the sampled
+range bounds stay fixed even if an executor is lost and a stage is
+recomputed.  Each partition's row count gives a start offset (one small
+aggregate, one row per partition, broadcast back), and a row's id is its
+partition's offset plus its position inside the partition.
 """
 
 from __future__ import annotations
