@@ -65,7 +65,7 @@ def _cluster(x: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE,
-        far: float = 0.25) -> LanguageModel:
+        far: float = 0.1) -> LanguageModel:
     """Learn from about ``sample`` texts of each language; null texts and languages are left out.
 
     A text is too far from a centroid if its cosine is below ``far`` times that of the
