@@ -26,18 +26,19 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.common import carry, column, schema_text, text_values
+from tallyhouse.llm.common import carry, column, pieces, schema_text, text_values
 
 #: What separates words for the tokenizer: characters of the Unicode class White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 #: Words kept with their ids in each Python worker; the store is emptied when full.
-WORD_STORE = 400_000
+WORD_STORE = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -60,9 +61,6 @@ class TokenAutomaton:
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = ""):
-        self.labels = np.array([""] * (max(vocabulary.values(), default=-1) + 1), dtype=object)
-        for label, token in vocabulary.items():
-            self.labels[token] = label
         self.rank: dict[int, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.cuts: dict[int, dict[int, int]] = {}
@@ -85,7 +83,7 @@ class TokenAutomaton:
 
     def _open(self, token: int, following: int) -> bool:
         """Is there an arc ``following`` where the arc ``token`` leads?"""
-        before = len(self.rank) + len(self.labels)  # later than any merge
+        before = float("inf")  # later than any merge so far
         while True:
             cuts, arc, added = self.cuts.get(token), following, before
             while cuts:
@@ -155,27 +153,34 @@ class WordTokenizer:
         model = spec["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.end = model.get("end_of_word_suffix") or ""
-        self.automaton = TokenAutomaton(model["vocab"], merges, self.end)
+        self.rules = model["vocab"], merges, self.end
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         top = max([*self.special.values(), *model["vocab"].values()])
         self.labels = np.array([""] * (top + 1), dtype=object)
-        self.labels[: len(self.automaton.labels)] = self.automaton.labels
-        for label, token in self.special.items():
+        for label, token in [*model["vocab"].items(), *self.special.items()]:
             self.labels[token] = label
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(split)
-        self.words = _Store(lambda word: self.automaton.encode("".join([self.symbols[b] for b in word.encode()])))
+        self.words = _Store(self._word)
         self.chunks = re.compile(f"[^{WHITE_SPACE}]+")
         self.symbols = byte_symbols()
         self.store = _Store(self._chunk)
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        """Compiled when the first word is encoded; decoding does without."""
+        return TokenAutomaton(*self.rules)
+
+    def _word(self, word: str) -> bytes:
+        ids = self.automaton.encode("".join([self.symbols[b] for b in word.encode()]))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a piece of text without white space."""
         # Each character by itself: no sigma takes its form at the end of a word.
         text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        ids = [token for word in self.split.findall(text) for token in self.words[word]]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.words[word] for word in self.split.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -238,7 +243,7 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _shared(definition)
-        for batch in batches:
+        for batch in pieces(batches):
             packed = [tokenizer.encode(t or "") for t in text_values(batch, text)]
             yield carry(batch, kept, {ids: pa.array(packed, pa.binary())})
 
@@ -252,7 +257,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids", decoded: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _shared(definition)
-        for batch in batches:
+        for batch in pieces(batches):
             texts = [tokenizer.decode(x or b"") for x in column(batch, ids).to_pylist()]
             yield carry(batch, kept, {decoded: pa.array(texts, pa.string())})
 

@@ -29,6 +29,13 @@ def text_bytes(batch: pa.RecordBatch, name: str) -> Iterable[bytes]:
         yield x.as_py() or b""
 
 
+def pieces(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterable[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, so that less is held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def carry(batch: pa.RecordBatch, kept: list[str], new: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch's ``kept`` columns and then the ``new`` ones."""
     return pa.RecordBatch.from_arrays([*(column(batch, c) for c in kept), *new.values()], names=[*kept, *new])
