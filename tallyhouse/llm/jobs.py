@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, exact_dedup, language_id, license_scan, mixing, ngram_join, sharding
+from tallyhouse.llm import bpe, exact_dedup, language_id, license_scan, mixing, near_vectors, ngram_join, sharding
 from tallyhouse.sources.tables import read_table
 
 
@@ -78,3 +78,8 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
                         named(base).alias("base_labels"), named(both).alias("labels"),
                         F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"), "notice_matches")
+
+
+def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's near duplicates of the same label: their number and its group."""
+    return near_vectors.near_vectors(read_table(spark, source_dir, "embeddings"))

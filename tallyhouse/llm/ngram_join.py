@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import column, components, cut, small_side, stored, text_bytes
+from tallyhouse.llm.common import column, components, cut, pieces, small_side, stored, text_bytes
 from tallyhouse.llm.shingles import shingles
 
 PREFIX = 128
@@ -47,7 +47,7 @@ COMMON = 0.4
 def shingle_sets(df: DataFrame, key: str, text: str) -> DataFrame:
     """For each row: id, n_shingles, a digest of the whole set, and its prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             sizes, digests, prefixes = [], [], []
             for t in text_bytes(batch, text):
                 s = shingles(t)
@@ -74,7 +74,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, own = None, None  # the pairs of one document come together
-        for batch in batches:
+        for batch in pieces(batches):
             keep = []
             for a, t, u in zip(column(batch, "a").to_pylist(), text_bytes(batch, "text_a"), text_bytes(batch, "text_b")):
                 if own is None or a != last:
@@ -95,7 +95,7 @@ def shared_tokens(sets: DataFrame) -> DataFrame:
     smallest id among these (first).
     """
     tokens = sets.select("id", F.explode("prefix").alias("token"))
-    known = cut(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1"))
+    known = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1"))
     lists = (tokens.join(known, "token").groupBy("id")
              .agg(F.array_sort(F.collect_list(F.struct("token", "n", "first"))).alias("shared")))
     return (lists.join(sets.select("id", "n_shingles", F.size("prefix").alias("length")), "id")
@@ -133,7 +133,7 @@ def links(sets: DataFrame, texts: DataFrame) -> DataFrame:
              .groupBy("id").agg(F.max_by("first", "votes").alias("first")))
     near = cut(similar(cut(leads.select(F.col("first").alias("a"), F.col("id").alias("b"))), texts))
     groups = components(near)
-    apart = cut(keys(found).join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")))
+    apart = stored(keys(found).join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")))
     mixed = apart.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rows = apart.join(cut(mixed.select("key")), "key")
     x, y = (rows.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "n_shingles", "length", "n_frequent")]) for s in "xy")

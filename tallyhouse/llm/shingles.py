@@ -10,7 +10,7 @@ WIDTH = 5
 #: Odd numbers that tell apart the places of a word in a shingle.
 PLACES = np.random.default_rng(8).integers(0, 1 << 62, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Words whose hashes each Python worker keeps; the store is emptied when full.
-WORD_STORE = 1_000_000
+WORD_STORE = 250_000
 
 
 class _Words(dict):
