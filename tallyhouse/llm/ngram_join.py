@@ -42,6 +42,8 @@ SHORT = 16
 ENOUGH = 0.625
 #: Share of a prefix that any partner has in common: exact for short sets, else as above.
 COMMON = 0.4
+#: Sets compared with each other at a time.
+BLOCK = 250
 
 
 def shingle_sets(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -62,13 +64,55 @@ def shingle_sets(df: DataFrame, key: str, text: str) -> DataFrame:
     return df.select(key, text).mapInArrow(run, f"id {kind}, n_shingles bigint, digest binary, prefix array<bigint>")
 
 
+def wanted_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``texts`` (id, text) that ``ids`` names."""
+    return stored(texts.join(small_side(ids.select("id").distinct()), "id", "left_semi"))
+
+
+def gathered(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect what is similar within each group of ``members`` (id, lead).
+
+    All sets of a group are compared, in blocks; a block returns one pair for each
+    row at most, whatever the number of similar pairs in it.
+    """
+    sizes = cut(members.groupBy("lead").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("bigint").alias("blocks"),
+                                            F.count(F.lit(1)).alias("n")).where("n > 1"))
+    dealt = members.join(sizes, "lead").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    dealt = stored(dealt.select("id", F.xxhash64("lead", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [shingles(t) for part in table.to_batches() for t in text_bytes(part, "text")]
+        size = np.array([len(s) for s in sets])
+        tokens, place, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), size)[n[place] > 1]
+        place = np.unique(place[n[place] > 1], return_inverse=True)[1]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, place.max(initial=-1) + 1, 4096):
+            here = (place >= start) & (place < start + 4096)
+            has = np.zeros((len(sets), 4096), np.float32)
+            has[owner[here], place[here] - start] = 1
+            common += has @ has.T
+        links = 100 * common >= 75 * (size[:, None] + size - common)
+        np.fill_diagonal(links, True)
+        least, before = np.arange(len(sets)), None
+        while before is None or (least != before).any():
+            before = least
+            least = np.where(links, least, len(sets)).min(1)
+        ids = table["id"].combine_chunks()
+        hung = np.flatnonzero(least != np.arange(len(sets)))
+        return pa.table({"a": ids.take(pa.array(least[hung])), "b": ids.take(pa.array(hung))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return dealt.join(wanted_texts(texts, dealt), "id").groupBy("pair").applyInArrow(run, f"a {kind}, b {kind}")
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets have three quarters in common.
 
     ``texts`` (id, text) holds one row for each id.
     """
-    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    needed = stored(texts.join(wanted, "id", "left_semi"))
+    needed = wanted_texts(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     side = lambda end: needed.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
     both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
 
@@ -120,30 +164,29 @@ def keys(sets: DataFrame) -> DataFrame:
 
 
 def links(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of similar sets that connect all similar ones.
+    """Pairs (a, b) that connect all similar sets.
 
-    First each set is compared with the one document that most of its tokens lead
-    to.  That gathers groups of near copies, however large, by one pair a document.
-    Then sets that share a key and are still apart are compared, every pair of them.
+    Each set goes to the group of the document that most of its tokens lead to, so
+    near copies meet there, however many they are, and are compared in blocks.  Sets
+    of different groups that share a key are compared pair by pair.
     """
     found = stored(shared_tokens(sets))
-    leads = (found.select("id", "length", F.explode("shared").alias("t"))
-             .groupBy("id", F.col("t.first").alias("first")).agg(F.count(F.lit(1)).alias("votes"), F.first("length").alias("length"))
-             .where((F.col("id") != F.col("first")) & (F.col("votes") >= COMMON * F.col("length")))
-             .groupBy("id").agg(F.max_by("first", "votes").alias("first")))
-    near = cut(similar(cut(leads.select(F.col("first").alias("a"), F.col("id").alias("b"))), texts))
-    groups = components(near)
-    apart = stored(keys(found).join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")))
-    mixed = apart.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    leads = stored(found.select("id", F.explode("shared.first").alias("first"))
+                   .groupBy("id", "first").count().groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("lead")))
+    near = cut(gathered(leads, texts))
+    apart = stored(keys(found).join(leads, "id").join(components(near), "id", "left")
+                   .withColumn("group", F.coalesce("component_id", "id")).drop("component_id"))
+    mixed = apart.groupBy("key").agg(*[f(c).alias(f"{n}_{c}") for c in ("group", "lead") for n, f in (("low", F.min), ("high", F.max))]) \
+        .where("low_group < high_group and low_lead < high_lead")
     rows = apart.join(cut(mixed.select("key")), "key")
-    x, y = (rows.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "n_shingles", "length", "n_frequent")]) for s in "xy")
-    pairs = (x.join(y, "key").where("id_x < id_y and group_x <> group_y")
+    x, y = (rows.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "group", "lead", "n_shingles", "length", "n_frequent")]) for s in "xy")
+    pairs = (x.join(y, "key").where("id_x < id_y and group_x <> group_y and lead_x <> lead_y")
              .where("4 * n_shingles_x >= 3 * n_shingles_y and 4 * n_shingles_y >= 3 * n_shingles_x")
              .groupBy(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
              .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("n_frequent_x", "n_frequent_y")).alias("frequent"),
                   F.first(F.least("length_x", "length_y")).alias("length"))
              .where(F.col("common") + F.col("frequent") >= COMMON * F.col("length")))
-    return near.unionByName(similar(cut(pairs.select("a", "b")), texts))
+    return near.unionByName(similar(stored(pairs.select("a", "b")), texts))
 
 
 def near_groups(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
