@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, exact_dedup, language_id, license_scan, mixing, near_vectors, ngram_join, sharding
+from tallyhouse.llm import bpe, exact_dedup, language_id, license_scan, line_dedup, mixing, near_vectors, ngram_join, sharding
 from tallyhouse.sources.tables import read_table
 
 
@@ -83,3 +83,9 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding's near duplicates of the same label: their number and its group."""
     return near_vectors.near_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's lines that repeat an earlier line of any document, and what remains of its text."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_later_lines(docs).select("doc_id", "n_lines", "removed", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))

@@ -24,6 +24,10 @@ class _Words(dict):
 _HASHES = _Words()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)).view(np.int64)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly (the last steps of SplitMix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -40,7 +44,7 @@ def shingles(text: bytes) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, np.int64)
-    h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(words).view(np.uint64)
     n = max(1, len(h) - WIDTH + 1)
     total = np.full(n, min(len(h), WIDTH), np.uint64)
     for k in range(min(len(h), WIDTH)):
