@@ -19,6 +19,7 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
@@ -27,7 +28,7 @@ from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
-from tallyhouse.sources.ingest import LandedSource, default_sources, status_frame
+from tallyhouse.sources.ingest import LandedSource, NoSourceLoaded, default_sources, status_frame
 from tallyhouse.sources.tables import read_optional, read_table
 from tallyhouse.warehouse import Warehouse
 
@@ -59,7 +60,7 @@ class LoadedWarehouse:
     read = table
 
 
-_LOADED: dict[tuple[str, str], LoadedWarehouse] = {}
+_LOADED: dict[tuple[str, str], tuple[int | None, LoadedWarehouse]] = {}
 _LOCK = threading.Lock()
 
 
@@ -81,6 +82,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, with_reviews: bool = T
         landed, candidates = result.landed, {}
     except quality.LoadRejected as rejected:
         rejection, landed, candidates = rejected, rejected.landed, rejected.written
+    except NoSourceLoaded as none:
+        landed, candidates = none.landed, {}
     state = LoadedWarehouse(wh, status_frame(spark, landed), landed, 0, candidates, rejection)
     loads.seed_channel_dimension(wh)
     if with_reviews:
@@ -91,13 +94,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, with_reviews: bool = T
     return state
 
 
+def _state_of_files(spark: SparkSession, source_dir: str) -> int | None:
+    """A number that changes with the names, sizes and times of the input files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source_dir)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
-    """The session's loaded warehouse for ``source_dir`` (built on first use)."""
+    """The session's loaded warehouse for ``source_dir``, built anew when its files have changed."""
+    state = _state_of_files(spark, source_dir)
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _LOCK:
-        if key not in _LOADED:
-            _LOADED[key] = build_warehouse(spark, source_dir)
-        return _LOADED[key]
+        if key not in _LOADED or _LOADED[key][0] != state:
+            _LOADED[key] = state, build_warehouse(spark, source_dir)
+        return _LOADED[key][1]
 
 
 def _wh(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
@@ -127,8 +137,11 @@ def csv_order_line_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_cast_failures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every CSV numeric field that fails its strict type."""
-    return CsvExtract.from_line_tables(spark, source_dir).cast_failures()
+    """Every CSV numeric field that fails its strict type, as written to quarantine."""
+    wh = Warehouse(spark, new_run_folder(spark, "csv-quarantine"), fresh=True)
+    path = wh.write("quarantine_csv", CsvExtract.from_line_tables(spark, source_dir).cast_failures())
+    wh.publish({"quarantine_csv": path})
+    return spark.read.parquet(path)
 
 
 def db_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -230,10 +243,13 @@ def dimension_key_pools(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def generate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    """800 generated reviews (seed 42) over the loaded dimensions."""
-    wh = _wh(spark, source_dir)
+    """Append 800 generated reviews (seed 42) over the loaded dimensions to a new review fact."""
     pools = dimension_key_pools(spark, source_dir)
-    return reviews.generate_reviews(spark, pools, wh.table("dim_channel"), 800, 42)
+    wh = Warehouse(spark, new_run_folder(spark, "generated-reviews"), fresh=True)
+    loads.seed_channel_dimension(wh)
+    rows = reviews.generate_reviews(spark, pools, wh.read("dim_channel"), 800, 42)
+    wh.publish({"fact_reviews": wh.appended("fact_reviews", wh.write("fact_reviews", rows))})
+    return wh.read("fact_reviews")
 
 
 # -- loads ---------------------------------------------------------------------

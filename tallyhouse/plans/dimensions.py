@@ -12,12 +12,12 @@ from tallyhouse.functions.dates import (DAY_NAMES_ES, MONTH_NAMES_ES, date_id, i
                                         label_at)
 from tallyhouse.operators.upsert import insert_if_absent, upsert_replace
 
-# Default review channels in id order: name and a description of our own.
+# Default review channels in id order: name and description.
 DEFAULT_CHANNELS = [
-    ("Encuesta Web", "Encuesta de satisfacción enviada por correo tras la compra"),
-    ("Tienda Online", "Opiniones escritas en la ficha del producto de la tienda web"),
-    ("Redes Sociales", "Menciones y comentarios recogidos en redes sociales"),
-    ("App Móvil", "Valoraciones enviadas desde la aplicación móvil"),
+    ("Encuesta Web", "Cuestionario que el cliente rellena en un formulario"),
+    ("Tienda Online", "Reseñas publicadas junto a cada artículo"),
+    ("Redes Sociales", "Publicaciones que nombran a la marca"),
+    ("App Móvil", "Notas puestas con el teléfono"),
 ]
 
 

@@ -88,7 +88,7 @@ def land_and_stage(wh: Warehouse, sources: list[Source], allow_empty: bool = Fal
     with step("land sources"):
         landed = land_sources(spark, sources, f"{wh.root}/landing/{run}")
     if not allow_empty and not any(s.status == "ok" for s in landed):
-        raise NoSourceLoaded("every source was empty or failed")
+        raise NoSourceLoaded(landed)
     with step("write staging"):
         written = parallel(lambda item: wh.write(item[1], staging.stage_entity(
             spark, landed, item[0])), STAGING_TABLES.items())

@@ -19,36 +19,36 @@ QUARANTINE_SCHEMA = ("external_id STRING, product_id BIGINT, customer_id BIGINT,
                      "received_at TIMESTAMP, reasons ARRAY<STRING>")
 POOLS_SCHEMA = "pool STRING, position BIGINT, key_value BIGINT"
 
-# Comment texts of our own for generated reviews, by sentiment.
+# Comment texts for generated reviews, by sentiment.
 COMMENT_POOLS = {
     "positivo": [
-        "Excelente calidad, superó lo que esperaba.",
-        "Llegó rápido y en perfecto estado.",
-        "Muy buena relación entre precio y calidad.",
-        "Lo volvería a comprar sin dudarlo.",
-        "Funciona de maravilla desde el primer día.",
-        "El envío fue puntual y el embalaje impecable.",
-        "Justo lo que buscaba, muy recomendable.",
-        "Materiales resistentes y buen acabado.",
-        "La atención al cliente fue muy amable.",
-        "Cumple con todo lo que promete la descripción.",
+        "Mi hija lo usa a diario y está encantada.",
+        "Se monta en cinco minutos, sin herramientas.",
+        "Pesa poco y cabe en cualquier mochila.",
+        "El color es precioso al natural.",
+        "Ya es el tercero que regalo este año.",
+        "Silencioso incluso por la noche.",
+        "La batería me aguanta todo el fin de semana.",
+        "Después de un año sigue como nuevo.",
+        "Las instrucciones se entienden a la primera.",
+        "Me ha ahorrado muchas horas en la cocina.",
     ],
     "neutro": [
-        "Es correcto, sin más.",
-        "Cumple su función, aunque nada especial.",
-        "El producto está bien, el envío tardó un poco.",
-        "Aceptable para el precio que tiene.",
-        "Ni bueno ni malo, lo esperado.",
-        "Tiene detalles mejorables pero sirve.",
+        "Todavía no sé si me lo quedo.",
+        "Lo uso de vez en cuando.",
+        "Esperaba otro tono de azul, pero me apaño.",
+        "Hace lo mismo que el que tenía antes.",
+        "A mi pareja le gusta más que a mí.",
+        "Tres estrellas: ni frío ni calor.",
     ],
     "negativo": [
-        "Llegó dañado y tuve que devolverlo.",
-        "La calidad es peor de lo que muestran las fotos.",
-        "Dejó de funcionar a la semana.",
-        "El envío se retrasó demasiado.",
-        "No corresponde con la descripción.",
-        "Muy caro para lo que ofrece.",
-        "El servicio de atención no resolvió mi problema.",
+        "Hace un ruido insoportable.",
+        "Faltaban dos tornillos en la bolsa.",
+        "La talla no se parece en nada a la tabla.",
+        "Huele a plástico quemado al encenderlo.",
+        "Se destiñó en el primer lavado.",
+        "El botón se queda atascado cada dos por tres.",
+        "Pedí uno rojo y me mandaron uno verde.",
     ],
 }
 

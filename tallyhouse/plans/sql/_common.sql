@@ -168,10 +168,10 @@ dim_date AS (
 ),
 dim_channel AS (
   SELECT * FROM (VALUES
-    (1::BIGINT, 'Encuesta Web', 'Encuesta de satisfacción enviada por correo tras la compra', TIMESTAMP '2026-07-01 00:00:00'),
-    (2::BIGINT, 'Tienda Online', 'Opiniones escritas en la ficha del producto de la tienda web', TIMESTAMP '2026-07-01 00:00:00'),
-    (3::BIGINT, 'Redes Sociales', 'Menciones y comentarios recogidos en redes sociales', TIMESTAMP '2026-07-01 00:00:00'),
-    (4::BIGINT, 'App Móvil', 'Valoraciones enviadas desde la aplicación móvil', TIMESTAMP '2026-07-01 00:00:00')
+    (1::BIGINT, 'Encuesta Web', 'Cuestionario que el cliente rellena en un formulario', TIMESTAMP '2026-07-01 00:00:00'),
+    (2::BIGINT, 'Tienda Online', 'Reseñas publicadas junto a cada artículo', TIMESTAMP '2026-07-01 00:00:00'),
+    (3::BIGINT, 'Redes Sociales', 'Publicaciones que nombran a la marca', TIMESTAMP '2026-07-01 00:00:00'),
+    (4::BIGINT, 'App Móvil', 'Notas puestas con el teléfono', TIMESTAMP '2026-07-01 00:00:00')
   ) t(channel_id, name, description, created_at)
 ),
 sales_candidates AS (

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.sources.tables import spread
 
 PRODUCTS_ENDPOINT = "/productos"
 CUSTOMERS_ENDPOINT = "/clientes"
@@ -73,7 +72,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     JSON, such as a body cut off mid-text), 'not_array', or 'ok'.
     """
     parsed = F.try_parse_json(F.col("body"))
-    return (spread(responses)
+    return (responses
             .select("response_id", "endpoint", "http_status", parsed.alias("_v"))
             .withColumn("_items", F.when(F.col("http_status") == 200,
                                          F.try_variant_get("_v", "$", "array<variant>")))

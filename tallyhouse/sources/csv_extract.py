@@ -16,13 +16,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.numbers import strict_integer, strict_money
 from tallyhouse.functions.text import or_empty, strip_unicode
-from tallyhouse.sources.tables import read_optional, spread
+from tallyhouse.session import parallel
+from tallyhouse.sources.tables import read_optional
 
 # Line-table names of the four extracts.
 LINE_TABLES = {
@@ -138,7 +140,7 @@ class CsvExtract:
         """
         if not self.has_columns(entity):
             return schemas.empty(self.spark, ROW_SCHEMAS[entity] + ", _bad BOOLEAN")
-        return typed_rows(entity, spread(self.lines[entity]))
+        return typed_rows(entity, self.lines[entity])
 
     def cast_failures(self) -> DataFrame:
         """One row per numeric field that fails its strict type."""
@@ -178,23 +180,41 @@ class CsvExtract:
         return self.typed(entity).drop("_bad")
 
 
-def read_csv_files(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read CSV files into the line-table shape of ``entity``.
+def read_csv_files(spark: SparkSession, path: str, entity: str,
+                   multi_line: bool | None = None) -> DataFrame | None:
+    """Read CSV files into the line-table shape of ``entity``; None if there are none.
 
-    Options follow the files as exported: a header row, doubled quotes as the
-    escape and quoted line breaks (``multiLine``).  Every field is read as
-    text; an explicit schema would bind by position instead of header name.
-    A leading byte-order mark on the first header is ignored.  ``line_no`` is
-    an increasing record position within each file (the header counts as 1).
+    Every field is read as text and found by its header name: files whose columns
+    stand in different orders are read separately, as Spark binds by position.
+    Doubled quotes are the escape, and a byte-order mark before the first header is
+    ignored.  With ``multi_line``, fields may hold line breaks, but one task reads a
+    whole file; the default is on for products and customers, whose texts may hold
+    them, and off for orders and order lines, which are large and have none.
+
+    ``line_no`` increases with the record's position in its file; it is the byte at
+    which the record's split begins plus the record's number there.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", "UTF-8").csv(path))
+    multi_line = entity in ("products", "customers") if multi_line is None else multi_line
+    reader = (spark.read.option("header", True).option("multiLine", multi_line)
+              .option("escape", '"').option("encoding", "UTF-8"))
+    try:
+        files = spark.read.text(path).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, parallel(lambda f: tuple(reader.csv(f).columns), files)):
+        by_header.setdefault(header, []).append(file)
     renames = CSV_HEADERS[entity]
-    cols = []
-    for name in raw.columns:
-        clean = name.lstrip("\ufeff")
-        if clean in renames:
-            cols.append(F.col(f"`{name}`").alias(renames[clean]))
-    in_file = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return raw.select(*cols, F.col("_metadata.file_name").alias("file_name"),
-                      (in_file + 2).alias("line_no"))
+    in_partition = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    parts = []
+    for header, same in by_header.items():
+        fields = [F.col(f"`{name}`").alias(renames[name.lstrip("\ufeff")]) for name in header
+                  if name.lstrip("\ufeff") in renames]
+        parts.append(reader.csv(same).select(
+            *fields, F.col("_metadata.file_name").alias("file_name"),
+            (F.col("_metadata.file_block_start") + in_partition + 2).alias("line_no")))
+    # A file that lacks a required header yields no rows.
+    whole = [p for p in parts if set(required_columns(entity)).issubset(p.columns)]
+    return reduce(DataFrame.unionByName, whole or parts[:1]) if parts else None

@@ -88,9 +88,9 @@ def default_sources(spark: SparkSession, folder: str) -> list[Source]:
                              DatabaseSource(spark, read_optional(spark, folder, "source_orders"),
                                             read_optional(spark, folder, "source_order_lines"))]
     responses = read_optional(spark, folder, "api_responses")
-    if responses is not None:
-        sources.append(ApiSource(responses))
-    return sources
+    if responses is None:
+        responses = schemas.empty(spark, api.RESPONSES_SCHEMA)
+    return [*sources, ApiSource(responses)]
 
 
 @dataclass
@@ -160,3 +160,7 @@ def status_frame(spark: SparkSession, landed: list[LandedSource]) -> DataFrame:
 
 class NoSourceLoaded(RuntimeError):
     """Every source was empty or failed and ``allow_empty`` was not set."""
+
+    def __init__(self, landed: list[LandedSource]):
+        super().__init__("every source was empty or failed")
+        self.landed = landed

@@ -23,18 +23,3 @@ def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | No
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
             return None
         raise
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A small input file can be a single Parquet row group, i.e. one task; any
-    per-row parsing on it would then run on one core.  Large inputs already
-    have many splits and are returned untouched, so this never adds a
-    shuffle at scale.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)

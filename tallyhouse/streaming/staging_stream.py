@@ -130,7 +130,8 @@ def final_table(wh: Warehouse, entity: str) -> DataFrame:
     if not wh.has(f"{table}_changes"):
         return schemas.empty(spark, schemas.ENTITY_STAGING[entity])
     compacted = _compacted(wh, entity)
-    if wh.meta(_failed_key(table)) == "1":
+    # A bad number in either extract fails the CSV source for both.
+    if any(wh.meta(_failed_key(t)) == "1" for t in STREAM_TABLES.values()):
         compacted = compacted.where(F.col("source") != "csv")
     return schemas.conform(compacted, schemas.ENTITY_STAGING[entity])
 
