@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.common import carry, column, pieces, schema_text, text_values
 
 #: What separates words for the tokenizer: characters of the Unicode class White_Space.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words kept with their ids in each Python worker; the store is emptied when full.
 WORD_STORE = 200_000
 
