@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
-from tallyhouse.plans import audits, loads, reports, reviews
+from tallyhouse.plans import audits, customer_value, loads, reports, reviews
 from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
@@ -321,13 +321,11 @@ def _candidates(spark: SparkSession, source_dir: str
     wh = _wh(spark, source_dir)
     # The load wrote its candidate fact (published with it, or kept when rejected).
     sales_candidates = wh.table("sales_candidates")
-    feed = read_optional(spark, source_dir, "review_feed")
-    if feed is None:
-        review_candidates = schemas.empty(spark, schemas.FACT_REVIEWS)
+    # So did the review load with the mapped feed, failing rows included.
+    if wh.warehouse.has(loads.MAPPED_FEED):
+        review_candidates = wh.table(loads.MAPPED_FEED)
     else:
-        review_candidates = reviews.map_review_feed(feed, wh.table("dim_channel"),
-                                                    wh.table("dim_product"),
-                                                    wh.table("dim_customer"), wh.table("dim_date"))
+        review_candidates = schemas.empty(spark, schemas.FACT_REVIEWS)
     return wh, sales_candidates, review_candidates
 
 
@@ -480,6 +478,23 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
                                   "units_estimate")
 
 
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer scored by recency, frequency and revenue."""
+    return customer_value.customer_segments(_fact(spark, source_dir))
+
+
+def product_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's sales beside its reviews."""
+    wh = _wh(spark, source_dir)
+    return customer_value.product_scorecard(wh.table("fact_sales"), wh.table("fact_reviews"), wh.table("dim_product"))
+
+
+def verified_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each review with its customer's latest earlier purchase of the product, if any."""
+    wh = _wh(spark, source_dir)
+    return customer_value.verified_reviews(wh.table("fact_reviews"), wh.table("fact_sales"))
+
+
 # -- review reports ----------------------------------------------------------------
 
 def sentiment_summary(spark: SparkSession, source_dir: str) -> DataFrame:

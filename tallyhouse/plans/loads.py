@@ -277,6 +277,10 @@ class ReviewLoad:
     rows_appended: int
 
 
+#: The feed of the latest review load with its fact columns and the reasons rows fail.
+MAPPED_FEED = "review_feed_mapped"
+
+
 def review_feed_load(wh: Warehouse, feed: DataFrame,
                      dims: dict[str, DataFrame] | None = None) -> ReviewLoad:
     """Append the received feed to ``fact_reviews``; failing rows go to quarantine.
@@ -292,7 +296,7 @@ def review_feed_load(wh: Warehouse, feed: DataFrame,
     mapped = reviews.map_review_feed(feed, channels, dims["dim_product"], dims["dim_customer"],
                                      dims["dim_date"])
     with step("map review feed"):
-        mapped_path = wh.write("_review_feed_mapped", mapped)
+        mapped_path = wh.write(MAPPED_FEED, mapped)
     mapped = spark.read.parquet(mapped_path)
     start = max_id(wh.read("fact_reviews"), "review_id") + 1 if wh.has("fact_reviews") else 1
     with step("number and append reviews"):
@@ -305,7 +309,8 @@ def review_feed_load(wh: Warehouse, feed: DataFrame,
     with step("write quarantine"):
         quarantine_path = wh.write("quarantine_reviews", reviews.quarantined_reviews(mapped))
     wh.publish({"fact_reviews": wh.appended("fact_reviews", new_path),
-                "quarantine_reviews": wh.appended("quarantine_reviews", quarantine_path)})
+                "quarantine_reviews": wh.appended("quarantine_reviews", quarantine_path),
+                MAPPED_FEED: mapped_path})
     return ReviewLoad(_read(spark, new_path, schemas.FACT_REVIEWS),
                       spark.read.parquet(quarantine_path), appended)
 

@@ -78,11 +78,14 @@ def map_review_feed(feed: DataFrame, channels: DataFrame, dim_product: DataFrame
     """
     ch = channels.select(F.col("name").alias("channel"), "channel_id")
     days = broadcast_days(_flag(calendar, "date_id", "_in_calendar"))
+    # Anonymous reviews match no customer; a hash keeps them from meeting in one task.
+    customers = _flag(dim_customer, "customer_id", "_known_customer").withColumnRenamed("customer_id", "_customer")
     mapped = (feed
               .withColumn("date_id", date_id(F.col("review_date")))
               .join(ch, "channel", "left")
               .join(_flag(dim_product, "product_id", "_known_product"), "product_id", "left")
-              .join(_flag(dim_customer, "customer_id", "_known_customer"), "customer_id", "left")
+              .withColumn("_spread", F.coalesce("customer_id", F.xxhash64("external_id", "received_at")))
+              .join(customers, (F.col("_spread") == F.col("_customer")) & F.col("customer_id").isNotNull(), "left")
               .join(days, "date_id", "left")
               .withColumn("sentiment", rating_sentiment(F.col("rating"))))
     reasons = F.filter(F.array(
@@ -95,7 +98,7 @@ def map_review_feed(feed: DataFrame, channels: DataFrame, dim_product: DataFrame
         F.when(F.col("_in_calendar").isNull(), F.lit("date_outside_calendar")),
     ), lambda r: r.isNotNull())
     return mapped.withColumn("reasons", reasons).drop("_known_product", "_known_customer",
-                                                      "_in_calendar")
+                                                      "_in_calendar", "_spread", "_customer")
 
 
 def accepted_reviews(mapped: DataFrame) -> DataFrame:
@@ -177,7 +180,7 @@ def generate_reviews(spark: SparkSession, pools: DataFrame, channels: DataFrame,
             .withColumn("_channel_pos", index_draw(seed, i, "channel", max(n_channels, 1)) + 1)
             .withColumn("_customer_pos", F.when(
                 (F.lit(n_customers) > 0) & (unit_draw(seed, i, "anonymous") >= anonymous_share),
-                index_draw(seed, i, "customer", max(n_customers, 1)) + 1))
+                index_draw(seed, i, "customer", max(n_customers, 1)) + 1).otherwise(-i))
             .withColumn("external_id", F.format_string("EXT-%05d", i)))
 
     def pool(name: str, pos_col: str, out: str) -> DataFrame:
