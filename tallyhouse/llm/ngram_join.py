@@ -7,14 +7,14 @@ a set is looked at whole.
 * A token that no other prefix holds cannot help to find a partner.
 * A rare token, one in fewer than ``FREQUENT`` sets, is a key by itself.
 * Frequent tokens, such as those of passages that many documents share, are keys
-  only in combinations of ``COMBINED`` that follow each other, and only where a
-  set has too few other tokens to be found by.  The prefix is extended for them:
+  only in combinations of ``COMBINED`` that follow each other, and only where they
+  alone could be all that a set has in common with a partner.  The prefix is extended for them:
   it is several times as long as single tokens would need.
 
 Two sets with u different tokens in all, of which a quarter at most are not
 common, have u / 4 - 2 such combinations in common at least, and more than u / 4
-different tokens beyond the frequent ones cannot all differ.  So sets that fit in
-the prefix lose no partner.  For longer ones the order is random, and a pair has
+different tokens beyond the frequent ones cannot all differ.  So sets whose partners
+all fit in the prefix lose none.  For longer ones the order is random, and a pair has
 less than one chance in 10**12 to share no key.
 
 Pairs that share a key are then verified on all shingles of their whole texts.
@@ -38,9 +38,7 @@ FREQUENT = 40
 COMBINED = 3
 #: Sets of at most so many tokens also use combinations of two.
 SHORT = 16
-#: Share of a prefix that must be other than frequent to do without combinations.
-ENOUGH = 0.625
-#: Share of a prefix that any partner has in common: exact for short sets, else as above.
+#: Share of a prefix that any partner has in common, where the prefix is a sample of a long set.
 COMMON = 0.4
 #: Sets compared with each other at a time.
 BLOCK = 250
@@ -132,6 +130,14 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def least_common(length: str) -> F.Column:
+    """How many tokens of a prefix of this length any partner's prefix has in common at least.
+
+    Up to three quarters of ``PREFIX``, the set and all its partners are looked at whole.
+    """
+    return F.when(F.col(length) <= 0.75 * PREFIX, 0.75).otherwise(COMMON) * F.col(length)
+
+
 def shared_tokens(sets: DataFrame) -> DataFrame:
     """Sets that may have a partner, with those tokens of their prefixes that others hold too.
 
@@ -143,7 +149,7 @@ def shared_tokens(sets: DataFrame) -> DataFrame:
     lists = (tokens.join(known, "token").groupBy("id")
              .agg(F.array_sort(F.collect_list(F.struct("token", "n", "first"))).alias("shared")))
     return (lists.join(sets.select("id", "n_shingles", F.size("prefix").alias("length")), "id")
-            .where(F.size("shared") >= COMMON * F.col("length")))
+            .where(F.size("shared") >= least_common("length")))
 
 
 def keys(sets: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def keys(sets: DataFrame) -> DataFrame:
     split = sets.withColumn("frequent", F.transform(F.filter("shared", is_frequent), lambda t: t["token"])) \
         .withColumn("rare", F.transform(F.filter("shared", lambda t: ~is_frequent(t)), lambda t: t["token"])) \
         .withColumn("n_frequent", F.size("frequent"))
-    few = F.col("length") - F.col("n_frequent") < ENOUGH * F.col("length")
+    few = F.col("n_frequent") >= least_common("length")
 
     def runs(k: int, when) -> F.Column:
         places = F.when(when & (F.col("n_frequent") >= k), F.sequence(F.lit(1), F.col("n_frequent") - k + 1))
@@ -185,7 +191,7 @@ def links(sets: DataFrame, texts: DataFrame) -> DataFrame:
              .groupBy(F.col("id_x").alias("a"), F.col("id_y").alias("b"))
              .agg(F.count(F.lit(1)).alias("common"), F.first(F.least("n_frequent_x", "n_frequent_y")).alias("frequent"),
                   F.first(F.least("length_x", "length_y")).alias("length"))
-             .where(F.col("common") + F.col("frequent") >= COMMON * F.col("length")))
+             .where(F.col("common") + F.col("frequent") >= least_common("length")))
     return near.unionByName(similar(stored(pairs.select("a", "b")), texts))
 
 
