@@ -20,58 +20,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import column, cut, pieces, small_side, stored, text_bytes
+from tallyhouse.llm.common import column, cut, pieces, stored, text_bytes
 from tallyhouse.llm.shingles import word_hashes
 
-#: A word is frequent if it is more than one in so many; there can be no more frequent words than this.
+#: A word is frequent if it is more than one in so many of the words that repeat; there can be no more frequent words than this.
 FREQUENT = 1 << 17
 
 
-def lines(text: bytes) -> list[np.ndarray]:
-    """The sorted word hashes of each line; lines without a word are empty."""
-    return [np.unique(word_hashes(line.lower().split())) for line in text.split(b"\n")]
-
-
-def frequent_words(df: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of frequent words, sorted, and in how many lines each is."""
+def line_sets(batch: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines that hold a word: row and number of each, then each different word's line (0, 1, ...) and hash."""
+    rows, numbers, sizes, words = [], [], [], []
+    for row, t in enumerate(text_bytes(batch, text)):
+        for number, line in enumerate(t.lower().split(b"\n")):
+            if found := line.split():
+                rows.append(row)
+                numbers.append(number)
+                sizes.append(len(found))
+                words += found
+    owner, hashes = np.repeat(np.arange(len(sizes)), np.array(sizes, np.int64)), word_hashes(words)
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+    return np.array(rows, np.int64), np.array(numbers, np.int64), owner[new], hashes[new]
+
+
+def frequent_words(df: DataFrame, text: str) -> np.ndarray:
+    """The hashes of frequent words, those in most lines first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            found = [s for t in text_bytes(batch, text) for s in lines(t)]
-            words, n = np.unique(np.concatenate(found), return_counts=True)
+            words, n = np.unique(line_sets(batch, text)[3], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
 
-    counts = stored(df.select(text).mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = stored(df.select(text).mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") > total / FREQUENT).orderBy("word").collect()  # fewer than FREQUENT
-    return np.array([r.word for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
+    rows = counts.where(F.col("n") > total / FREQUENT).orderBy(F.desc("n"), "word").collect()  # fewer than FREQUENT
+    return np.array([r.word for r in rows], np.int64)
 
 
-def _sets(df: DataFrame, key: str, text: str, frequent: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
-    """A row for each line with a word: doc, line, digest, size and its words: all, or the rarest for the join."""
-    shared = df.sparkSession.sparkContext.broadcast(frequent)
+def word_sets(df: DataFrame, key: str, text: str, frequent: np.ndarray) -> DataFrame:
+    """A row for each line with a word: doc, line, a digest of its words, and the words, rarest first.
+
+    A frequent word is written as its place in ``frequent`` and any other as its hash
+    with bit 62 set.  So larger numbers are rarer words, and common ones take little room.
+    """
+    by_hash = np.argsort(frequent)
+    shared = df.sparkSession.sparkContext.broadcast((frequent[by_hash], by_hash))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, places = shared.value
         for batch in pieces(batches):
-            out: list[list] = [[], [], [], [], []]
-            for doc, t in zip(column(batch, key).to_pylist(), text_bytes(batch, text)):
-                for number, words in enumerate(lines(t)):
-                    n = len(words)
-                    if n:
-                        digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
-                        if shared.value is not None:
-                            known, counts = shared.value
-                            at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                            count = np.where(known[at] == words, counts[at], 0) if len(known) else words * 0
-                            # Up to three words: only equal sets are similar.
-                            words = words[np.lexsort((words, count))][: n - -(-3 * n // 4) + 1 if n > 3 else 0]
-                        for values, value in zip(out, (doc, number, digest, n, words)):
-                            values.append(value)
+            rows, numbers, owner, words = line_sets(batch, text)
+            rare = words & ((1 << 62) - 1) | (1 << 62)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                rare = np.where(known[at] == words, places[at], rare)
+            words = rare[np.lexsort((-rare, owner))]
+            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows))))
+            digests = [hashlib.blake2b(words[i:j], digest_size=16).digest() for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], column(batch, key).type), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary()),
-                 pa.array(out[3], pa.int64()), pa.array(out[4], pa.list_(pa.int64()))], names=["doc", "line", "digest", "size", "words"])
+                [column(batch, key).take(pa.array(rows)), pa.array(numbers), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))], names=["doc", "line", "digest", "words"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, size bigint, words array<bigint>")
+    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, words array<bigint>")
 
 
 def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,24 +91,20 @@ def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 
     Lines without a word, and so null and empty texts, repeat nothing.
     """
-    rows = stored(_sets(df, key, text, frequent_words(df, text)))
+    rows = stored(word_sets(df, key, text, frequent_words(df, text)))
     one = stored(rows.groupBy("digest").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-                                            F.first("size").alias("size"), F.first("words").alias("words")))
-    tokens = one.select(F.xxhash64("digest").alias("id"), "size", F.posexplode("words").alias("place", "word"))
-    busy = stored(tokens.groupBy("word").count().where("count > 1").select("word"))
-    tokens = stored(tokens.join(busy, "word"))
+                                            F.first("words").alias("words")).withColumn("id", F.xxhash64("digest")))
+    size = F.size("words")
+    # Up to three words: only equal sets are similar.
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(3 * size / 4) + 1).cast("int"))
+    tokens = one.where(size > 3).select("id", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
     x, y = (tokens.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "place")]) for s in "xy")
     # The shared word with the smallest places has none in common before it.
     left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
     pairs = stored(x.join(y, "word").where("id_x < id_y and 4 * size_x >= 3 * size_y and 4 * size_y >= 3 * size_x")
                    .where(7 * left >= 3 * (F.col("size_x") + F.col("size_y")))  # 3/4 of the union is 3/7 of both sizes
                    .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct())
-    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    whole = stored(_sets(df, key, text, None).select(F.xxhash64("digest").alias("id"), "digest", "words").join(wanted, "id", "left_semi")
-                   .groupBy("id").agg(F.first("digest").alias("digest"), F.first("words").alias("words"))
-                   .join(one.select("digest", "first"), "digest"))
-    a, b = (whole.select(F.col("id").alias(s), F.col("first").alias(f"first_{s}"), F.col("digest").alias(f"digest_{s}"),
-                         F.col("words").alias(f"words_{s}")) for s in "ab")
+    a, b = (one.select(*[F.col(c).alias(f"{c}_{s}") for c in ("first", "digest", "words")], F.col("id").alias(s)) for s in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
     close = (pairs.join(a, "a").join(b, "b")
              .where(100 * common >= 75 * (F.size("words_a") + F.size("words_b") - common))
