@@ -6,8 +6,9 @@ reading order (key of the document, number of the line) the later one goes.
 
 Equal sets are one line until the end.  The others are joined by their rarest
 words: similar sets share a word among the first n - ceil(3n/4) + 1 of each, in any
-order that holds for all lines.  Rare words first keeps the join small.  Lengths and
-the places of the shared word rule out most pairs; the rest is verified.
+order that holds for all lines.  Rare words first keeps the join small.  Lengths,
+the places of the shared word and a signature of 64 bits rule out most pairs; the
+rest is verified.  Two signatures cannot differ in more bits than the sets do in words.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def frequent_words(df: DataFrame, text: str) -> np.ndarray:
 
 
 def word_sets(df: DataFrame, key: str, text: str, frequent: np.ndarray) -> DataFrame:
-    """A row for each line with a word: doc, line, a digest of its words, and the words, rarest first.
+    """A row for each line with a word: doc, line, a digest and a signature of its words, and the words, rarest first.
 
     A frequent word is written as its place in ``frequent`` and any other as its hash
     with bit 62 set.  So larger numbers are rarer words, and common ones take little room.
@@ -78,12 +79,14 @@ def word_sets(df: DataFrame, key: str, text: str, frequent: np.ndarray) -> DataF
             words = rare[np.lexsort((-rare, owner))]
             ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows))))
             digests = [hashlib.blake2b(words[i:j], digest_size=16).digest() for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            bits = np.uint64(1) << (words % 64).astype(np.uint64)
+            signatures = (np.bitwise_or.reduceat(bits, ends[:-1]) if len(rows) else bits).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [column(batch, key).take(pa.array(rows)), pa.array(numbers), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))], names=["doc", "line", "digest", "words"])
+                [column(batch, key).take(pa.array(rows)), pa.array(numbers), pa.array(digests, pa.binary()), pa.array(signatures),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))], names=["doc", "line", "digest", "signature", "words"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, words array<bigint>")
+    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, signature bigint, words array<bigint>")
 
 
 def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,16 +96,17 @@ def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     """
     rows = stored(word_sets(df, key, text, frequent_words(df, text)))
     one = stored(rows.groupBy("digest").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-                                            F.first("words").alias("words")).withColumn("id", F.xxhash64("digest")))
+                                            F.first("signature").alias("signature"), F.first("words").alias("words")).withColumn("id", F.xxhash64("digest")))
     size = F.size("words")
     # Up to three words: only equal sets are similar.
     prefix = F.slice("words", F.lit(1), (size - F.ceil(3 * size / 4) + 1).cast("int"))
-    tokens = one.where(size > 3).select("id", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
-    x, y = (tokens.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "place")]) for s in "xy")
+    tokens = one.where(size > 3).select("id", "signature", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
+    x, y = (tokens.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "signature", "size", "place")]) for s in "xy")
     # The shared word with the smallest places has none in common before it.
     left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
     pairs = stored(x.join(y, "word").where("id_x < id_y and 4 * size_x >= 3 * size_y and 4 * size_y >= 3 * size_x")
                    .where(7 * left >= 3 * (F.col("size_x") + F.col("size_y")))  # 3/4 of the union is 3/7 of both sizes
+                   .where(7 * F.bit_count(F.col("signature_x").bitwiseXOR(F.col("signature_y"))) <= F.col("size_x") + F.col("size_y"))
                    .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct())
     a, b = (one.select(*[F.col(c).alias(f"{c}_{s}") for c in ("first", "digest", "words")], F.col("id").alias(s)) for s in "ab")
     common = F.size(F.array_intersect("words_a", "words_b"))
