@@ -33,13 +33,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import column, components, cut, pieces, small_side, stored, text_bytes
 from tallyhouse.llm.shingles import shingles
 
-PREFIX = 128
+PREFIX = 192
 FREQUENT = 40
 COMBINED = 3
 #: Sets of at most so many tokens also use combinations of two.
 SHORT = 16
 #: Share of a prefix that any partner has in common, where the prefix is a sample of a long set.
-COMMON = 0.4
+COMMON = 0.5
 #: Sets compared with each other at a time.
 BLOCK = 250
 
