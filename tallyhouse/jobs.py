@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
-from tallyhouse.plans import audits, customer_value, loads, reports, reviews
+from tallyhouse.plans import audits, customer_value, loads, reports, reviews, updates
 from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
@@ -202,6 +202,25 @@ def staged_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).table("stg_order_lines")
 
 
+def resent_source_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after the CSV extracts are sent again and replace all that CSV rows gave to staging."""
+    wh = Warehouse(spark, new_run_folder(spark, "resent"), fresh=True)
+    staged, _ = loads.land_and_stage(wh, default_sources(spark, source_dir))
+    wh.publish(staged)
+    extract = CsvExtract.from_line_tables(spark, source_dir)
+    ok = extract.failure_count() == 0
+    return updates.replace_source(wh, "csv", 1, {e: extract.rows(e, ok) for e in schemas.ENTITIES},
+                                  ["file_name", "line_no"], *_priors(spark, source_dir))
+
+
+def sales_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of the CSV and API sources after the database extract arrives; known sales keep their ids."""
+    wh = Warehouse(spark, new_run_folder(spark, "incremental"), fresh=True)
+    first = [s for s in default_sources(spark, source_dir) if s.name != "db"]
+    loads.staged_sales_load(wh, first, *_priors(spark, source_dir), allow_empty=True, gated=False)
+    return updates.carry_orders(wh, "db", 2, db_order_rows(spark, source_dir), db_order_line_rows(spark, source_dir))
+
+
 def staging_replace_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged products after replacing the csv source with the CSV products batch."""
     from tallyhouse.plans.staging import replace_source_in_staging

@@ -99,18 +99,20 @@ def land_and_stage(wh: Warehouse, sources: list[Source], allow_empty: bool = Fal
 def staged_sales_load(wh: Warehouse, sources: list[Source], prior_products: DataFrame | None,
                       prior_customers: DataFrame | None, run_ts: _dt.datetime = DEFAULT_RUN_TS,
                       first_year: int = 2020, last_year: int = 2026,
-                      allow_empty: bool = False) -> SalesLoad:
+                      allow_empty: bool = False, gated: bool = True) -> SalesLoad:
     """Extract, stage, upsert dimensions and publish the validated sales fact.
 
     Staging, dimensions, calendar and fact are published together.  Raises
     :class:`quality.LoadRejected` (nothing published) when the candidate fact
     breaks a constraint or key, and :class:`NoSourceLoaded` when no source
-    yields rows and ``allow_empty`` is not set.
+    yields rows and ``allow_empty`` is not set.  Without ``gated`` the fact is
+    published unchecked, as the state that a later update starts from.
     """
     staged_paths, landed = land_and_stage(wh, sources, allow_empty)
     try:
         paths, gate = build_sales_from_staging(wh, staged_paths, prior_products,
-                                               prior_customers, run_ts, first_year, last_year)
+                                               prior_customers, run_ts, first_year, last_year,
+                                               gated)
     except quality.LoadRejected as rejected:
         rejected.written.update(staged_paths)
         rejected.landed = landed
@@ -129,8 +131,8 @@ def wh_schema(table: str) -> str:
 def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
                              prior_products: DataFrame | None,
                              prior_customers: DataFrame | None, run_ts: _dt.datetime,
-                             first_year: int = 2020, last_year: int = 2026
-                             ) -> tuple[dict[str, str], quality.GateReport]:
+                             first_year: int = 2020, last_year: int = 2026,
+                             gated: bool = True) -> tuple[dict[str, str], quality.GateReport]:
     """Write dimensions, calendar and the numbered fact from staging; gate them.
 
     Nothing is published here; the caller publishes the returned versions
@@ -165,7 +167,8 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     candidates = spark.read.parquet(candidates_path)
     paths["sales_candidates"] = candidates_path
     with step("publish gate"):
-        gate = sales_gate(dim_product, dim_customer, calendar, candidates)
+        gate = sales_gate(dim_product, dim_customer, calendar, candidates) if gated \
+            else quality.GateReport([])
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
     with step("number and write fact"):
