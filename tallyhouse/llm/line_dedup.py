@@ -7,18 +7,21 @@ reading order (key of the document, number of the line) the later one goes.
 Equal sets are one line until the end.  The others are joined by their rarest
 words: similar sets share a word among the first n - ceil(3n/4) + 1 of each, in any
 order that holds for all lines.  Rare words first keeps the join small.  Lengths,
-the places of the shared word and a signature of 64 bits rule out most pairs; the
+the places of the shared word and a signature of 256 bits rule out most pairs; the
 rest is verified.  Two signatures cannot differ in more bits than the sets do in words.
+One earlier line is enough to remove a line, so each is first compared with the
+earliest one that its rare words lead to; only the others are joined with all lines.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import column, cut, pieces, stored, text_bytes
@@ -26,6 +29,8 @@ from tallyhouse.llm.shingles import word_hashes
 
 #: A word is frequent if it is more than one in so many of the words that repeat; there can be no more frequent words than this.
 FREQUENT = 1 << 17
+#: The parts of a signature, of 64 bits each.
+PARTS = ["p0", "p1", "p2", "p3"]
 
 
 def line_sets(batch: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -80,13 +85,49 @@ def word_sets(df: DataFrame, key: str, text: str, frequent: np.ndarray) -> DataF
             ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows))))
             digests = [hashlib.blake2b(words[i:j], digest_size=16).digest() for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
             bits = np.uint64(1) << (words % 64).astype(np.uint64)
-            signatures = (np.bitwise_or.reduceat(bits, ends[:-1]) if len(rows) else bits).view(np.int64)
+            parts = [np.where(words // 64 % len(PARTS) == k, bits, np.uint64(0)) for k in range(len(PARTS))]
+            signatures = pa.StructArray.from_arrays(
+                [pa.array((np.bitwise_or.reduceat(p, ends[:-1]) if len(rows) else p).view(np.int64)) for p in parts], names=PARTS)
             yield pa.RecordBatch.from_arrays(
-                [column(batch, key).take(pa.array(rows)), pa.array(numbers), pa.array(digests, pa.binary()), pa.array(signatures),
+                [column(batch, key).take(pa.array(rows)), pa.array(numbers), pa.array(digests, pa.binary()), signatures,
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words))], names=["doc", "line", "digest", "signature", "words"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, signature bigint, words array<bigint>")
+    return df.select(key, text).mapInArrow(run, f"doc {kind}, line bigint, digest binary, "
+                                            f"signature struct<{', '.join(f'{p}: bigint' for p in PARTS)}>, words array<bigint>")
+
+
+def distance(x: str, y: str) -> Column:
+    """In how many bits two signatures differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"signature_{x}.{p}").bitwiseXOR(F.col(f"signature_{y}.{p}"))) for p in PARTS])
+
+
+def may_be_similar(x: str, y: str) -> Column:
+    """Do the sizes and signatures of two sets allow three quarters in common?"""
+    a, b = F.col(f"size_{x}"), F.col(f"size_{y}")
+    return (4 * a >= 3 * b) & (4 * b >= 3 * a) & (7 * distance(x, y) <= a + b)
+
+
+def led_pairs(tokens: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a set b and the most alike of the earliest sets that hold its rare words; one for each b at most.
+
+    Most variants of a common line are found here, so that they need not be joined with each other.
+    """
+    length = F.floor(F.log(4 / 3, F.col("size"))).alias("length")
+    rows = tokens.select("word", length, F.col("id").alias("id_y"), F.col("signature").alias("signature_y"), F.col("size").alias("size_y"))
+    leads = tokens.groupBy("word", length).agg(F.min(F.struct("first", "id", "signature", "size")).alias("lead")) \
+        .select("word", "length", F.col("lead.id").alias("id_x"), F.col("lead.signature").alias("signature_x"), F.col("lead.size").alias("size_x"))
+    return (rows.join(leads, ["word", "length"]).where("id_x <> id_y").where(may_be_similar("x", "y"))
+            .groupBy(F.col("id_y").alias("b")).agg(F.min_by("id_x", F.struct(distance("x", "y"), "id_x")).alias("a")).select("a", "b"))
+
+
+def repeating(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ids of those b of ``pairs`` (a, b) that have three quarters of all words in common with their a."""
+    pairs = stored(pairs)
+    a, b = (sets.select(F.col("id").alias(s), F.col("words").alias(f"words_{s}")) for s in "ab")
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    return stored(pairs.join(a, "a").join(b, "b").where(100 * common >= 75 * (F.size("words_a") + F.size("words_b") - common))
+                  .select(F.col("b").alias("id")).distinct())
 
 
 def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,19 +141,17 @@ def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     size = F.size("words")
     # Up to three words: only equal sets are similar.
     prefix = F.slice("words", F.lit(1), (size - F.ceil(3 * size / 4) + 1).cast("int"))
-    tokens = one.where(size > 3).select("id", "signature", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
-    x, y = (tokens.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "signature", "size", "place")]) for s in "xy")
+    tokens = one.where(size > 3).select("id", "first", "signature", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
+    led = repeating(led_pairs(tokens), one)
+    open_tokens = tokens.join(led, "id", "left_anti")
+    x, y = (t.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "first", "signature", "size", "place")])
+            for s, t in (("x", tokens), ("y", open_tokens)))
     # The shared word with the smallest places has none in common before it.
     left = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
-    pairs = stored(x.join(y, "word").where("id_x < id_y and 4 * size_x >= 3 * size_y and 4 * size_y >= 3 * size_x")
-                   .where(7 * left >= 3 * (F.col("size_x") + F.col("size_y")))  # 3/4 of the union is 3/7 of both sizes
-                   .where(7 * F.bit_count(F.col("signature_x").bitwiseXOR(F.col("signature_y"))) <= F.col("size_x") + F.col("size_y"))
-                   .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct())
-    a, b = (one.select(*[F.col(c).alias(f"{c}_{s}") for c in ("first", "digest", "words")], F.col("id").alias(s)) for s in "ab")
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    close = (pairs.join(a, "a").join(b, "b")
-             .where(100 * common >= 75 * (F.size("words_a") + F.size("words_b") - common))
-             .select(F.when(F.col("first_a") < F.col("first_b"), F.col("digest_b")).otherwise(F.col("digest_a")).alias("digest")).distinct())
+    pairs = (x.join(y, "word").where("first_x < first_y").where(may_be_similar("x", "y"))
+             .where(7 * left >= 3 * (F.col("size_x") + F.col("size_y")))  # 3/4 of the union is 3/7 of both sizes
+             .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct())
+    close = led.union(repeating(pairs, one)).join(one.select("id", "digest"), "id").select("digest")
     gone = cut(one.where("n > 1").select("digest", "first").join(close.withColumn("all", F.lit(True)), "digest", "full")
                .select("digest", "first", F.coalesce("all", F.lit(False)).alias("all")))
     return rows.select("doc", "line", "digest").join(gone, "digest") \
