@@ -139,9 +139,9 @@ def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
     one = stored(rows.groupBy("digest").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
                                             F.first("signature").alias("signature"), F.first("words").alias("words")).withColumn("id", F.xxhash64("digest")))
     size = F.size("words")
-    # Up to three words: only equal sets are similar.
+    # Up to two words: only equal sets are similar.  Three words are similar to the same three and one more.
     prefix = F.slice("words", F.lit(1), (size - F.ceil(3 * size / 4) + 1).cast("int"))
-    tokens = one.where(size > 3).select("id", "first", "signature", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
+    tokens = one.where(size > 2).select("id", "first", "signature", size.alias("size"), F.posexplode(prefix).alias("place", "word"))
     led = repeating(led_pairs(tokens), one)
     open_tokens = tokens.join(led, "id", "left_anti")
     x, y = (t.select("word", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "first", "signature", "size", "place")])

@@ -128,6 +128,12 @@ def test_later_lines(spark):
         assert got[i].text == (text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in want))
 
 
+def test_a_line_of_three_words_repeats_the_same_three_and_one_more(spark):
+    rows = [(0, "ana belo ciru"), (1, "ana belo ciru dosi"), (2, "futa gana helo kiru"), (3, "futa gana helo"), (4, "ana belo"), (5, "ana belo futa")]
+    got = line_dedup.later_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc, r.line) for r in got) == [(1, 0), (3, 0)]
+
+
 def test_shards(spark):
     df = spark.range(3000).withColumn("key", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")))  # null: a seventh
     rows = sharding.assign_shards(df, "key", 8).withColumn("grown", sharding.jump_shard(F.col("key"), 9)).collect()
