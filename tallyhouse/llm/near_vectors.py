@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import column, components, cut, pieces, stored
+from tallyhouse.llm.common import carry, column, components, cut, pieces, schema_text, small_side, stored
 
 NEIGHBOURS = 8
 TREES = 4
@@ -86,26 +86,33 @@ def _compared(groups: DataFrame, bucket: str, k: int) -> DataFrame:
     return groups.groupBy(bucket).applyInArrow(run, f"id {kind}, other {kind}, cosine double")
 
 
-def grown_trees(vectors: DataFrame, planes: int, seed: int) -> DataFrame:
-    """First neighbours, from the leaves of ``TREES`` random trees for each label."""
+def leaves(vectors: DataFrame, seed: int) -> DataFrame:
+    """The rows of ``vectors`` with the ``node`` they fall into in each of ``TREES`` random trees.
+
+    Each label has as many splitting planes as its own size asks for.
+    """
+    length = F.octet_length("v").alias("length")
+    planes = F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / LEAF))).cast("int")
+    depths = small_side(vectors.groupBy("label", length).agg(planes.alias("planes")))
+    most, kept = depths.agg(F.max("planes")).first()[0] or 0, vectors.columns
+
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = 1 << np.arange(planes)
+        powers = 1 << np.arange(most)
         for batch in pieces(batches):
-            leaves = []
+            found = []
             for v in column(batch, "v").to_pylist():
                 x = np.frombuffer(v, np.float64)
-                normal = np.random.default_rng([seed, len(x)]).standard_normal((len(x), TREES * planes)) if planes else None
-                leaves.append(((x @ normal > 0).reshape(TREES, planes) @ powers).tolist() if planes else [0])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["id", "label", "v", "leaves"])
-
-    kinds = {f.name: f.dataType.simpleString() for f in vectors.schema}
-    rows = (vectors.select("id", "label", "v").mapInArrow(sides, f"id {kinds['id']}, label {kinds['label']}, v binary, leaves array<bigint>")
-            .select("id", "label", "v", F.posexplode("leaves").alias("tree", "leaf"))
-            .withColumn("leaf", F.xxhash64("label", F.octet_length("v"), "tree", "leaf")))
+                normal = np.random.default_rng([seed, len(x)]).standard_normal((len(x), TREES * most)) if most else None
+                found.append(((x @ normal > 0).reshape(TREES, most) @ powers).tolist() if most else [0] * TREES)
+            yield carry(batch, kept, {"leaves": pa.array(found, pa.list_(pa.int64()))})
+
+    rows = (vectors.mapInArrow(sides, schema_text(vectors, kept, "leaves array<bigint>"))
+            .select("*", length, F.posexplode("leaves").alias("tree", "leaf")).join(depths, ["label", "length"])
+            .where((F.col("planes") > 0) | (F.col("tree") == 0))  # without planes all trees are the same
+            .withColumn("leaf", F.xxhash64("label", "length", "tree", F.expr("leaf & (shiftleft(1L, planes) - 1)"))))
     sizes = cut(rows.groupBy("leaf").count())
-    parts = F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("count") / (2 * LEAF)).cast("bigint"))
-    leaves = rows.join(sizes, "leaf").withColumn("node", F.xxhash64("leaf", parts))
-    return _compared(leaves.select("node", "id", "v"), "node", NEIGHBOURS)
+    parts = F.pmod(F.xxhash64("id", "tree", F.lit(seed)), F.ceil(F.col("count") / (2 * LEAF)).cast("bigint"))
+    return rows.join(sizes, "leaf").select(F.xxhash64("leaf", parts).alias("node"), *kept)
 
 
 def shortened(edges: DataFrame, threshold: float) -> DataFrame:
@@ -155,10 +162,15 @@ def link_counts(vectors: DataFrame, groups: DataFrame, threshold: float) -> Data
 
 
 def recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
-    """The known share of the links of about ``AUDITED`` vectors, compared with all others."""
-    total = vectors.count()
-    asked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total // AUDITED))) == 0).limit(4 * AUDITED)
-    queries = asked.collect()  # at most 4 * AUDITED rows
+    """The known share of a vector's links: the mean over the labels of the mean over their vectors.
+
+    About ``AUDITED`` vectors, as many of each label, are compared with all others.  So neither
+    a large label nor a group with very many links hides what others lack.
+    """
+    sizes = small_side(vectors.groupBy("label").count())
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
+    asked = vectors.join(sizes, "label").where(draw < F.lit(AUDITED / max(1, sizes.count())) / F.col("count")).limit(4 * AUDITED)
+    queries = asked.select("id", "label", "v").collect()  # at most 4 * AUDITED rows
     if not queries:
         return 1.0
     by_kind: dict = {}
@@ -180,8 +192,10 @@ def recall(vectors: DataFrame, counts: DataFrame, threshold: float) -> float:
             yield pa.RecordBatch.from_arrays([pa.array(ids, column(batch, "id").type), pa.array(sums, pa.int64())], names=["id", "true"])
 
     true = vectors.select("id", "label", "v", "copies").mapInArrow(run, f"id {kind}, true bigint").groupBy("id").agg(F.sum("true").alias("true"))
-    row = true.join(counts, "id", "left").agg(F.sum("true"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return 1.0 if not row[0] else row[1] / row[0]
+    labels, shares = {q.id: q.label for q in queries}, {}
+    for r in true.join(counts, "id", "left").select("id", "true", F.coalesce("n", F.lit(0)).alias("n")).collect():
+        shares.setdefault(labels[r.id], []).append(min(1.0, r.n / r.true))
+    return float(np.mean([np.mean(x) for x in shares.values()])) if shares else 1.0
 
 
 def near_vectors(df: DataFrame, key: str = "vec_id", embedding: str = "embedding", label: str = "label",
@@ -190,22 +204,23 @@ def near_vectors(df: DataFrame, key: str = "vec_id", embedding: str = "embedding
 
     Vectors link when their labels are equal and their cosine reaches ``threshold``.
     Equal vectors are one until the end.  Rows that :func:`unit_vectors` leaves out
-    link with nothing.  Keys name one vector each.
+    link with nothing.  Keys name one vector each.  Raises ``RuntimeError`` if too few
+    links are known in the end.
     """
     every = stored(unit_vectors(df, key, embedding, label))
     vectors = stored(every.groupBy("label", "v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    planes = max(0, int(np.ceil(np.log2(max(1, largest) / LEAF))))
     buckets = max(1, vectors.count() // LEAF)
     edges = None
     for attempt in range(ROUNDS):
-        trees = grown_trees(vectors, planes, attempt)
+        trees = _compared(leaves(vectors.select("id", "label", "v"), attempt), "node", NEIGHBOURS)
         edges = descended(vectors, trees if edges is None else edges.union(trees), threshold, buckets)
         # Within rounding of the threshold; the counts below decide in the same arithmetic.
         groups = components(edges.where(F.col("cosine") >= threshold).select(F.col("id").alias("a"), F.col("other").alias("b")))
         counts = stored(link_counts(vectors, groups, threshold))
         if recall(vectors, counts, threshold) >= RECALL:
             break
+    else:
+        raise RuntimeError(f"less than {RECALL:.0%} of the links are known after {ROUNDS} turns")
     known = stored(vectors.join(groups, "id", "left").join(counts, "id", "left").select(
         "label", "v", F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

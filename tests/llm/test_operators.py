@@ -189,6 +189,26 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
 
 
+def test_small_labels_beside_a_large_one_lose_no_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF", 20)
+    rng = np.random.default_rng(8)
+    hot = rng.standard_normal(32) + rng.standard_normal((1000, 32)) * 0.02
+    large = np.concatenate([hot, rng.standard_normal((3000, 32))])
+    pairs = np.repeat(rng.standard_normal((300, 32)), 2, axis=0) + rng.standard_normal((600, 32)) * 0.125
+    pairs /= np.linalg.norm(pairs, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(large)] + [(10_000 + i, v.tolist(), 1 + i // 20) for i, v in enumerate(pairs)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    want = 2 * int((np.sum(pairs[::2] * pairs[1::2], axis=1) >= 0.98).sum())
+    assert want > 200 and got.where("vec_id >= 10000").agg(F.sum("n_links")).first()[0] == want
+
+
+def test_too_few_known_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "ROUNDS", 1)
+    monkeypatch.setattr(near_vectors, "recall", lambda *_: 0.9)
+    with pytest.raises(RuntimeError):
+        near_vectors.near_vectors(spark.createDataFrame([(1, [1.0, 0.0], 0)], "vec_id bigint, embedding array<double>, label int"))
+
+
 def test_near_copies(docs, texts):
     def shingles(text):
         words = lowered(text).split()
