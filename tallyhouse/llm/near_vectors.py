@@ -8,8 +8,9 @@ links is saturated and may grow to twice its length.  This goes on until no new
 appears.  An audit then compares some vectors with all others; if too few of their
 links are known, further trees are grown.
 
-Links lead to groups, and within each group all vectors are compared, block by
-block, in double precision.  Only counts leave a block, never its pairs.
+Links lead to groups.  Large groups fill the lists of their members, so further trees
+look for links between them and join those that have any.  Within each group all
+vectors are compared, block by block, in double precision.  Only counts leave a block, never its pairs.
 """
 
 from __future__ import annotations
@@ -140,6 +141,37 @@ def descended(vectors: DataFrame, edges: DataFrame, threshold: float, buckets: i
     return edges
 
 
+def joined(vectors: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """``groups``, with those made one that link with each other.
+
+    Where a group fills the lists of its members, they show no link that leads out of it.
+    So the members of such groups meet again in the leaves of further trees, where all links
+    between groups count, until two turns find none.
+    """
+    kind = vectors.schema["id"].dataType.simpleString()
+
+    def run(table: pa.Table) -> pa.Table:
+        names, own = np.unique(np.array(table["component_id"].to_pylist()), return_inverse=True)
+        x = _matrix(table["v"])
+        a, b = np.nonzero((x @ x.T >= threshold) & (own[:, None] < own[None, :]))
+        pairs = np.unique(own[a] * len(names) + own[b])
+        return pa.table({end: pa.array(names[at], table["id"].type) for end, at in (("a", pairs // len(names)), ("b", pairs % len(names)))})
+
+    quiet = 0
+    while quiet < 2:
+        large = groups.groupBy("component_id").count().where(F.col("count") > NEIGHBOURS).select("component_id")
+        crowded = stored(vectors.select("id", "label", "v").join(groups.join(large, "component_id"), "id"))
+        if crowded.isEmpty():
+            break
+        seed += ROUNDS
+        found = cut(leaves(crowded, seed).groupBy("node").applyInArrow(run, f"a {kind}, b {kind}").distinct())
+        quiet = quiet + 1 if found.isEmpty() else 0
+        if not quiet:
+            moved = components(found).select(F.col("id").alias("component_id"), F.col("component_id").alias("to"))
+            groups = cut(groups.join(moved, "component_id", "left").select("id", F.coalesce("to", "component_id").alias("component_id")))
+    return groups
+
+
 def link_counts(vectors: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """(id, n): how many vectors, copies counted, each one links with in its group."""
     sizes = groups.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("bigint").alias("blocks"))
@@ -216,6 +248,7 @@ def near_vectors(df: DataFrame, key: str = "vec_id", embedding: str = "embedding
         edges = descended(vectors, trees if edges is None else edges.union(trees), threshold, buckets)
         # Within rounding of the threshold; the counts below decide in the same arithmetic.
         groups = components(edges.where(F.col("cosine") >= threshold).select(F.col("id").alias("a"), F.col("other").alias("b")))
+        groups = joined(vectors, groups, threshold, attempt)
         counts = stored(link_counts(vectors, groups, threshold))
         if recall(vectors, counts, threshold) >= RECALL:
             break

@@ -209,6 +209,15 @@ def test_too_few_known_links_are_an_error(spark, monkeypatch):
         near_vectors.near_vectors(spark.createDataFrame([(1, [1.0, 0.0], 0)], "vec_id bigint, embedding array<double>, label int"))
 
 
+def test_tight_groups_that_link_are_one(spark):
+    rng = np.random.default_rng(9)
+    apart = np.arccos(0.985)
+    centers = np.eye(16)[0], np.cos(apart) * np.eye(16)[0] + np.sin(apart) * np.eye(16)[1]
+    rows = [(i, (centers[i % 2] + rng.standard_normal(16) * 0.0005).tolist(), 0) for i in range(60)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+
+
 def test_near_copies(docs, texts):
     def shingles(text):
         words = lowered(text).split()
