@@ -152,11 +152,14 @@ def test_chat_logs(spark):
            (1, 4, "regenerate", None, mark), (1, 5, "delta", None, "!"), (1, 6, "edit", "user", "hi " + mark),
            (2, None, "delta", "us\ner\\", None), (None, 1, None, None, "x")]
     events = spark.createDataFrame(log, "conv bigint, seq bigint, kind string, role string, text string")
-    rows = {r.conv: r for r in chat.format_logs(events, "conv", ["seq"]).collect()}
-    assert chat.read_back(rows[1].formatted) == [("user", "hi " + mark), ("assistant", mark + "!")]
-    assert [chat.unescape(rows[1].formatted[s.start:s.end]) for s in rows[1].loss_spans] == [mark + "!"]
-    assert chat.read_back(rows[2].formatted) == [("us\ner\\", "")]
-    assert chat.read_back(rows[None].formatted) == [("", "x")]
+    turns = chat.format_logs(events, "conv", ["seq"]).orderBy("conv", "turn").collect()
+    whole = {c: "".join(r.formatted for r in turns if r.conv == c) for c in (1, 2, None)}
+    assert len(turns) == 4  # a row for each turn, so that no row holds a whole conversation
+    assert chat.read_back(whole[1]) == [("user", "hi " + mark), ("assistant", mark + "!")]
+    assert [chat.unescape(whole[r.conv][r.loss_start:r.loss_end]) for r in turns if r.loss_start is not None] == [mark + "!"]
+    assert all(whole[r.conv][r.start:].startswith(r.formatted) for r in turns)
+    assert chat.read_back(whole[2]) == [("us\ner\\", "")]
+    assert chat.read_back(whole[None]) == [("", "x")]
     assert chat.format_logs(events.limit(0), "conv", ["seq"]).count() == 0
 
 
