@@ -22,7 +22,7 @@ from tallyhouse.llm.common import carry, schema_text, small_side, stored, text_v
 
 #: Length of the vectors; sequences share places by hashing.
 PLACES = 4096
-#: About so many labelled texts of each language, chosen by hash, are learned from.
+#: About so many different labelled texts of each language, chosen by hash, are learned from.
 SAMPLE = 1000
 #: Centroids of each language.
 CENTROIDS = 3
@@ -66,16 +66,16 @@ def _cluster(x: np.ndarray, k: int) -> np.ndarray:
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE,
         far: float = 0.1) -> LanguageModel:
-    """Learn from about ``sample`` texts of each language; null texts and languages are left out.
+    """Learn from about ``sample`` different texts of each language; null texts and languages are left out.
 
     A text is too far from a centroid if its cosine is below ``far`` times that of the
     farthest text it was learned from.  Raises ``ValueError`` if nothing is labelled.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = rows.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     chosen = stored(rows.join(small_side(sizes), "lang").where(draw < F.lit(float(sample)) / F.col("n"))
-                    .select("lang", "text").repartition(8))
+                    .select("lang", "text").distinct().repartition(8))
 
     def document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(PLACES), 0

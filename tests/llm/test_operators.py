@@ -176,6 +176,14 @@ def test_languages_of_held_out_texts(spark, mid_dir):
         language_id.fit(df.limit(0))
 
 
+def test_copies_of_a_text_teach_no_more_than_one(spark):
+    rng = random.Random(7)
+    df = spark.createDataFrame([(sentence(rng, 20), "a") for _ in range(40)], "text string, lang string").cache()
+    copies = df.limit(1).crossJoin(spark.range(500)).select("text", "lang")
+    once, often = language_id.fit(df), language_id.fit(df.union(copies))
+    assert np.allclose(once.idf, often.idf) and np.allclose(once.centroids, often.centroids)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centers = rng.standard_normal((40, 16))
