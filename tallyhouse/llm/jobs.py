@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, exact_dedup, language_id, license_scan, line_dedup, mixing, near_vectors, ngram_join, sharding
+from tallyhouse.llm import (alignment, bpe, exact_dedup, language_id, license_scan, line_dedup, mixing, near_vectors, ngram_join,
+                            passage_dedup, sharding, source_divergence)
+from tallyhouse.llm.common import stored
 from tallyhouse.sources.tables import read_table
 
 
@@ -89,3 +91,31 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's lines that repeat an earlier line of any document, and what remains of its text."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_later_lines(docs).select("doc_id", "n_lines", "removed", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+
+
+def aligned_rows(docs: DataFrame, byte_level: str, pieces_model: str) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): its tokens, groups and links, and how common the links are."""
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    n_groups = F.when(F.col("groups") != "", F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("bigint")
+    aligned = stored(alignment.align(docs, byte_level, pieces_model).select(
+        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"))
+    return alignment.link_support(aligned, pieces_model).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's tokens in two vocabularies, aligned: how well a token of one stands for a token of the other."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return aligned_rows(read_table(spark, source_dir, "documents").select("doc_id", "text"),
+                        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source of a language is from the others in its words, and which words it overuses."""
+    return source_divergence.source_divergence(read_table(spark, source_dir, "documents").select("lang", "source", "text"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier in the corpus."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return passage_dedup.drop_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
