@@ -11,15 +11,19 @@ as they end together.  One of two linked tokens ends with the other's bytes, so
 token has only a few possible partners, and a table of all linked pairs is bounded by the two
 vocabularies, whatever the texts.
 
-A text's first word counts as preceded by a space, as sentencepiece adds one.
+A text's first word counts as preceded by a space, as sentencepiece adds one.  No token of
+either side goes on behind a word into a space, so words are aligned by themselves, many at a time,
+and common ones only once.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +36,25 @@ from tallyhouse.llm.common import carry, column, pieces, schema_text, text_value
 #: What sentencepiece writes for a space.
 SPACE = "▁"
 #: Texts whose tokens are held at a time.
-ROWS = 100
+ROWS = 250
+#: Characters of the words whose alignment each Python worker keeps; the store is emptied when full.
+WORD_STORE = 1_500_000
+#: Words that are given to the tokenizers at a time.
+TOGETHER = 1000
+#: Where a single space divides two words.
+BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Aligned:
-    """Tokens of both sides, and for each group the places of its last ones."""
-    a: np.ndarray
-    b: np.ndarray
-    ends_a: np.ndarray
-    ends_b: np.ndarray
+    """The numbers of tokens, the groups as text (``a1,a2|b1;a3|b2,b3``), and the packed linked pairs."""
+    n_a: int
+    n_b: int
+    groups: str
+    links: bytes
+
+
+NOTHING = Aligned(0, 0, "", b"")
 
 
 def _numbers(marks: str, n: int) -> list[np.ndarray]:
@@ -66,43 +79,82 @@ class TokenizerPair:
                         for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
         self.sizes = [np.array([len(x) for x in known]) for known in (self.bytes_a, self.bytes_b)]
         self.texts = _numbers(",|", len(self.bytes_a)), _numbers(",;", len(self.bytes_b))
-
-    def align(self, text: str) -> Aligned | None:
-        """None if the text is empty or if the tokens of a side don't hold exactly its bytes."""
-        if not text:
-            return None
-        whole = f" {text}"
-        own = self.first.encode(whole, add_special_tokens=False)
-        other = self.second.encode(text, return_type="offset_mapping")
-        expected = whole.encode()
+        self.divided = not any(SPACE in self.second.id_to_piece(i).lstrip(SPACE) for i in range(len(self.bytes_b)))
+        self.known: dict[str, Aligned | None] = {}
+        self.held = 0
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """Nothing for empty texts and for those whose tokens don't hold exactly their bytes on both sides."""
+        split = [(BETWEEN_WORDS.split(f" {t}") if self.divided else [f" {t}"]) if t else [] for t in texts]
+        if self.held > WORD_STORE:
+            self.known.clear()
+            self.held = 0
+        new = {w for words in split for w in words}.difference(self.known)
+        alone = [w for w in new if not self.divided or w[-1].isspace()]
+        plain = [w for w in new.difference(alone) if w.isascii()]
+        others = list(new.difference(alone, plain))
+        for words in ([w] for w in alone), batched(plain, TOGETHER), batched(others, TOGETHER):
+            for some in words:
+                self.known.update(zip(some, self._align(some)))
+        self.held += sum(map(len, new))
+        return [self._joined([self.known[w] for w in words]) for words in split]
+
+    @staticmethod
+    def _joined(parts: list[Aligned | None]) -> Aligned:
+        if None in parts:
+            return NOTHING
+        return Aligned(sum([p.n_a for p in parts]), sum([p.n_b for p in parts]), ";".join([p.groups for p in parts]), b"".join([p.links for p in parts]))
+
+    def _align(self, words: Sequence[str]) -> list[Aligned | None]:
+        """Each word's own tokens; words begin with a space.  None for those whose bytes they don't hold."""
+        if not words:
+            return []
+        text = "".join(words)
+        plain = text.isascii()  # a character is a byte, so the tokens' lengths are their spans
+        own = self.first.encode(text, add_special_tokens=False)
+        other = {"ids": self.second.encode(text[1:])} if plain else self.second.encode(text[1:], return_type="offset_mapping")
+        expected = text.encode()
         if b"".join([self.bytes_a[i] for i in own.ids]) != expected or b"".join([self.bytes_b[i] for i in other["ids"]]) != expected:
-            return None
+            half = len(words) // 2
+            return self._align(words[:half]) + self._align(words[half:]) if half else [None]
         a, b = np.array(own.ids), np.array(other["ids"])
-        spans_a, spans_b = np.array(own.offsets), np.array(other["offsets"]) + 1
-        spans_b[0, 0] = 0  # the added space
-        # A token ends with a character if the next one begins there; of a character's fallback bytes, the last one covers it.
-        whole_a = np.append(spans_a[1:, 0] >= spans_a[:-1, 1], True)
-        whole_b = spans_b[:, 1] > spans_b[:, 0]
-        ends = [_meet(spans_a[:, 1], spans_b[:, 1], whole_a, whole_b)]
-        if not (whole_a.all() or whole_b.all()):
-            ends.append(_meet(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]), ~whole_a, ~whole_b))
-        return Aligned(a, b, *(np.sort(np.concatenate(x)) for x in zip(*ends)))
-
-    def groups(self, x: Aligned) -> str:
-        """The groups as text: ``a1,a2|b1;a3|b2,b3``."""
-        out = np.empty(len(x.a) + len(x.b), object)
-        for own, ends, others, numbers in ((x.a, x.ends_a, np.append(0, x.ends_b + 1), self.texts[0]), (x.b, x.ends_b, x.ends_a + 1, self.texts[1])):
+        bytes_a, bytes_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        if plain:
+            _, ends_a, ends_b = np.intersect1d(bytes_a, bytes_b, assume_unique=True, return_indices=True)
+        else:
+            ends_a, ends_b = _cuts(np.array(own.offsets), np.array(other["offsets"]) + 1, bytes_a, bytes_b)
+        links = a[ends_a].astype(np.int64) * len(self.bytes_b) + b[ends_b]
+        tokens = self._tokens(a, b, ends_a, ends_b)
+        # Both sides end a token with each word: which group is it?
+        last = np.searchsorted(bytes_a[ends_a], np.cumsum([len(w.encode()) for w in words]))
+        out, i, j, k = [], 0, 0, 0
+        for group, u, v in zip((last + 1).tolist(), (ends_a[last] + 1).tolist(), (ends_b[last] + 1).tolist()):
+            out.append(Aligned(u - i, v - j, "".join(tokens[i + j: u + v])[:-1], links[k:group].tobytes()))
+            i, j, k = u, v, group
+        return out
+
+    def _tokens(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> list[str]:
+        """The tokens as text, group by group, given the places of each group's last ones."""
+        out = np.empty(len(a) + len(b), object)
+        for own, ends, others, numbers in ((a, ends_a, np.append(0, ends_b + 1), self.texts[0]), (b, ends_b, ends_a + 1, self.texts[1])):
             text = numbers[0][own]
             text[ends] = numbers[1][own[ends]]
             out[np.arange(len(own)) + np.repeat(others[:len(ends)], np.diff(ends, prepend=-1))] = text
-        return "".join(out.tolist())[:-1]
+        return out.tolist()
 
 
-def _meet(ends_a: np.ndarray, ends_b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which tokens among ``of_a`` and ``of_b`` end at the same places."""
-    a, b = np.flatnonzero(of_a), np.flatnonzero(of_b)
-    _, i, j = np.intersect1d(ends_a[a], ends_b[b], assume_unique=True, return_indices=True)
-    return a[i], b[j]
+def _cuts(spans_a: np.ndarray, spans_b: np.ndarray, bytes_a: np.ndarray, bytes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens end together, given the characters that each covers and the byte at which it ends."""
+    spans_b[0, 0] = 0  # the added space
+    # A token ends with a character if the next one begins there; of a character's fallback bytes, the last one covers it.
+    whole_a = np.append(spans_a[1:, 0] >= spans_a[:-1, 1], True)
+    whole_b = spans_b[:, 1] > spans_b[:, 0]
+    found = []
+    for ends_a, ends_b, of_a, of_b in ((spans_a[:, 1], spans_b[:, 1], whole_a, whole_b), (bytes_a, bytes_b, ~whole_a, ~whole_b)):
+        a, b = np.flatnonzero(of_a), np.flatnonzero(of_b)
+        _, i, j = np.intersect1d(ends_a[a], ends_b[b], assume_unique=True, return_indices=True)
+        found.append((a[i], b[j]))
+    return tuple(np.sort(np.concatenate(x)) for x in zip(*found))
 
 
 @lru_cache(maxsize=1)
@@ -125,15 +177,12 @@ def align(df: DataFrame, byte_level: str, pieces_model: str, text: str = "text")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _opened(byte_level, pieces_model)
         for batch in pieces(batches, ROWS):
-            n_a, n_b, groups, links = [], [], [], []
-            for t in text_values(batch, text):
-                x = pair.align(t or "")
-                n_a.append(len(x.a) if x else 0)
-                n_b.append(len(x.b) if x else 0)
-                groups.append(pair.groups(x) if x else "")
-                links.append(x.a[x.ends_a] * len(pair.bytes_b) + x.b[x.ends_b] if x else [])
-            yield carry(batch, kept, {"n_a": pa.array(n_a, pa.int64()), "n_b": pa.array(n_b, pa.int64()), "groups": pa.array(groups, pa.string()),
-                                      "links": pa.array(links, pa.list_(pa.int64()))})
+            found = pair.align(text_values(batch, text))
+            ends = np.cumsum([0, *(len(x.links) // 8 for x in found)])
+            links = np.frombuffer(b"".join([x.links for x in found]), np.int64)
+            yield carry(batch, kept, {"n_a": pa.array([x.n_a for x in found], pa.int64()), "n_b": pa.array([x.n_b for x in found], pa.int64()),
+                                      "groups": pa.array([x.groups for x in found], pa.string()),
+                                      "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links))})
 
     return df.mapInArrow(run, schema_text(df, kept, "n_a bigint", "n_b bigint", "groups string", "links array<bigint>"))
 
