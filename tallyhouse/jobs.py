@@ -265,6 +265,8 @@ def generate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append 800 generated reviews (seed 42) over the loaded dimensions to a new review fact."""
     pools = dimension_key_pools(spark, source_dir)
     wh = Warehouse(spark, new_run_folder(spark, "generated-reviews"), fresh=True)
+    if {"product", "date"} - {r[0] for r in pools.select("pool").distinct().collect()}:
+        return wh.read("fact_reviews")  # nothing to review: no channels either
     loads.seed_channel_dimension(wh)
     rows = reviews.generate_reviews(spark, pools, wh.read("dim_channel"), 800, 42)
     wh.publish({"fact_reviews": wh.appended("fact_reviews", wh.write("fact_reviews", rows))})
@@ -587,7 +589,15 @@ def preview_channels(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines kept current from streamed CSV and database extracts."""
     from tallyhouse.streaming import staging_stream
-    return staging_stream.run_to_completion(spark, source_dir)
+    wh = staging_stream.run_to_completion(spark, source_dir, ("orders", "order_lines"))
+    return staging_stream.final_table(wh, "order_lines")
+
+
+def staging_stream_upsert_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged products kept current, like customers, from streamed CSV extracts and API responses."""
+    from tallyhouse.streaming import staging_stream
+    wh = staging_stream.run_to_completion(spark, source_dir, ("products", "customers"))
+    return staging_stream.final_table(wh, "products")
 
 
 def review_feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:

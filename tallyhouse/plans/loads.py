@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
+from tallyhouse.sources import api
 from tallyhouse.sources.csv_extract import ROW_SCHEMAS, CsvExtract
 from tallyhouse.session import parallel
-from tallyhouse.sources.ingest import (LandedSource, NoSourceLoaded, Source, land_sources,
-                                       status_frame)
+from tallyhouse.sources.ingest import (ApiSource, CsvSource, DatabaseSource, LandedSource, NoSourceLoaded, Source,
+                                       land_sources, status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
 
 DEFAULT_RUN_TS = _dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -123,6 +124,26 @@ def staged_sales_load(wh: Warehouse, sources: list[Source], prior_products: Data
     return SalesLoad(wh.read("fact_sales"), status_frame(wh.spark, landed), gate, landed, seq)
 
 
+def source_files_load(wh: Warehouse, csv_paths: dict[str, str], orders: DataFrame | None, order_lines: DataFrame | None,
+                      requests: DataFrame | None, prior_products: DataFrame | None = None, prior_customers: DataFrame | None = None,
+                      multi_line: bool | None = None, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> SalesLoad:
+    """Load the sales warehouse in one run from CSV files, a database and API pages.
+
+    ``csv_paths`` names a file, folder or glob for each entity that has an extract.  The
+    database's tables come as DataFrames, as from ``database.read_jdbc_table``, and
+    ``requests`` lists the API pages as ``api.fetch_responses`` takes them.  Each page is
+    fetched once.  What is absent gives no rows.  The rules are those of
+    :func:`staged_sales_load`, and so is the result, with one status row for each source.
+    """
+    spark = wh.spark
+    with step("fetch pages"):
+        responses = schemas.empty(spark, api.RESPONSES_SCHEMA) if requests is None else \
+            api.fetch_once(spark, requests, f"{wh.root}/landing/{uuid.uuid4().hex[:12]}/responses")
+    sources = [CsvSource(CsvExtract.from_csv_files(spark, csv_paths, multi_line)), DatabaseSource(spark, orders, order_lines),
+               ApiSource(responses)]
+    return staged_sales_load(wh, sources, prior_products, prior_customers, run_ts)
+
+
 def wh_schema(table: str) -> str:
     from tallyhouse.warehouse import TABLE_SCHEMAS
     return TABLE_SCHEMAS[table]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions.numbers import strict_integer
 
 PRODUCTS_ENDPOINT = "/productos"
 CUSTOMERS_ENDPOINT = "/clientes"
@@ -56,6 +57,11 @@ def _value(e: Column, key: str, sql_type: str) -> Column:
     return F.try_variant_get(e, _path(key), sql_type)
 
 
+def _id(e: Column) -> Column:
+    """The object's id: a whole number, also one given as text; else NULL."""
+    return strict_integer(_value(e, "id", "string"))
+
+
 def pick(e: Column, spanish: str, alternate: str, sql_type: str,
          default: Column | None = None) -> Column:
     """Key-presence fallback: the Spanish key if present, else the alternate, else default."""
@@ -94,7 +100,7 @@ def elements(responses: DataFrame, endpoint: str) -> DataFrame:
     return exploded.select(
         "response_id", (F.col("_pos") + 1).cast("int").alias("element_no"), "e",
         is_object.alias("is_object"),
-        (is_object & _value(F.col("e"), "id", "bigint").isNotNull()).alias("has_key"))
+        (is_object & _id(F.col("e")).isNotNull()).alias("has_key"))
 
 
 def api_product_rows(responses: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def api_product_rows(responses: DataFrame) -> DataFrame:
     name = pick(e, "nombre", "ProductName", "string", default=F.lit(""))
     fields = [pick(e, s, a, t).alias(out) for out, s, a, t in PRODUCT_FIELDS]
     rows = elements(responses, PRODUCTS_ENDPOINT).where("has_key")
-    return rows.select(_value(e, "id", "bigint").alias("product_id"), name.alias("name"),
+    return rows.select(_id(e).alias("product_id"), name.alias("name"),
                        fields[0], fields[1], fields[2], "response_id", "element_no")
 
 
@@ -120,7 +126,7 @@ def api_customer_rows(responses: DataFrame) -> DataFrame:
                        _value(e, "nombre_completo", "string")).otherwise(joined)
     fields = [pick(e, s, a, t).alias(out) for out, s, a, t in CUSTOMER_FIELDS]
     rows = elements(responses, CUSTOMERS_ENDPOINT).where("has_key")
-    return rows.select(_value(e, "id", "bigint").alias("customer_id"),
+    return rows.select(_id(e).alias("customer_id"),
                        full_name.alias("full_name"), *fields, "response_id", "element_no")
 
 
@@ -134,7 +140,7 @@ def api_rejects(responses: DataFrame) -> DataFrame:
         return F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False))
 
     def keyed(x: Column) -> Column:
-        return is_object(x) & _value(x, "id", "bigint").isNotNull()
+        return is_object(x) & _id(x).isNotNull()
 
     items = F.col("_items")
     ok = F.col("outcome") == "ok"
@@ -151,6 +157,15 @@ def api_rejects(responses: DataFrame) -> DataFrame:
         count(keyed).alias("accepted"))
 
 
+def fetch_once(spark: SparkSession, requests: DataFrame, path: str, timeout: float = 30.0) -> DataFrame:
+    """GET every request and keep the responses as a table at ``path``, which all entities then read.
+
+    Reading :func:`fetch_responses` itself twice would fetch every page twice, and the answers might differ.
+    """
+    fetch_responses(spark, requests, timeout).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.struct_of(RESPONSES_SCHEMA)).parquet(path)
+
+
 def fetch_responses(spark: SparkSession, requests: DataFrame, timeout: float = 30.0) -> DataFrame:
     """GET every request on the executors and return response rows.
 

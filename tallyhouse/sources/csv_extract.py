@@ -124,9 +124,9 @@ class CsvExtract:
         return cls(spark, {e: read_optional(spark, folder, t) for e, t in LINE_TABLES.items()})
 
     @classmethod
-    def from_csv_files(cls, spark: SparkSession, paths: dict[str, str]) -> "CsvExtract":
-        """Read real CSV files (one path or glob per entity) by header name."""
-        return cls(spark, {e: read_csv_files(spark, p, e) for e, p in paths.items()})
+    def from_csv_files(cls, spark: SparkSession, paths: dict[str, str], multi_line: bool | None = None) -> "CsvExtract":
+        """Read real CSV files (one path or glob per entity) by header name; see :func:`read_csv_files`."""
+        return cls(spark, {e: read_csv_files(spark, p, e, multi_line) for e, p in paths.items()})
 
     def has_columns(self, entity: str) -> bool:
         df = self.lines[entity]
@@ -191,6 +191,7 @@ def read_csv_files(spark: SparkSession, path: str, entity: str,
     whole file; the default is on for products and customers, whose texts may hold
     them, and off for orders and order lines, which are large and have none.
 
+    ``file_name`` is the whole path, so files of one name in several folders stay apart.
     ``line_no`` increases with the record's position in its file; it is the byte at
     which the record's split begins plus the record's number there.
     """
@@ -213,7 +214,7 @@ def read_csv_files(spark: SparkSession, path: str, entity: str,
         fields = [F.col(f"`{name}`").alias(renames[name.lstrip("\ufeff")]) for name in header
                   if name.lstrip("\ufeff") in renames]
         parts.append(reader.csv(same).select(
-            *fields, F.col("_metadata.file_name").alias("file_name"),
+            *fields, F.col("_metadata.file_path").alias("file_name"),
             (F.col("_metadata.file_block_start") + in_partition + 2).alias("line_no")))
     # A file that lacks a required header yields no rows.
     whole = [p for p in parts if set(required_columns(entity)).issubset(p.columns)]

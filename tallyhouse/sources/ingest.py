@@ -4,17 +4,20 @@ A source turns its input into typed entity rows (products, customers, orders,
 order lines) with a position that orders rows inside the source.  Spark is
 lazy, so a source's errors only surface when its data is computed; each
 source is therefore *landed* -- written to its own folder -- inside its own
-``try``.  A failed source contributes nothing and never stops the others.
+``try``.  A failed source contributes nothing and never stops the others.  A fault
+of the cluster, such as a lost executor or a full disk, says nothing about the source:
+it stops the load, which would otherwise be published without that source's rows.
 Row counts (and, for CSV, the count of failing numeric fields) are collected
 with an ``Observation`` during the landing write, so no extra pass is needed.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +107,24 @@ class LandedSource:
     error: str | None = None
 
 
+#: SQL states of bad values (22), missing tables and columns (42) and failed connections (08), and faults that a database driver reports.
+SOURCE_FAULTS = re.compile(r"SQLSTATE: (22|42|08)|java\.sql\.\w*Exception")
+
+
+def is_source_fault(fault: Exception) -> bool:
+    """Does a fault lie in a source's data or in reaching it, rather than in the cluster?
+
+    A failed task hides the first fault behind others, so all that is known of it is searched.
+    """
+    if isinstance(fault, AnalysisException):
+        return True
+    known, cause = [str(fault)], getattr(fault, "java_exception", None) or getattr(fault, "_origin", None)
+    while cause is not None:
+        known.append(cause.toString())
+        cause = cause.getCause()
+    return SOURCE_FAULTS.search("\n".join(known)) is not None
+
+
 def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSource:
     """Write each entity of ``source`` under ``folder`` and report its status."""
     counts = {e: 0 for e in schemas.ENTITIES}
@@ -135,7 +156,9 @@ def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSourc
         cleaned = {e: (d.drop("_bad") if "_bad" in d.columns else d) for e, d in landed.items()}
         return LandedSource(source.name, source.rank, status, counts,
                             cleaned if status == "ok" else {}, dict(source.positions))
-    except Exception as exc:  # one source's failure must not stop the others
+    except Exception as exc:
+        if not is_source_fault(exc):
+            raise
         return LandedSource(source.name, source.rank, "failed", {e: 0 for e in counts},
                             error=f"{type(exc).__name__}: {exc}")
 

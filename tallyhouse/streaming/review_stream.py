@@ -25,7 +25,7 @@ QUARANTINE = "stream_quarantine_reviews"
 
 
 def run(spark: SparkSession, feed_path: str, dims: Warehouse, wh: Warehouse,
-        checkpoint: str, max_files: int = 1) -> DataFrame:
+        checkpoint: str, max_files: int = 1000) -> DataFrame:
     """Append the streamed feed at ``feed_path`` to ``wh``'s review fact until
     all available input is processed; returns the fact."""
     feed = file_stream(spark, feed_path, max_files)

@@ -1,7 +1,7 @@
-"""Streaming upsert of staged orders and order lines.
+"""Streaming upsert of the staged tables.
 
-CSV and database extracts arrive as files.  Every row is typed like the
-batch readers and tagged with its source rank and position.  A stateful
+CSV extracts, database extracts and API responses arrive as files.  Every row is
+typed like the batch readers and tagged with its source rank and position.  A stateful
 streaming aggregation keeps, per key, the greatest (rank, position) row seen
 so far -- ``max`` of a struct whose leading fields are the ordering -- in
 Spark's fault-tolerant state store.  In update mode each micro-batch emits
@@ -10,33 +10,39 @@ to a change log.  So a batch costs work in proportion to its own size, not
 to the size of the staged table.
 
 Reading the staged table compacts the log with the same ``max`` per key.  The
-rule -- database over CSV, later position over earlier -- is a maximum, so
+rule -- later sources over CSV, later position over earlier -- is a maximum, so
 the result does not depend on how the input was split into batches.
 
-Like the batch reader, one bad CSV number fails the CSV source as a whole.
-A second stream watches for such rows and records the failure; reads then
-drop CSV winners.  Database rows always outrank CSV rows, so a key whose
-winner is a CSV row had no database row: dropping it gives exactly the
-result without the CSV source.
+Like the batch reader, one bad number in any of the four CSV extracts fails the
+CSV source as a whole.  A stream of its own watches them all and records the
+failure; reads then drop CSV winners.  Every other source outranks CSV rows, so
+a key whose winner is a CSV row had no other row: dropping it gives exactly the
+result without the CSV source, also for rows applied long before the failure.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.merge import ORDERING, candidates
 from tallyhouse.session import checkpoint_dir, new_run_folder
-from tallyhouse.sources import database
-from tallyhouse.sources.csv_extract import typed_rows
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources import api, database
+from tallyhouse.sources.csv_extract import LINE_TABLES, required_columns, typed_rows
+from tallyhouse.sources.tables import read_optional, table_path
 from tallyhouse.streaming.sink import idempotent_batch
 from tallyhouse.warehouse import Warehouse
 
-STREAM_TABLES = {"orders": "stream_stg_orders", "order_lines": "stream_stg_order_lines"}
-INPUTS = {"orders": ("order_csv", "source_orders"),
-          "order_lines": ("order_line_csv", "source_order_lines")}
+STREAM_TABLES = {e: f"stream_stg_{e}" for e in schemas.ENTITIES}
+#: The table that each entity comes from besides its CSV extract.
+OTHER_TABLES = {"products": "api_responses", "customers": "api_responses",
+                "orders": "source_orders", "order_lines": "source_order_lines"}
+REJECTS = "stream_csv_rejects"
+CSV_FAILED = "stream.csv_failed"
 
 
 def file_stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
@@ -45,16 +51,37 @@ def file_stream(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     A single file is watched through its folder with a file-name filter,
     since stream sources must be folders.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and "/" in path:
-        folder, name = path.rsplit("/", 1)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max_files)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if [unquote(f).rsplit("/", 1)[-1] for f in table.inputFiles()[:2]] == [name]:
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _failed_key(table: str) -> str:
-    return f"stream.{table}.csv_failed"
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame | None:
+    """A stream of the table ``name``, or None when ``folder`` doesn't hold it."""
+    if read_optional(spark, folder, name) is None:
+        return None
+    return file_stream(spark, table_path(folder, name), max_files)
+
+
+def csv_stream(spark: SparkSession, folder: str, entity: str, max_files: int) -> DataFrame | None:
+    """An extract's typed rows with ``_bad``; None when it is absent or lacks a required header."""
+    lines = table_stream(spark, folder, LINE_TABLES[entity], max_files)
+    if lines is None or not set(required_columns(entity)).issubset(lines.columns):
+        return None
+    return typed_rows(entity, lines)
+
+
+def other_rows(spark: SparkSession, entity: str, stream: DataFrame) -> DataFrame:
+    """Candidates of the source that outranks the entity's CSV extract."""
+    values = schemas.ENTITY_VALUES[entity]
+    if entity in ("products", "customers"):
+        rows = api.api_product_rows(stream) if entity == "products" else api.api_customer_rows(stream)
+        return candidates(rows, values, "api", 3, ["response_id", "element_no"])
+    rows = database.db_order_rows(spark, stream) if entity == "orders" else database.db_order_line_rows(spark, stream)
+    return candidates(rows, values, "db", 2)
 
 
 def _winner_struct(entity: str) -> list[str]:
@@ -62,20 +89,41 @@ def _winner_struct(entity: str) -> list[str]:
     return ORDERING + schemas.ENTITY_VALUES[entity] + ["source"]
 
 
-def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, csv_path: str,
-                  db_path: str, checkpoint: str, max_files: int = 1) -> None:
-    """Run one entity's streams until all available input is processed."""
+def watch_csv(spark: SparkSession, wh: Warehouse, folder: str, checkpoint: str, max_files: int) -> None:
+    """Record rows with a bad number in any CSV extract, and that the CSV source has failed."""
+    streams = [(e, csv_stream(spark, folder, e, max_files)) for e in schemas.ENTITIES]
+    failing = [rows.where("_bad").select(F.lit(LINE_TABLES[e]).alias("table_name"), "file_name", "line_no")
+               for e, rows in streams if rows is not None]
+    if not failing:
+        return
+
+    def record(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
+        path = wh.write(REJECTS, batch)
+        if spark.read.schema(batch.schema).parquet(path).isEmpty():
+            return {}, {}
+        return {REJECTS: wh.appended(REJECTS, path)}, {CSV_FAILED: "1"}
+
+    query = (reduce(DataFrame.unionByName, failing).writeStream
+             .foreachBatch(idempotent_batch(wh, REJECTS, record))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, folder: str,
+                  checkpoint: str, max_files: int) -> None:
+    """Run one entity's stream until all available input is processed."""
     table = STREAM_TABLES[entity]
-    keys = schemas.ENTITY_KEYS[entity]
-    values = schemas.ENTITY_VALUES[entity]
-    reader = database.db_order_rows if entity == "orders" else database.db_order_line_rows
-
-    typed = typed_rows(entity, file_stream(spark, csv_path, max_files))
-    good_csv = candidates(typed.where(~F.col("_bad")), values, "csv", 1,
-                          ["file_name", "line_no"])
-    db = candidates(reader(spark, file_stream(spark, db_path, max_files)), values, "db", 2)
-    winners = (good_csv.unionByName(db)
-               .groupBy(*keys)
+    typed = csv_stream(spark, folder, entity, max_files)
+    other = table_stream(spark, folder, OTHER_TABLES[entity], max_files)
+    rows = []
+    if typed is not None:
+        rows.append(candidates(typed.where(~F.col("_bad")), schemas.ENTITY_VALUES[entity], "csv", 1,
+                               ["file_name", "line_no"]))
+    if other is not None:
+        rows.append(other_rows(spark, entity, other))
+    if not rows:
+        return
+    winners = (reduce(DataFrame.unionByName, rows).groupBy(*schemas.ENTITY_KEYS[entity])
                .agg(F.max(F.struct(*_winner_struct(entity))).alias("w"))
                .select("w.*"))
 
@@ -83,21 +131,9 @@ def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, csv_path: str
         path = wh.write(f"{table}_changes", batch)
         return {f"{table}_changes": wh.appended(f"{table}_changes", path)}, {}
 
-    def record_bad(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
-        path = wh.write(f"{table}_rejects", batch)
-        failed = wh.meta(_failed_key(table)) == "1" or not spark.read.parquet(path).isEmpty()
-        return ({f"{table}_rejects": wh.appended(f"{table}_rejects", path)},
-                {_failed_key(table): "1"} if failed else {})
-
-    bad_query = (typed.where(F.col("_bad")).drop("_bad").writeStream
-                 .foreachBatch(idempotent_batch(wh, f"{table}_rejects", record_bad))
-                 .option("checkpointLocation", f"{checkpoint}/rejects")
-                 .trigger(availableNow=True).start())
-    bad_query.awaitTermination()
     query = (winners.writeStream.outputMode("update")
              .foreachBatch(idempotent_batch(wh, f"{table}_changes", append_changes))
-             .option("checkpointLocation", f"{checkpoint}/winners")
-             .trigger(availableNow=True).start())
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
@@ -130,31 +166,27 @@ def final_table(wh: Warehouse, entity: str) -> DataFrame:
     if not wh.has(f"{table}_changes"):
         return schemas.empty(spark, schemas.ENTITY_STAGING[entity])
     compacted = _compacted(wh, entity)
-    # A bad number in either extract fails the CSV source for both.
-    if any(wh.meta(_failed_key(t)) == "1" for t in STREAM_TABLES.values()):
+    if wh.meta(CSV_FAILED) == "1":
         compacted = compacted.where(F.col("source") != "csv")
     return schemas.conform(compacted, schemas.ENTITY_STAGING[entity])
 
 
-def run(spark: SparkSession, inputs: dict[str, tuple[str, str]], wh: Warehouse,
-        checkpoint_root: str, max_files: int = 1) -> DataFrame:
-    """Keep staged orders, then order lines, current from streamed files.
+def run(spark: SparkSession, folder: str, entities: tuple[str, ...], wh: Warehouse,
+        checkpoint_root: str, max_files: int = 1000) -> None:
+    """Keep the staged tables of ``entities`` current from the input tables in ``folder``.
 
-    ``inputs`` maps each entity to (CSV line-table path, database table path).
-    Restarting with the same warehouse and checkpoint root resumes without
-    loss or repeats.  Returns the final staged order lines.
+    Restarting with the same warehouse and checkpoint root resumes without loss or
+    repeats, provided that the same tables exist: an absent table is left out of the
+    streams.  Read the results with :func:`final_table`.
     """
-    for entity in ("orders", "order_lines"):
-        csv_path, db_path = inputs[entity]
-        upsert_entity(spark, wh, entity, csv_path, db_path,
-                      f"{checkpoint_root}/{STREAM_TABLES[entity]}", max_files)
-    return final_table(wh, "order_lines")
+    watch_csv(spark, wh, folder, f"{checkpoint_root}/{REJECTS}", max_files)
+    for entity in entities:
+        upsert_entity(spark, wh, entity, folder, f"{checkpoint_root}/{STREAM_TABLES[entity]}", max_files)
 
 
-def run_to_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_to_completion(spark: SparkSession, source_dir: str, entities: tuple[str, ...]) -> Warehouse:
     """Stream the input tables of ``source_dir`` into a new staging warehouse."""
     wh = Warehouse(spark, new_run_folder(spark, "stream-staging"), fresh=True)
     ckpt = f"{checkpoint_dir(spark).rstrip('/')}/streams/{wh.root.rsplit('/', 1)[-1]}"
-    inputs = {e: (table_path(source_dir, c), table_path(source_dir, d))
-              for e, (c, d) in INPUTS.items()}
-    return run(spark, inputs, wh, ckpt)
+    run(spark, source_dir, entities, wh, ckpt)
+    return wh

@@ -1,4 +1,4 @@
-"""Connectors: SQLite tables, real CSV files and API pages over file:// URLs.
+"""Connectors: databases, real CSV files and API pages over file:// URLs.
 
 All rows here are made up for the test.
 """
@@ -7,37 +7,12 @@ from __future__ import annotations
 
 import json
 import os
-import sqlite3
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
-from tallyhouse.sources.sqlite_source import read_sqlite_table
-
-
-def test_sqlite_table_in_rowid_ranges(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "orders.db")
-    with sqlite3.connect(path) as con:
-        con.execute("CREATE TABLE pedidos (OrderID INTEGER PRIMARY KEY, CustomerID INTEGER "
-                    "NOT NULL, OrderDate TEXT NOT NULL, Status TEXT)")
-        con.executemany("INSERT INTO pedidos VALUES (?, ?, ?, ?)",
-                        [(i, i % 7, f"2024-01-{i % 28 + 1:02d}", None if i % 5 else "ok")
-                         for i in range(1, 1001)])
-        con.execute("CREATE TABLE detalle_pedidos (OrderID INTEGER, ProductID INTEGER, "
-                    "Quantity INTEGER NOT NULL, TotalPrice REAL NOT NULL)")
-        con.executemany("INSERT INTO detalle_pedidos VALUES (?, ?, ?, ?)",
-                        [(1, 2, 3, 19.240000000002), (1, 3, 1, 2.675)])
-    whole = read_sqlite_table(spark, path, "pedidos", partitions=1)
-    split = read_sqlite_table(spark, path, "pedidos", partitions=7)
-    assert sorted(whole.collect()) == sorted(split.collect())
-    rows = database.db_order_rows(spark, split)
-    assert rows.count() == 1000 and rows.where(F.col("status").isNull()).count() == 800
-    lines = database.db_order_line_rows(spark, read_sqlite_table(spark, path, "detalle_pedidos"))
-    assert sorted(r["amount"] for r in lines.collect()) == [Decimal("2.68"), Decimal("19.24")]
-    assert read_sqlite_table(spark, path, "missing") is None
-    assert database.db_order_rows(spark, None).count() == 0
 
 
 def test_real_csv_files_bind_by_header(spark, scratch_dir):

@@ -14,7 +14,7 @@ from tallyhouse.sources.csv_extract import CsvExtract
 
 def test_reports_follow_changed_sources(spark, small_dir, scratch_dir):
     folder = os.path.join(scratch_dir, "inputs")
-    shutil.copytree(small_dir, folder)
+    shutil.copytree(small_dir, folder, copy_function=shutil.copyfile)  # the sources may be read-only
     before = jobs.kpi_units(spark, folder).first()[0]
     lines = spark.read.parquet(f"{small_dir}/source_order_lines.parquet").withColumn("quantity", F.col("quantity") + 1)
     changed = os.path.join(scratch_dir, "changed")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators import sketches
 from tallyhouse.plans import sentiment_model
+from tallyhouse.sources.csv_extract import LINE_TABLES
 from tallyhouse.streaming import review_stream, staging_stream
 from tallyhouse.streaming.sink import idempotent_batch
 from tallyhouse.warehouse import Warehouse
@@ -35,34 +37,51 @@ def split_table(spark, src, name, out, parts):
                    f"part{p:03d}.parquet")
 
 
-def stream_inputs(folder):
-    return {"orders": (f"{folder}/order_csv", f"{folder}/source_orders"),
-            "order_lines": (f"{folder}/order_line_csv", f"{folder}/source_order_lines")}
+def arrive(spark, src, tables, out, parts, of=3):
+    """Add these parts of each table's files to its folder in ``out``."""
+    for name in tables:
+        if not os.path.exists(f"{out}-split/{name}"):
+            split_table(spark, src, name, f"{out}-split", of)
+        for p in parts:
+            write_file(spark.read.parquet(f"{out}-split/{name}/part{p:03d}.parquet"), f"{out}/{name}.parquet", f"part{p:03d}.parquet")
 
 
-def test_staging_stream_resumes_to_batch_result(spark, small_dir, scratch_dir):
-    for name in ("order_csv", "source_orders", "order_line_csv", "source_order_lines"):
-        split_table(spark, small_dir, name, f"{scratch_dir}/all", 4)
-    # First run sees only the first two files of each input, then stops.
-    first = f"{scratch_dir}/first"
-    for name in ("order_csv", "source_orders", "order_line_csv", "source_order_lines"):
-        for p in (1, 2):
-            write_file(spark.read.parquet(f"{scratch_dir}/all/{name}/part{p:03d}.parquet"),
-                       f"{first}/{name}", f"part{p:03d}.parquet")
+@pytest.mark.parametrize("entities, others", [(("orders", "order_lines"), ("source_orders", "source_order_lines")),
+                                              (("products", "customers"), ("api_responses",))])
+def test_staging_stream_resumes_to_batch_result(spark, small_dir, scratch_dir, entities, others):
+    """Tables are folders of files; the first run sees two of three files, the next one all."""
+    tables = (*LINE_TABLES.values(), *others)
+    folder, ckpt = f"{scratch_dir}/arrived", f"{scratch_dir}/ckpt"
     wh = Warehouse(spark, f"{scratch_dir}/wh", fresh=True)
-    ckpt = f"{scratch_dir}/ckpt"
-    staging_stream.run(spark, stream_inputs(first), wh, ckpt)
-    staging_stream.compact_changes(wh, "order_lines")
-    # The remaining files arrive; the same checkpoint and warehouse resume.
-    for name in ("order_csv", "source_orders", "order_line_csv", "source_order_lines"):
-        for p in (3, 4):
-            write_file(spark.read.parquet(f"{scratch_dir}/all/{name}/part{p:03d}.parquet"),
-                       f"{first}/{name}", f"part{p:03d}.parquet")
-    final = staging_stream.run(spark, stream_inputs(first), wh, ckpt)
-    batch = jobs.staged_order_lines(spark, small_dir)
-    assert Counter(final.collect()) == Counter(batch.collect())
-    orders = staging_stream.final_table(wh, "orders")
-    assert Counter(orders.collect()) == Counter(jobs.staged_orders(spark, small_dir).collect())
+    arrive(spark, small_dir, tables, folder, (1, 2))
+    staging_stream.run(spark, folder, entities, wh, ckpt, max_files=1)
+    staging_stream.compact_changes(wh, entities[1])
+    arrive(spark, small_dir, tables, folder, (3,))
+    staging_stream.run(spark, folder, entities, wh, ckpt, max_files=1)
+    for entity in entities:
+        batch = getattr(jobs, f"staged_{entity}")(spark, small_dir)
+        assert Counter(staging_stream.final_table(wh, entity).collect()) == Counter(batch.collect())
+
+
+def test_a_bad_number_in_any_extract_withdraws_streamed_csv_rows(spark, scratch_dir):
+    """Made-up rows: the product extract turns out bad after orders and products were applied."""
+    def add(name, rows, schema, part):
+        write_file(spark.createDataFrame(rows, schema), f"{scratch_dir}/in/{name}.parquet", f"{part}.parquet")
+
+    products = "file_name string, line_no int, product_id string, product_name string, category string, price string, stock string"
+    add("product_csv", [("a.csv", 2, "1", "Lamp", "Home", "2.50", "3"), ("a.csv", 3, "2", "Chair", "Home", "9", "1")], products, "a")
+    add("order_csv", [("o.csv", 2, "7", "5", "2024-01-02", "ok")], "file_name string, line_no int, order_id string, customer_id string, order_date string, status string", "a")
+    add("source_orders", [(8, 5, "2024-01-03", None)], "order_id bigint, customer_id bigint, order_date string, status string", "a")
+    add("api_responses", [(1, "/productos", 1, 200, '[{"id": "2", "nombre": null}, {"id": 2.5}, {"id": "abc"}]')],
+        "response_id bigint, endpoint string, page bigint, http_status int, body string", "a")
+    wh, entities = Warehouse(spark, f"{scratch_dir}/wh", fresh=True), ("orders", "products")
+    keys = lambda: [sorted(r[0] for r in staging_stream.final_table(wh, e).collect()) for e in entities]
+    staging_stream.run(spark, f"{scratch_dir}/in", entities, wh, f"{scratch_dir}/ckpt")
+    assert keys() == [[7, 8], [1, 2]]
+    add("product_csv", [("b.csv", 2, "3", "Desk", "Home", "dear", "3")], products, "b")
+    staging_stream.run(spark, f"{scratch_dir}/in", entities, wh, f"{scratch_dir}/ckpt")
+    assert keys() == [[8], [2]]
+    assert staging_stream.final_table(wh, "products").first()["name"] is None
 
 
 def test_replayed_batch_is_not_applied_twice(spark, scratch_dir):
