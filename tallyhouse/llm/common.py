@@ -30,10 +30,14 @@ def text_bytes(batch: pa.RecordBatch, name: str) -> Iterable[bytes]:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterable[pa.RecordBatch]:
-    """The batches in pieces of at most ``rows`` rows, so that less is held at a time."""
+    """The batches in pieces of at most ``rows`` rows, so that less is held at a time.
+
+    Workers outlive their tasks, so unused memory is given back at the end.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def carry(batch: pa.RecordBatch, kept: list[str], new: dict[str, pa.Array]) -> pa.RecordBatch:

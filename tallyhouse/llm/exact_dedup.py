@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import carry, cut, schema_text, stored, text_bytes
+from tallyhouse.llm.common import carry, cut, pieces, schema_text, stored, text_bytes
 
 #: Bytes of a chunk: at least, on average beyond that, and at most.
 LEAST, AVERAGE, MOST = 2048, 4096, 32768
@@ -59,7 +59,7 @@ def identifier_size(df: DataFrame, text: str = "text", size: int = 16) -> int:
     longer identifiers are tried, up to the 64 bytes that the digest can have.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = {c for t in text_bytes(batch, text) for c in chunks(t.lower())}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(c, size) for c in found], pa.binary()), pa.array(list(found), pa.binary())],
@@ -80,7 +80,7 @@ def with_recipes(df: DataFrame, text: str = "text", recipe: str = "recipe", size
     kept = [c for c in df.columns if c not in (recipe, digest) and (keep_text or c != text)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             recipes, digests = [], []
             for t in text_bytes(batch, text):
                 t = t.lower()  # of bytes: A to Z only

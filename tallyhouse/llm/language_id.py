@@ -8,7 +8,6 @@ a text that is far from all of them is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import carry, schema_text, small_side, stored, text_values
+from tallyhouse.llm.common import carry, pieces, schema_text, small_side, stored, text_values
 
 #: Length of the vectors; sequences share places by hashing.
 PLACES = 4096
@@ -26,7 +25,6 @@ PLACES = 4096
 SAMPLE = 1000
 #: Centroids of each language.
 CENTROIDS = 3
-LETTER = re.compile(r"[^\W\d_]")
 #: White space, digits and ASCII punctuation all end a word.
 LETTERS_ONLY = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
@@ -116,14 +114,14 @@ def predict(df: DataFrame, model: LanguageModel, text: str = "text", keep_text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             texts = text_values(batch, text)
             names, scores, rejected = [], [], []
             for at in range(0, len(texts), 256):
                 part = texts[at: at + 256]
                 cosine = scaled(np.stack([counts(t or "") for t in part]) * m.idf) @ m.centroids.T
                 for t, row, k in zip(part, cosine, cosine.argmax(1)):
-                    known = t is not None and LETTER.search(t) is not None
+                    known = any(map(str.isalpha, t or ""))
                     names.append(m.languages[k] if known else "und")
                     scores.append(min(1.0, max(0.0, float(row[k]))) if known else 0.0)
                     rejected.append(not known or bool(row[k] < m.least[k]))

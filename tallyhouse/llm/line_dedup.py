@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import column, cut, pieces, stored, text_bytes
-from tallyhouse.llm.shingles import word_hashes
+from tallyhouse.llm.shingles import words
 
 #: A word is frequent if it is more than one in so many of the words that repeat; there can be no more frequent words than this.
 FREQUENT = 1 << 17
@@ -35,28 +35,27 @@ PARTS = ["p0", "p1", "p2", "p3"]
 
 def line_sets(batch: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The lines that hold a word: row and number of each, then each different word's line (0, 1, ...) and hash."""
-    rows, numbers, sizes, words = [], [], [], []
-    for row, t in enumerate(text_bytes(batch, text)):
-        for number, line in enumerate(t.lower().split(b"\n")):
-            if found := line.split():
-                rows.append(row)
-                numbers.append(number)
-                sizes.append(len(found))
-                words += found
-    owner, hashes = np.repeat(np.arange(len(sizes)), np.array(sizes, np.int64)), word_hashes(words)
+    texts = [t.lower() for t in text_bytes(batch, text)]
+    n = np.array([t.count(b"\n") + 1 for t in texts], np.int64)
+    whole = b"\n".join(texts)
+    starts, hashes = words(whole)
+    # The line of each word among all lines of the batch, then among those that hold a word.
+    lines, owner = np.unique(np.searchsorted(np.flatnonzero(np.frombuffer(whole, np.uint8) == 10), starts), return_inverse=True)
+    rows = np.searchsorted(np.cumsum(n), lines, side="right")
+    numbers = lines - (np.cumsum(n) - n)[rows]
     order = np.lexsort((hashes, owner))
     owner, hashes = owner[order], hashes[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-    return np.array(rows, np.int64), np.array(numbers, np.int64), owner[new], hashes[new]
+    return rows, numbers, owner[new], hashes[new]
 
 
 def frequent_words(df: DataFrame, text: str) -> np.ndarray:
     """The hashes of frequent words, those in most lines first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            words, n = np.unique(line_sets(batch, text)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+            found, n = np.unique(line_sets(batch, text)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
     counts = stored(df.select(text).mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -161,14 +160,17 @@ def later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataF
 def drop_later_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with the later ones of similar lines taken out of its texts.
 
-    Adds n_lines and removed (line numbers, from 0).  Null texts stay null.  Keys name one text each.
+    Adds n_lines and removed (line numbers, from 0); columns of these names are replaced.  Null
+    texts stay null.  Rows with one key are in the order of a hash of their texts, and equal rows
+    are one text: they lose the same lines.
     """
-    gone = cut(later_lines(df, key, text).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed")))
-    parts = F.split(F.col(text), "\n", -1)
+    others = [F.col(f"`{c}`") for c in df.columns if c not in ("n_lines", "removed")]
+    rows = df.select(F.struct(*others).alias("row"), F.struct(F.col(key), F.xxhash64(text)).alias("doc"), F.col(text).alias("text"))
+    gone = cut(later_lines(rows, "doc").groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed")))
+    parts = F.split("text", "\n", -1)
     kept = F.filter(F.transform(parts, lambda line, i: F.struct(line.alias("line"), i.cast("bigint").alias("i"))),
                     lambda p: ~F.array_contains("removed", p["i"]))
-    none = F.array().cast("array<bigint>")
-    return (df.join(gone.withColumnRenamed("doc", key), key, "left").withColumn("removed", F.coalesce("removed", none))
-            .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)).cast("bigint"))
-            .withColumn(text, F.when(F.size("removed") == 0, F.col(text)).otherwise(
-                F.array_join(F.transform(kept, lambda p: p["line"]), "\n"))))
+    left = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(F.transform(kept, lambda p: p["line"]), "\n"))
+    return (rows.join(gone, "doc", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<bigint>")))
+            .select(F.col("row").withField(f"`{text}`", left).alias("row"), F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"), "removed")
+            .select("row.*", "removed", "n_lines"))

@@ -53,18 +53,19 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0,
 
 def repetitions(df: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size",
                 share: float = 1.5, most: float = 2.0, seed: int = 10) -> DataFrame:
-    """Add source_size, target and copies (how often the mix takes the row) to each row.
+    """Add source_size, target and copies (how often the mix takes the row) to each row, replacing columns of these names.
 
     A null source is a source of its own.  Rows of no size are taken like others of
     their source.  Repeated rows share their key and so their draw.
     """
     totals = df.groupBy(F.col(source).alias("source")).agg(F.sum(size).cast("bigint").alias("source_size"))
-    rates = small_side(source_targets(totals, share, most)).withColumnRenamed("source", "_source")
+    rates = small_side(source_targets(totals, share, most).withColumnsRenamed({"source": "_source", "rate": "_rate"}))
+    df = df.drop("source_size", "target", "copies")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(1 << 53))
-    whole = F.floor("rate")
-    copies = whole + F.when(draw < F.col("rate") - whole, 1).otherwise(0)
+    whole = F.floor("_rate")
+    copies = whole + F.when(draw < F.col("_rate") - whole, 1).otherwise(0)
     return (df.join(rates, df[source].eqNullSafe(F.col("_source")), "left")
-            .withColumn("copies", copies.cast("bigint")).drop("_source", "rate"))
+            .withColumn("copies", copies.cast("bigint")).drop("_source", "_rate"))
 
 
 def mix(df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",

@@ -3,29 +3,52 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 
 WIDTH = 5
+_RANDOM = np.random.default_rng(8)
 #: Odd numbers that tell apart the places of a word in a shingle.
-PLACES = np.random.default_rng(8).integers(0, 1 << 62, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Words whose hashes each Python worker keeps; the store is emptied when full.
-WORD_STORE = 250_000
+PLACES = _RANDOM.integers(0, 1 << 62, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Random numbers for byte values, and odd ones for places in a word.
+_BYTES = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
+_IN_WORD = _RANDOM.integers(0, 1 << 62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes of text whose words are hashed at a time, unless a word is longer.
+SEGMENT = 1 << 20
+SPACE = re.compile(rb"[ \t-\r]")
+_IS_SPACE = np.array([SPACE.match(bytes([b])) is not None for b in range(256)])
 
 
-class _Words(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_STORE:
-            self.clear()
-        value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
+def words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts, and its hash.  ASCII white space divides words."""
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    while at < len(text):
+        space = SPACE.search(text, at + SEGMENT)
+        end = space.start() if space else len(text)
+        own, h = _segment(text[at:end])
+        starts.append(own + at)
+        hashes.append(h)
+        at = end
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
-_HASHES = _Words()
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words)).view(np.int64)
+def _segment(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    b = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(b) + 2, np.int8)
+    inside[1:-1] = ~_IS_SPACE[b]
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if not len(starts):
+        return starts, starts
+    sizes = ends - starts
+    letters = np.flatnonzero(inside[1:-1])
+    first = np.cumsum(sizes) - sizes  # of each word, among the letters
+    place = np.arange(len(letters)) - np.repeat(first, sizes)
+    h = mixed(np.add.reduceat(_BYTES[b[letters]] * _IN_WORD[place % len(_IN_WORD)], first) + sizes.astype(np.uint64)).view(np.int64)
+    for k in np.flatnonzero(sizes > len(_IN_WORD)).tolist():
+        h[k] = int.from_bytes(hashlib.blake2b(text[starts[k]: ends[k]], digest_size=8).digest(), "little", signed=True)
+    return starts, h
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -41,10 +64,9 @@ def shingles(text: bytes) -> np.ndarray:
     Words are divided by ASCII white space after lower-casing A to Z.  Fewer than
     five words make one shingle; without a word there is none.
     """
-    words = text.lower().split()
-    if not words:
+    h = words(text.lower())[1].view(np.uint64)
+    if not len(h):
         return np.empty(0, np.int64)
-    h = word_hashes(words).view(np.uint64)
     n = max(1, len(h) - WIDTH + 1)
     total = np.full(n, min(len(h), WIDTH), np.uint64)
     for k in range(min(len(h), WIDTH)):

@@ -31,6 +31,8 @@ def texts():
     out = [*base, *base[:6], base[3].upper(), *(edited(rng, base[i % 30], 0.02) for i in range(60)),
            *(f"{passage} {sentence(rng, 12)}" for _ in range(60)), None, "", " \n\t", "ana", "é É", "x" * 50_000,
            "a b c d", "\n".join([passage] * 3)]
+    long = [sentence(rng, 1500) for _ in range(4)]  # texts with far more shingles than the prefixes that are compared first
+    out += [*long, *(edited(rng, t, share) for t in long for share in (0.01, 0.02, 0.025, 0.03, 0.05))]
     return list(enumerate(out))
 
 
@@ -128,6 +130,12 @@ def test_later_lines(spark):
         assert got[i].text == (text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in want))
 
 
+def test_lines_of_rows_that_share_a_key(spark):
+    rows = [(1, "ana belo ciru dosi", "x"), (1, "futa gana helo kiru", "y"), (None, "one two\none two", "z")]
+    got = line_dedup.drop_later_lines(spark.createDataFrame(rows, "doc_id bigint, text string, removed string")).collect()
+    assert sorted((r.text, r.removed) for r in got) == [("ana belo ciru dosi", []), ("futa gana helo kiru", []), ("one two", [1])]
+
+
 def test_a_line_of_three_words_repeats_the_same_three_and_one_more(spark):
     rows = [(0, "ana belo ciru"), (1, "ana belo ciru dosi"), (2, "futa gana helo kiru"), (3, "futa gana helo"), (4, "ana belo"), (5, "ana belo futa")]
     got = line_dedup.later_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
@@ -167,7 +175,7 @@ def test_languages_of_held_out_texts(spark, mid_dir):
     df = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text", "lang")
     held = F.col("doc_id") % 4 == 2
     model = language_id.fit(df.where(~held))
-    odd = spark.createDataFrame([(-1, None, "und"), (-2, "12 !?", "und")], df.schema)
+    odd = spark.createDataFrame([(-1, None, "und"), (-2, "12 !? \u00bd \u2461 \u2167", "und")], df.schema)
     rows = language_id.predict(df.where(held).union(odd), model).collect()
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
     assert all(r.rejected and r.score == 0 for r in rows if r.doc_id < 0)
@@ -254,7 +262,7 @@ def test_licence_notices(spark):
 def test_mixture(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", "c", "c", None]), " ".join("w" * rng.randint(0, 9))) for i in range(4000)]
-    df = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    df = spark.createDataFrame(rows, "doc_id bigint, source string, text string").withColumn("rate", F.lit("kept"))
     sized = df.withColumn("size", mixing.word_count(F.col("text")))
     got = mixing.repetitions(sized).groupBy("source").agg(
         F.first("target").alias("target"), F.first("source_size").alias("size"), F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
