@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
-from tallyhouse.plans import audits, customer_value, loads, reports, reviews, updates
+from tallyhouse.plans import audits, customer_value, loads, reports, reviews, totals, updates
 from tallyhouse.plans import sentiment_model
 from tallyhouse.session import new_run_folder
 from tallyhouse.sources import api, database
@@ -215,10 +215,31 @@ def resent_source_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact of the CSV and API sources after the database extract arrives; known sales keep their ids."""
+    wh = _before_database(spark, source_dir)
+    return updates.carry_orders(wh, "db", 2, db_order_rows(spark, source_dir), db_order_line_rows(spark, source_dir))
+
+
+def _before_database(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse loaded from the CSV and API sources alone."""
     wh = Warehouse(spark, new_run_folder(spark, "incremental"), fresh=True)
     first = [s for s in default_sources(spark, source_dir) if s.name != "db"]
     loads.staged_sales_load(wh, first, *_priors(spark, source_dir), allow_empty=True, gated=False)
-    return updates.carry_orders(wh, "db", 2, db_order_rows(spark, source_dir), db_order_line_rows(spark, source_dir))
+    return wh
+
+
+def sales_totals_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals by month, country, category and product, kept current as the database extract arrives."""
+    wh = _before_database(spark, source_dir)
+    updates.store_totals(wh)
+    updates.carry_orders(wh, "db", 2, db_order_rows(spark, source_dir), db_order_line_rows(spark, source_dir))
+    return wh.read("sales_totals")
+
+
+def period_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated different orders and customers of each month and trailing year, from stored daily sketches."""
+    wh = Warehouse(spark, new_run_folder(spark, "daily-sketches"), fresh=True)
+    wh.publish({"daily_distinct": wh.write("daily_distinct", totals.daily_distinct(_wh(spark, source_dir).table("fact_sales")))})
+    return totals.distinct_by_month(wh.read("daily_distinct"))
 
 
 def staging_replace_source(spark: SparkSession, source_dir: str) -> DataFrame:

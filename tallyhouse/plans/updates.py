@@ -15,7 +15,7 @@ from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.operators.ids import dense_ids
 from tallyhouse.operators.merge import candidates, last_writer_wins
-from tallyhouse.plans import loads, sales, staging
+from tallyhouse.plans import loads, sales, staging, totals
 from tallyhouse.session import parallel
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
 
@@ -41,6 +41,9 @@ def replace_source(wh: Warehouse, source: str, rank: int, batches: dict[str, Dat
 
     staged = dict(zip(STAGING_TABLES.values(), parallel(replaced, STAGING_TABLES.items())))
     paths, _ = loads.build_sales_from_staging(wh, staged, prior_products, prior_customers, run_ts)
+    if wh.has("sales_totals"):
+        paths["sales_totals"] = wh.write("sales_totals", totals.sales_totals(
+            *(wh.spark.read.parquet(paths[t]) for t in ("fact_sales", "dim_product", "dim_customer"))))
     wh.publish(paths | staged)
     return wh.read("fact_sales")
 
@@ -51,7 +54,8 @@ def carry_orders(wh: Warehouse, source: str, rank: int, orders: DataFrame,
 
     Only sales of orders that the batch names are computed again.  Sales
     already in the fact keep their ids, and new ones continue after the highest,
-    in order of (order_id, product_id).  Returns the fact.
+    in order of (order_id, product_id).  Stored totals follow from the sales of these
+    orders alone, and are published together with the fact.  Returns the fact.
     """
     def merged(item: tuple[str, DataFrame]) -> str:
         entity, batch = item
@@ -79,5 +83,16 @@ def carry_orders(wh: Warehouse, source: str, rank: int, orders: DataFrame,
     gate = loads.sales_gate(wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_date"), written)
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
+    if wh.has("sales_totals"):
+        dims = wh.read("dim_product"), wh.read("dim_customer")
+        before = totals.sales_totals(fact.join(touched, "order_id", "left_semi"), *dims)
+        paths["sales_totals"] = wh.write("sales_totals", totals.updated_totals(
+            wh.read("sales_totals"), before, totals.sales_totals(changed, *dims)))
     wh.publish(paths)
     return wh.read("fact_sales")
+
+
+def store_totals(wh: Warehouse) -> None:
+    """Add up the published sales fact once; later updates keep these totals current."""
+    wh.publish({"sales_totals": wh.write("sales_totals", totals.sales_totals(
+        wh.read("fact_sales"), wh.read("dim_product"), wh.read("dim_customer")))})

@@ -34,6 +34,7 @@ TABLE_SCHEMAS = {
     "dim_channel": schemas.DIM_CHANNEL,
     "fact_sales": schemas.FACT_SALES,
     "fact_reviews": schemas.FACT_REVIEWS,
+    "sales_totals": "total_by STRING, member STRING, orders BIGINT, units BIGINT, revenue DECIMAL(28,2)",
     # Every staged line joined to its order, before the publish gate.
     "sales_candidates": ("order_id BIGINT, product_id BIGINT, quantity BIGINT, "
                          "amount DECIMAL(18,2), customer_id BIGINT, date_id INT, year INT"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse import schemas
 from tallyhouse.operators.quality import LoadRejected
-from tallyhouse.plans import loads, updates
+from tallyhouse.plans import loads, totals, updates
 from tallyhouse.sources.ingest import Source
 from tallyhouse.warehouse import Warehouse
 
@@ -61,6 +62,35 @@ def test_new_orders_keep_the_ids_of_known_sales(spark, warehouse):
     assert sales(warehouse.refresh().read("fact_sales")) == expected
 
 
+def test_stored_totals_follow_changed_orders(spark, warehouse):
+    known = lambda: {(r.total_by, r.member): (r.orders, r.units, r.revenue) for r in warehouse.refresh().read("sales_totals").collect()}
+    updates.store_totals(warehouse)
+    cup = (1, 2, Decimal(5))
+    assert known() == {("month", "2024-01"): cup, ("country", None): cup, ("category", "Home"): cup, ("product_name", "Cup"): cup}
+    orders = frame(spark, "orders", [(10, 8, "2024-02-06", "sent"), (12, 7, "2024-02-01", None)])
+    lines = frame(spark, "order_lines", [(10, 2, 1, 3)])
+    both = (2, 4, Decimal(9))  # order 10 with a cup and a pen, and order 12 with a cup
+    for _ in range(2):
+        updates.carry_orders(warehouse, "db", 2, orders, lines)
+        assert known() == {("month", "2024-02"): both, ("country", None): both, ("category", "Home"): (2, 3, Decimal(6)), ("product_name", "Cup"): (2, 3, Decimal(6)),
+                           ("category", "Office"): (1, 1, Decimal(3)), ("product_name", "Pen"): (1, 1, Decimal(3))}
+    with pytest.raises(LoadRejected):
+        updates.carry_orders(warehouse, "db", 2, frame(spark, "orders", [(10, 99, "2024-01-06", "sent")]), lines)
+    assert known()["month", "2024-02"] == both
+
+
+def test_distinct_counts_of_months(spark):
+    # Made-up sales: customer 1 buys in all months, the others once; no sales in March 2023.
+    sales = [(n, 1, 20230100 + 1 + n % 20) for n in range(300)] + [(1000 + n, n, 20230201) for n in range(1, 901)] + [(5000, 1, 20240101), (5000, 1, 20240102)]
+    fact = spark.createDataFrame(sales + [(5001, None, 20230401)], "order_id bigint, customer_id bigint, date_id int")
+    got = {r.month: (r.orders, r.customers, r.orders_12m, r.customers_12m) for r in totals.distinct_by_month(totals.daily_distinct(fact)).collect()}
+    assert sorted(got) == [f"2023-{m:02d}" for m in range(1, 13)] + ["2024-01"]
+    for month, exact in {"2023-01": (300, 1, 300, 1), "2023-02": (900, 900, 1200, 900), "2023-03": (0, 0, 1200, 900), "2023-04": (1, 0, 1201, 900),
+                         "2024-01": (1, 1, 902, 900)}.items():
+        assert got[month] == pytest.approx(exact, rel=0.05)
+    assert totals.distinct_by_month(totals.daily_distinct(fact.limit(0))).count() == 0
+
+
 def test_a_source_sent_again_replaces_its_rows(spark, warehouse):
     updates.carry_orders(warehouse, "db", 2, frame(spark, "orders", [(12, 7, "2024-02-01", None)]),
                          frame(spark, "order_lines", [(10, 2, 1, 3), (12, 2, 5, 3)]))
