@@ -38,7 +38,7 @@ SPACE = "▁"
 #: Texts whose tokens are held at a time.
 ROWS = 250
 #: Characters of the words whose alignment each Python worker keeps; the store is emptied when full.
-WORD_STORE = 1_500_000
+WORD_STORE = 2_500_000
 #: Words that are given to the tokenizers at a time.
 TOGETHER = 1000
 #: Where a single space divides two words.

@@ -96,9 +96,8 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_rows(docs: DataFrame, byte_level: str, pieces_model: str) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): its tokens, groups and links, and how common the links are."""
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    n_groups = F.when(F.col("groups") != "", F.regexp_count("groups", F.lit(";")) + 1).otherwise(0).cast("bigint")
     aligned = stored(alignment.align(docs, byte_level, pieces_model).select(
-        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links"))
+        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), digest.alias("groups_sha256"), "links"))
     return alignment.link_support(aligned, pieces_model).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
