@@ -39,11 +39,11 @@ LENGTH = 100
 #: Bytes of the substrings that strings are first grouped by.
 ANCHOR = 50
 #: Bytes of text whose hashes are held at a time.
-PIECE = 1 << 20
+PIECE = 1 << 17
 #: An anchor with more different stretches than this is divided.
 MANY = 5000
 #: Stretches whose suffixes are put in order at a time, unless one anchor has more.
-TOGETHER = 5000
+TOGETHER = 1000
 _BYTES = np.random.default_rng(13).integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
