@@ -60,13 +60,16 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def sales_not_null(fact: DataFrame) -> DataFrame:
+    return count_rule(fact, "fact_sales.not_null",
+                      any_null(["order_id", "product_id", "customer_id", "date_id", "quantity", "amount"]))
+
+
 def sales_constraint_rules(dim_product: DataFrame, dim_customer: DataFrame,
                            calendar: DataFrame, fact: DataFrame) -> list[DataFrame]:
     return [
         count_rule(dim_product, "dim_product.name_not_null", F.col("name").isNull()),
-        count_rule(fact, "fact_sales.not_null",
-                   any_null(["order_id", "product_id", "customer_id", "date_id",
-                             "quantity", "amount"])),
+        sales_not_null(fact),
         unique_rule(dim_product, "dim_product.key_unique", ["product_id"]),
         unique_rule(dim_customer, "dim_customer.key_unique", ["customer_id"]),
         unique_rule(calendar, "dim_date.key_unique", ["date_id"]),

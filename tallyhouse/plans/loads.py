@@ -70,6 +70,28 @@ def sales_gate(dim_product: DataFrame, dim_customer: DataFrame, calendar: DataFr
         quality.sales_fk_checks(fact, dim_product, dim_customer, calendar))
 
 
+def gate_mark(wh: Warehouse, paths: dict[str, str]) -> dict[str, str]:
+    """What the manifest notes when a sales fact and its dimensions have passed the gate.
+
+    It names their versions, so it no longer holds once any of them is replaced
+    without a check.  ``paths`` are the versions about to be published.
+    """
+    versions = wh.tables() | paths
+    return {"gated_sales": "|".join(versions.get(t, "") for t in ("fact_sales", "dim_product", "dim_customer", "dim_date"))}
+
+
+def changes_gate(wh: Warehouse, changed: DataFrame, fact: DataFrame) -> quality.GateReport:
+    """Check a sales fact of which only the rows ``changed`` are not yet published.
+
+    If the published fact has passed the gate with today's dimensions, all other
+    rows still satisfy it and only ``changed`` is read; otherwise the whole ``fact`` is.
+    """
+    dims = wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_date")
+    if wh.meta("gated_sales") != gate_mark(wh, {})["gated_sales"]:
+        return sales_gate(*dims, fact)
+    return quality.evaluate_gate([quality.sales_not_null(changed)], quality.sales_fk_checks(changed, *dims))
+
+
 def write_fact_sales(wh: Warehouse, numbered: DataFrame) -> str:
     """Write a numbered sales fact partitioned by year, date-sorted within files
     so Parquet statistics can skip row groups on date filters."""
@@ -120,7 +142,7 @@ def staged_sales_load(wh: Warehouse, sources: list[Source], prior_products: Data
         raise
     paths.update(staged_paths)
     with step("publish"):
-        seq = wh.publish(paths)
+        seq = wh.publish(paths, gate_mark(wh, paths) if gated else None)
     return SalesLoad(wh.read("fact_sales"), status_frame(wh.spark, landed), gate, landed, seq)
 
 
@@ -248,7 +270,7 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
     numbered = sales.number_sales(candidates_df,
                                   ["order_id", "product_id", "file_name", "line_no"])
     paths["fact_sales"] = write_fact_sales(wh, numbered)
-    wh.publish(paths)
+    wh.publish(paths, gate_mark(wh, paths))
     return wh.read("fact_sales")
 
 

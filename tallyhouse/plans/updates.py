@@ -8,8 +8,9 @@ the published tables as they were.  Applying a batch twice changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyhouse import schemas
 from tallyhouse.operators import quality
@@ -44,17 +45,36 @@ def replace_source(wh: Warehouse, source: str, rank: int, batches: dict[str, Dat
     if wh.has("sales_totals"):
         paths["sales_totals"] = wh.write("sales_totals", totals.sales_totals(
             *(wh.spark.read.parquet(paths[t]) for t in ("fact_sales", "dim_product", "dim_customer"))))
-    wh.publish(paths | staged)
+    wh.publish(paths | staged, loads.gate_mark(wh, paths))
     return wh.read("fact_sales")
 
 
+def year_folders(wh: Warehouse) -> dict[str, str]:
+    """The folder that holds each year of the published sales fact, by its name (``year=2024``)."""
+    folders = {}
+    for path in wh.paths("fact_sales"):
+        last = path.rpartition("/")[2]
+        if "=" in last:
+            folders[last] = path
+        else:  # a whole version: its years are read from the folders' names, not from rows
+            years = wh.read_folders("fact_sales", [path]).select("year").distinct().collect()
+            folders.update({f: f"{path}/{f}" for f in map(_folder, years)})
+    return folders
+
+
+def _folder(row: Row) -> str:
+    return f"year={'__HIVE_DEFAULT_PARTITION__' if row.year is None else row.year}"
+
+
 def carry_orders(wh: Warehouse, source: str, rank: int, orders: DataFrame,
                  order_lines: DataFrame) -> DataFrame:
     """Merge newly arrived orders and lines into staging and carry them into the sales fact.
 
-    Only sales of orders that the batch names are computed again.  Sales
-    already in the fact keep their ids, and new ones continue after the highest,
-    in order of (order_id, product_id).  Stored totals follow from the sales of these
+    Only sales of orders that the batch names are computed and checked again, and
+    only years that hold such sales, before or after, are written; the folders of
+    all other years stay part of the fact.  Sales already in the fact keep
+    their ids, and new ones continue after the highest, in order of
+    (order_id, product_id).  Stored totals follow from the sales of these
     orders alone, and are published together with the fact.  Returns the fact.
     """
     def merged(item: tuple[str, DataFrame]) -> str:
@@ -70,25 +90,29 @@ def carry_orders(wh: Warehouse, source: str, rank: int, orders: DataFrame,
     staged_orders, staged_lines = (spark.read.parquet(p) for p in paths.values())
 
     touched = orders.select("order_id").union(order_lines.select("order_id")).distinct()
+    before = spark.read.parquet(wh.write("sales_before", fact.join(touched, "order_id", "left_semi")))
     changed = sales.staged_sales_candidates(staged_lines.join(touched, "order_id", "left_semi"), staged_orders) \
-        .join(fact.select(*SALE_KEY, "sale_id"), SALE_KEY, "left")
+        .join(before.select(*SALE_KEY, "sale_id"), SALE_KEY, "left")
     changed = spark.read.parquet(wh.write("changed_sales", changed))
     added = dense_ids(changed.where("sale_id is null").drop("sale_id"), SALE_KEY, "sale_id",
                       start=loads.max_id(fact, "sale_id") + 1)
-    parts = [fact.join(touched, "order_id", "left_anti"), changed.where("sale_id is not null"), added]
-    kept, known, new = (p.select(*sales.FACT_COLUMNS) for p in parts)
-    paths["fact_sales"] = loads.write_fact_sales(wh, kept.unionByName(known).unionByName(new))
 
-    written = spark.read.schema(fact.schema).parquet(paths["fact_sales"])
-    gate = loads.sales_gate(wh.read("dim_product"), wh.read("dim_customer"), wh.read("dim_date"), written)
+    folders = year_folders(wh)
+    rewritten = {_folder(r) for r in before.select("year").union(changed.select("year")).distinct().collect()}
+    same_years = wh.read_folders("fact_sales", [p for f, p in folders.items() if f in rewritten])
+    parts = [same_years.join(touched, "order_id", "left_anti"), changed.where("sale_id is not null"), added]
+    written = loads.write_fact_sales(wh, reduce(DataFrame.unionByName, [p.select(*sales.FACT_COLUMNS) for p in parts]))
+    versions = [p for f, p in folders.items() if f not in rewritten] + [written]
+    paths["fact_sales"] = PATH_SEPARATOR.join(versions)
+
+    gate = loads.changes_gate(wh, changed, wh.read_folders("fact_sales", versions))
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
     if wh.has("sales_totals"):
         dims = wh.read("dim_product"), wh.read("dim_customer")
-        before = totals.sales_totals(fact.join(touched, "order_id", "left_semi"), *dims)
         paths["sales_totals"] = wh.write("sales_totals", totals.updated_totals(
-            wh.read("sales_totals"), before, totals.sales_totals(changed, *dims)))
-    wh.publish(paths)
+            wh.read("sales_totals"), totals.sales_totals(before, *dims), totals.sales_totals(changed, *dims)))
+    wh.publish(paths, loads.gate_mark(wh, paths))
     return wh.read("fact_sales")
 
 

@@ -16,6 +16,7 @@ simply writes new versions.  One writer per warehouse is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -106,15 +107,28 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The published version of ``name`` (an empty table if never published)."""
         self._load()
+        if name not in self._tables and name not in TABLE_SCHEMAS:
+            raise KeyError(f"table {name} has not been published")
+        return self.read_folders(name, self.paths(name))
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows of ``name`` in ``folders``: whole versions, or single partitions of them.
+
+        Partitions of different versions are read apart, as Spark finds the
+        partition columns below one root only.
+        """
         ddl = TABLE_SCHEMAS.get(name)
-        if name not in self._tables:
-            if ddl is None:
-                raise KeyError(f"table {name} has not been published")
+        if not folders:
             return schemas.empty(self.spark, ddl)
-        reader = self.spark.read
-        if ddl is not None:
-            reader = reader.schema(schemas.struct_of(ddl))
-        return reader.parquet(*self.paths(name))
+        by_root: dict[str, list[str]] = {}
+        for folder in folders:
+            root, _, last = folder.rpartition("/")
+            by_root.setdefault(root if "=" in last else "", []).append(folder)
+        parts = []
+        for root, same in by_root.items():
+            reader = self.spark.read.option("basePath", root) if root else self.spark.read
+            parts.append((reader.schema(schemas.struct_of(ddl)) if ddl is not None else reader).parquet(*same))
+        return reduce(DataFrame.unionByName, parts)
 
     def paths(self, name: str) -> list[str]:
         """Folders holding the published rows of ``name`` (appends add folders)."""

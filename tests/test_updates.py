@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -98,3 +99,39 @@ def test_a_source_sent_again_replaces_its_rows(spark, warehouse):
     for _ in range(2):
         fact = updates.replace_source(warehouse, "csv", 1, again, [])
         assert sales(fact) == [(1, 10, 2, 7, 20240105, 1), (2, 12, 2, 7, 20240201, 6)]
+
+
+def test_only_years_with_changed_sales_are_written(spark, warehouse):
+    carry = lambda orders, lines: updates.carry_orders(warehouse, "db", 2, frame(spark, "orders", orders), frame(spark, "order_lines", lines))
+    carry([(20, 7, "2022-05-01", None), (21, 8, "2023-05-01", None)], [(20, 1, 1, 1), (21, 1, 1, 1)])
+    before = updates.year_folders(warehouse)
+    assert sorted(before) == ["year=2022", "year=2023", "year=2024"]
+    fact = carry([(21, 8, "2024-06-01", None)], [])  # moves from 2023 to 2024
+    after = updates.year_folders(warehouse)
+    assert sorted(after) == ["year=2022", "year=2024"] and after["year=2022"] == before["year=2022"]
+    assert sales(fact) == [(1, 10, 1, 7, 20240105, 2), (2, 20, 1, 7, 20220501, 1), (3, 21, 1, 8, 20240601, 1)]
+    assert sorted(r.year for r in fact.collect()) == [2022, 2024, 2024]
+    carry([], [])
+    assert updates.year_folders(warehouse) == after and sales(warehouse.refresh().read("fact_sales")) == sales(fact)
+
+
+def test_checking_changes_agrees_with_checking_all(spark, warehouse):
+    """Random batches, some with unknown customers, products or days, are rejected by both checks or by none."""
+    draw, outcomes = random.Random(5), set()
+    for turn in range(4):
+        orders = [(draw.randrange(10, 16), draw.choice([7, 8, 8, 99] if turn % 2 else [7, 8]), draw.choice(["2024-01-05", "2023-02-01"]), None)
+                  for _ in range(2)]
+        lines = [(o[0], draw.choice([1, 2, 2, 50] if turn % 3 == 0 else [1, 2]), 1, 1) for o in orders]
+        batch = frame(spark, "orders", orders), frame(spark, "order_lines", lines)
+        assert warehouse.meta("gated_sales") == loads.gate_mark(warehouse, {})["gated_sales"]
+        rejected = None
+        try:
+            updates.carry_orders(warehouse, "db", 2, *batch)
+        except LoadRejected as error:
+            rejected = error
+        versions = rejected.written["fact_sales"].split("\n") if rejected else warehouse.paths("fact_sales")
+        whole = loads.sales_gate(*(warehouse.read(t) for t in ("dim_product", "dim_customer", "dim_date")),
+                                 warehouse.read_folders("fact_sales", versions))
+        assert whole.failures == (rejected.report.failures if rejected else [])
+        outcomes.add(whole.passed)
+    assert outcomes == {True, False}
