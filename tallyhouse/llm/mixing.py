@@ -3,6 +3,11 @@
 The sizes of each source are summed, a repetition rate follows for each, and a
 document is emitted floor(rate) times plus once more with the probability of the
 fraction.  The draw is a hash of the document's key, so reruns agree.
+
+Few or unequal documents drawn by the bare fraction can miss their source's target
+by far.  So the draws are sorted into bins, and a source takes the bins whose words
+come nearest to what the whole copies leave open: within half a bin, which is one
+document in a small source and about a ``BINS``-th of a large one.
 """
 
 from __future__ import annotations
@@ -10,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common import small_side
+from tallyhouse.llm.common import cut, small_side
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
+#: Equal ranges that the draws of a source's documents are sorted into.
+BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -58,14 +65,26 @@ def repetitions(df: DataFrame, key: str = "doc_id", source: str = "source", size
     A null source is a source of its own.  Rows of no size are taken like others of
     their source.  Repeated rows share their key and so their draw.
     """
-    totals = df.groupBy(F.col(source).alias("source")).agg(F.sum(size).cast("bigint").alias("source_size"))
-    rates = small_side(source_targets(totals, share, most).withColumnsRenamed({"source": "_source", "rate": "_rate"}))
-    df = df.drop("source_size", "target", "copies")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(1 << 53))
-    whole = F.floor("_rate")
-    copies = whole + F.when(draw < F.col("_rate") - whole, 1).otherwise(0)
+    df = df.drop("source_size", "target", "copies").withColumn("_bin", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(BINS)))
+    drawn = cut(df.groupBy(F.col(source).alias("source"), "_bin").agg(F.sum(size).cast("bigint").alias("words")))
+    targets = source_targets(drawn.groupBy("source").agg(F.sum("words").alias("source_size")), share, most)
+    rates = small_side(last_bins(drawn, targets).withColumnsRenamed({"source": "_source", "rate": "_rate"}))
+    copies = F.floor("_rate") + F.when(F.col("_bin") <= F.col("_last"), 1).otherwise(0)
     return (df.join(rates, df[source].eqNullSafe(F.col("_source")), "left")
-            .withColumn("copies", copies.cast("bigint")).drop("_source", "_rate"))
+            .withColumn("copies", copies.cast("bigint")).drop("_source", "_rate", "_bin", "_last"))
+
+
+def last_bins(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add _last to ``targets``: the last bin whose documents get one more copy (-1: none).
+
+    ``drawn`` has the words of each source's bins: source, _bin and words.
+    """
+    left_open = F.col("target") - F.floor("rate") * F.col("source_size")
+    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("_bin"))
+    ends = drawn.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))) \
+        .withColumn("_off", F.abs(so_far - left_open))
+    best = ends.groupBy(*targets.columns).agg(F.min(F.struct("_off", "_bin")).alias("_best"))
+    return best.withColumn("_last", F.when(F.col("_best._off") < left_open, F.col("_best._bin")).otherwise(-1)).drop("_best")
 
 
 def mix(df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",

@@ -259,6 +259,44 @@ def test_licence_notices(spark):
     assert [m.start for m in rows[6].phrase_matches] == [0, 3] and [r.n_words for r in rows][2:5] == [1, 0, 0]
 
 
+def test_licence_notices_equal_a_comparison_at_every_word():
+    """Made-up texts: notices with words changed, dropped and cut off at either end, between random licence words."""
+    rng = random.Random(9)
+    notices = license_scan.NOTICES + license_scan.PHRASES
+    vocabulary = sorted({w for n in notices for w in license_scan.words(n.text.encode())})
+    index = license_scan.NoticeIndex(notices, {w: rng.choice([0.5, 1.0, 3.0]) for w in vocabulary})
+    hits = 0
+    for _ in range(600):
+        text = []
+        for _ in range(rng.randint(0, 4)):
+            own = license_scan.words(rng.choice(notices).text.encode())
+            text += rng.choices(vocabulary, k=rng.randint(0, 6)) + [w if rng.random() < 0.8 else b"x" for w in own[rng.choice([0, 0, 2]):]]
+        text = text[: rng.choice([9, 1000])]
+        expected = []
+        for n in notices:
+            own, phrase = (license_scan.words(t.encode()) for t in (n.text, n.phrase))
+            for start in range(-len(own), len(text)):
+                there = {start + i: w for i, w in enumerate(own) if 0 <= start + i < len(text)}
+                share = sum(text[at] == w for at, w in there.items()) / len(own)
+                part = text[max(start, 0): max(start + len(own), 0)]
+                if share >= n.share and any(part[i: i + len(phrase)] == phrase for i in range(len(part))):
+                    expected.append((n.label, max(start, 0), share))
+        assert sorted(index.matches(text)) == sorted(expected)
+        hits += len(expected)
+    assert hits > 200
+
+
+def test_small_sources_reach_their_targets(spark):
+    """Forty documents a source, some long: the words taken are within half the longest document of the target."""
+    rng = random.Random(3)
+    rows = [(i, "abcdef"[i % 6], rng.choice([1, 5, 20, 100])) for i in range(240)]
+    got = mixing.repetitions(spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")).collect()
+    for source in "abcdef":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= 50
+        assert max(r.copies for r in own) - min(r.copies for r in own) <= 1 and max(r.copies for r in own) <= 2
+
+
 def test_mixture(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", "c", "c", None]), " ".join("w" * rng.randint(0, 9))) for i in range(4000)]
@@ -277,7 +315,7 @@ def test_mixture(spark):
             break
         target |= full
     for r in got:
-        assert r.target == pytest.approx(target[r.source]) and r.taken == pytest.approx(r.target, rel=0.08)
+        assert r.target == pytest.approx(target[r.source]) and r.taken == pytest.approx(r.target, rel=0.002)
     mixed = mixing.mix(df)
     assert mixed.columns == df.columns
     assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r.taken for r in got)
