@@ -1,17 +1,15 @@
 """Streaming upsert of the staged tables.
 
 CSV extracts, database extracts and API responses arrive as files.  Every row is
-typed like the batch readers and tagged with its source rank and position.  A stateful
-streaming aggregation keeps, per key, the greatest (rank, position) row seen
-so far -- ``max`` of a struct whose leading fields are the ordering -- in
-Spark's fault-tolerant state store.  In update mode each micro-batch emits
-only the keys whose winner changed, and the exactly-once sink appends those
-to a change log.  So a batch costs work in proportion to its own size, not
-to the size of the staged table.
-
-Reading the staged table compacts the log with the same ``max`` per key.  The
-rule -- later sources over CSV, later position over earlier -- is a maximum, so
-the result does not depend on how the input was split into batches.
+typed like the batch readers and tagged with its source rank and position.  Each
+micro-batch is reduced to the greatest (rank, position) row of each key, and the
+exactly-once sink appends these to a change log.  So a batch costs work in
+proportion to its own size, and no executor has to hold the staged table's keys in
+memory between batches, however many there are.
+
+Reading the staged table compacts the log by the same rule.  The rule -- later
+sources over CSV, later position over earlier -- is a maximum, so the result does
+not depend on how the input was split into batches.
 
 Like the batch reader, one bad number in any of the four CSV extracts fails the
 CSV source as a whole.  A stream of its own watches them all and records the
@@ -25,7 +23,7 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
@@ -84,9 +82,11 @@ def other_rows(spark: SparkSession, entity: str, stream: DataFrame) -> DataFrame
     return candidates(rows, values, "db", 2)
 
 
-def _winner_struct(entity: str) -> list[str]:
-    """Struct fields of a candidate: ordering first, so ``max`` picks the winner."""
-    return ORDERING + schemas.ENTITY_VALUES[entity] + ["source"]
+def winners(rows: DataFrame, entity: str) -> DataFrame:
+    """The greatest candidate of each key: by its ordering, and by its values where that is equal."""
+    columns = ORDERING + schemas.ENTITY_VALUES[entity] + ["source"]
+    greatest_first = Window.partitionBy(*schemas.ENTITY_KEYS[entity]).orderBy(*[F.col(c).desc() for c in columns])
+    return rows.withColumn("_rn", F.row_number().over(greatest_first)).where("_rn = 1").select(*columns)
 
 
 def watch_csv(spark: SparkSession, wh: Warehouse, folder: str, checkpoint: str, max_files: int) -> None:
@@ -123,15 +123,12 @@ def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, folder: str,
         rows.append(other_rows(spark, entity, other))
     if not rows:
         return
-    winners = (reduce(DataFrame.unionByName, rows).groupBy(*schemas.ENTITY_KEYS[entity])
-               .agg(F.max(F.struct(*_winner_struct(entity))).alias("w"))
-               .select("w.*"))
 
     def append_changes(batch: DataFrame, batch_id: int) -> tuple[dict[str, str], dict[str, str]]:
-        path = wh.write(f"{table}_changes", batch)
+        path = wh.write(f"{table}_changes", winners(batch, entity))
         return {f"{table}_changes": wh.appended(f"{table}_changes", path)}, {}
 
-    query = (winners.writeStream.outputMode("update")
+    query = (reduce(DataFrame.unionByName, rows).writeStream
              .foreachBatch(idempotent_batch(wh, f"{table}_changes", append_changes))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -139,15 +136,13 @@ def upsert_entity(spark: SparkSession, wh: Warehouse, entity: str, folder: str,
 
 def _compacted(wh: Warehouse, entity: str) -> DataFrame:
     table = STREAM_TABLES[entity]
-    log = wh.spark.read.parquet(*wh.paths(f"{table}_changes"))
-    return (log.groupBy(*schemas.ENTITY_KEYS[entity])
-            .agg(F.max(F.struct(*_winner_struct(entity))).alias("w")).select("w.*"))
+    return winners(wh.spark.read.parquet(*wh.paths(f"{table}_changes")), entity)
 
 
 def compact_changes(wh: Warehouse, entity: str) -> None:
     """Replace the change log by one row per key (run between stream runs).
 
-    The log only ever grows by the keys each batch changed; compacting it
+    The log only ever grows by the keys each batch holds; compacting it
     keeps reads proportional to the number of keys, not of batches.
     """
     wh.refresh()

@@ -84,6 +84,16 @@ def test_a_bad_number_in_any_extract_withdraws_streamed_csv_rows(spark, scratch_
     assert staging_stream.final_table(wh, "products").first()["name"] is None
 
 
+def test_staging_stream_holds_no_rows_between_batches(spark, scratch_dir):
+    """Two versions of an order in one table: the greater stays, and nothing is kept in a state store."""
+    rows = spark.createDataFrame([(8, 5, "2024-01-03", None), (8, 5, "2024-01-03", "paid")], "order_id bigint, customer_id bigint, order_date string, status string")
+    write_file(rows, f"{scratch_dir}/in/source_orders.parquet", "a.parquet")
+    wh = Warehouse(spark, f"{scratch_dir}/wh", fresh=True)
+    staging_stream.run(spark, f"{scratch_dir}/in", ("orders",), wh, f"{scratch_dir}/ckpt")
+    assert [tuple(r) for r in staging_stream.final_table(wh, "orders").collect()] == [(8, 5, "2024-01-03", "paid", "db")]
+    assert not os.path.exists(f"{scratch_dir}/ckpt/stream_stg_orders/state")
+
+
 def test_replayed_batch_is_not_applied_twice(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/wh", fresh=True)
     applied = []
