@@ -19,8 +19,14 @@ DECIMAL_PATTERN = r"(?U)^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def strict_integer(c: Column) -> Column:
-    """BIGINT value of a strictly formatted integer field, else NULL."""
-    return F.when(c.rlike(INTEGER_PATTERN), strip_unicode(c).try_cast("bigint"))
+    """BIGINT value of a strictly formatted integer field, else NULL.
+
+    Text that the number itself would be written as is valid; only other text is
+    matched with the pattern, which takes much longer.
+    """
+    number = c.try_cast("bigint")
+    return F.when(number.cast("string") == c, number) \
+        .when(c.rlike(INTEGER_PATTERN), strip_unicode(c).try_cast("bigint"))
 
 
 def strict_money(c: Column) -> Column:
@@ -29,7 +35,9 @@ def strict_money(c: Column) -> Column:
     Casting decimal text straight to DECIMAL(18,2) rounds half-up exactly, so
     '10.305' becomes 10.31 without passing through binary floating point.
     """
-    return F.when(c.rlike(DECIMAL_PATTERN), strip_unicode(c).try_cast("decimal(18,2)"))
+    number = c.try_cast("decimal(18,2)")
+    return F.when(number.cast("string") == c, number) \
+        .when(c.rlike(DECIMAL_PATTERN), strip_unicode(c).try_cast("decimal(18,2)"))
 
 
 def money_from_double(c: Column) -> Column:

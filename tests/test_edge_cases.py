@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.functions import numbers
+from tallyhouse.functions.text import strip_unicode
 from tallyhouse.operators import quality
 from tallyhouse.operators.ids import dense_ids
 from tallyhouse.operators.merge import candidates, last_writer_wins
@@ -260,6 +262,15 @@ def test_rating_checks_and_sentiment(spark):
     assert rules["fact_reviews.rating_range"] == 2
 
 
+def test_plain_numbers_are_read_without_the_pattern(spark):
+    """Each way to write a number gives what the pattern and a cast of the stripped text give."""
+    texts = ["7", "-7", "+7", "007", "-0", " 7", "7\u2003", "7.5", "7.50", "-7.50", "7.", ".5", "7.505", "1e3", "0x7", "", " ", "9" * 30, None, "7 8"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for parse, pattern, kind in ((numbers.strict_integer, numbers.INTEGER_PATTERN, "bigint"), (numbers.strict_money, numbers.DECIMAL_PATTERN, "decimal(18,2)")):
+        slow = F.when(F.col("t").rlike(pattern), strip_unicode(F.col("t")).try_cast(kind))
+        assert df.where(~parse(F.col("t")).eqNullSafe(slow)).collect() == []
+
+
 def test_dense_ids_are_consecutive_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"))
     out = dense_ids(df, ["k"], "rid", start=11, partitions=7).collect()
