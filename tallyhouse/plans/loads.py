@@ -94,8 +94,9 @@ def changes_gate(wh: Warehouse, changed: DataFrame, fact: DataFrame) -> quality.
 
 def write_fact_sales(wh: Warehouse, numbered: DataFrame) -> str:
     """Write a numbered sales fact partitioned by year, date-sorted within files
-    so Parquet statistics can skip row groups on date filters."""
-    return wh.write("fact_sales", numbered.sortWithinPartitions("year", "date_id"),
+    so Parquet statistics can skip row groups on date filters; a day's ids are in
+    order, which takes less room."""
+    return wh.write("fact_sales", numbered.sortWithinPartitions("year", "date_id", "sale_id"),
                     partition_by=["year"])
 
 
@@ -203,10 +204,10 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
 
-    # The candidate fact feeds both the gate and the numbering: write it once.
+    # The candidate fact feeds both the gate and the numbering: write it once, in the order of its ids.
     with step("write candidate fact"):
-        candidates_path = wh.write("sales_candidates", sales.staged_sales_candidates(
-            staged["stg_order_lines"], staged["stg_orders"]))
+        candidates_path = sales.write_candidates(wh, "sales_candidates", sales.staged_sales_candidates(
+            staged["stg_order_lines"], staged["stg_orders"]), ["order_id", "product_id"])
     candidates = spark.read.parquet(candidates_path)
     paths["sales_candidates"] = candidates_path
     with step("publish gate"):
@@ -215,8 +216,7 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
     with step("number and write fact"):
-        numbered = sales.number_sales(candidates, ["order_id", "product_id"])
-        paths["fact_sales"] = write_fact_sales(wh, numbered)
+        paths["fact_sales"] = write_fact_sales(wh, sales.number_sales(candidates))
     return paths, gate
 
 
@@ -262,14 +262,12 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
-    candidates_df = spark.read.parquet(wh.write("_sales_candidates", sales.direct_sales_candidates(
-        rows["order_lines"], rows["orders"])))
+    candidates_df = spark.read.parquet(sales.write_candidates(wh, "_sales_candidates", sales.direct_sales_candidates(
+        rows["order_lines"], rows["orders"]), ["order_id", "product_id", "file_name", "line_no"]))
     gate = sales_gate(dim_product, dim_customer, calendar, candidates_df)
     if not gate.passed:
         raise quality.LoadRejected(gate)
-    numbered = sales.number_sales(candidates_df,
-                                  ["order_id", "product_id", "file_name", "line_no"])
-    paths["fact_sales"] = write_fact_sales(wh, numbered)
+    paths["fact_sales"] = write_fact_sales(wh, sales.number_sales(candidates_df))
     wh.publish(paths, gate_mark(wh, paths))
     return wh.read("fact_sales")
 

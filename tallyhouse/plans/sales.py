@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key_from_text
-from tallyhouse.operators.ids import dense_ids
+from tallyhouse.operators.ids import in_order, numbered
 from tallyhouse.operators.merge import candidates, last_writer_wins
+from tallyhouse.warehouse import Warehouse
 
 FACT_COLUMNS = ["sale_id", "order_id", "product_id", "customer_id", "date_id", "quantity",
                 "amount", "year"]
@@ -22,14 +23,18 @@ def with_date_columns(df: DataFrame) -> DataFrame:
 def staged_sales_candidates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Staged lines joined to staged orders; lines whose order is in no source
     vanish.  Every status counts as a sale and amounts are taken as given."""
-    o = orders.select("order_id", "customer_id", "order_date")
-    joined = lines.select("order_id", "product_id", "quantity", "amount").join(o, "order_id")
-    return with_date_columns(joined).drop("order_date")
+    dated = with_date_columns(orders.select("order_id", "customer_id", "order_date")).drop("order_date")
+    return lines.select("order_id", "product_id", "quantity", "amount").join(dated, "order_id")
 
 
-def number_sales(candidates_df: DataFrame, order: list[str]) -> DataFrame:
-    """Give candidate rows sale ids 1..N in ``order``."""
-    return dense_ids(candidates_df, order, "sale_id").select(*FACT_COLUMNS)
+def write_candidates(wh: Warehouse, name: str, candidates_df: DataFrame, order: list[str]) -> str:
+    """Write candidate rows in ``order``, which their sale ids will follow; returns the path."""
+    return wh.write(name, in_order(candidates_df, order))
+
+
+def number_sales(written: DataFrame) -> DataFrame:
+    """Give written candidate rows sale ids 1..N in the order that they were written in."""
+    return numbered(written, "sale_id").select(*FACT_COLUMNS)
 
 
 def direct_sales_candidates(csv_lines: DataFrame, csv_orders: DataFrame) -> DataFrame:
@@ -38,7 +43,5 @@ def direct_sales_candidates(csv_lines: DataFrame, csv_orders: DataFrame) -> Data
     last_orders = last_writer_wins(
         [candidates(csv_orders, ["order_id", "customer_id", "order_date", "status"], "csv", 1,
                     ["file_name", "line_no"])], ["order_id"])
-    joined = csv_lines.select("order_id", "product_id", "quantity", "amount", "file_name",
-                              "line_no").join(last_orders.select("order_id", "customer_id",
-                                                                 "order_date"), "order_id")
-    return with_date_columns(joined).drop("order_date")
+    dated = with_date_columns(last_orders.select("order_id", "customer_id", "order_date")).drop("order_date")
+    return csv_lines.select("order_id", "product_id", "quantity", "amount", "file_name", "line_no").join(dated, "order_id")

@@ -49,6 +49,8 @@ STAGING_TABLES = {"products": "stg_products", "customers": "stg_customers",
 
 MANIFEST_SCHEMA = "kind STRING, name STRING, value STRING"
 PATH_SEPARATOR = "\n"
+#: Tables are written once and read often, over a network: a quarter less to move is worth some more time to write.
+COMPRESSION = "zstd"
 
 
 class Warehouse:
@@ -146,7 +148,7 @@ class Warehouse:
         path = self.new_version_path(name)
         ddl = TABLE_SCHEMAS.get(name)
         out = schemas.conform(df, ddl) if ddl is not None else df
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -75,3 +75,12 @@ def test_a_day_that_exists_is_kept(spark):
     own = year.where("date_id = 20240229").withColumn("month_name", F.lit("own name"))
     filled = dimensions.fill_calendar(spark, own, 2024, 2024)
     assert filled.count() == 366 and [r.month_name for r in filled.where("date_id = 20240229").collect()] == ["own name"]
+
+
+def test_sales_are_numbered_where_they_were_checked(spark, folder):
+    """The load doesn't write its sales once more to number them."""
+    copies = lambda: {f for f in os.listdir(spark.sparkContext.getCheckpointDir().removeprefix("file:")) if f.startswith("dense-ids")}
+    before = copies()
+    fact = jobs.staged_sales_load(spark, folder)
+    assert [tuple(r) for r in fact.select("sale_id", "order_id", "product_id").orderBy("sale_id").collect()] == [(1, 10, 1), (2, 10, 2), (3, 11, 1)]
+    assert copies() == before
