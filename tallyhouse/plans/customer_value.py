@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio_half_up
 from tallyhouse.operators.ids import positions
+from tallyhouse.session import checkpoint_dir
 
 
 def product_scorecard(sales: DataFrame, reviews: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -48,6 +51,10 @@ def customer_segments(sales: DataFrame) -> DataFrame:
     customers = sales.groupBy("customer_id").agg(
         F.max("date_id").alias("last_date_id"), F.count_distinct("order_id").alias("orders"),
         F.sum("amount").cast("decimal(28,2)").alias("revenue"))
+    # Counted, ranked by each measure and scored: written once, so the sales are read once.
+    path = f"{checkpoint_dir(sales.sparkSession).rstrip('/')}/customers-{uuid.uuid4().hex}"
+    customers.write.parquet(path)
+    customers = sales.sparkSession.read.schema(customers.schema).parquet(path)
     total = customers.count()
     scores = {"recency_score": "last_date_id", "frequency_score": "orders", "monetary_score": "revenue"}
     return customers.select("*", *[fifths(customers, m, total).cast("int").alias(s) for s, m in scores.items()])

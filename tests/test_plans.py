@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse import jobs
-from tallyhouse.plans import staging
+from tallyhouse.plans import customer_value, staging
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
 
@@ -33,3 +33,14 @@ def test_reports_and_checks_stay_in_the_jvm(spark, small_dir):
                  "api_product_rows", "csv_order_line_rows"):
         text = plan(getattr(jobs, name)(spark, small_dir))
         assert not any(node in text for node in PYTHON_NODES), name
+
+
+def few_sales(spark):
+    return spark.createDataFrame([(1, 1, 7, 20240105, 2, 5), (1, 2, 7, 20240105, 1, 3), (2, 1, 8, 20240210, 4, 9)],
+                                 "order_id bigint, product_id bigint, customer_id bigint, date_id int, quantity bigint, amount int")
+
+
+def test_segments_add_up_the_sales_once(spark):
+    segments = customer_value.customer_segments(few_sales(spark))
+    assert "Aggregate" not in plan(segments)
+    assert sorted(segments.select("customer_id", "orders").collect()) == [(7, 1), (8, 1)]
