@@ -23,12 +23,14 @@ def sales_totals(sales: DataFrame, dim_product: DataFrame, dim_customer: DataFra
     """Orders, units and revenue by month, country, category and product name.
 
     Sales are added up for each order first, so a member with very many sales is spread over tasks.
+    They are brought together by order before they are repeated for each kind of member, so that
+    each sale is shuffled once and not four times.
     """
     known = (sales.join(dim_product.select("product_id", "name", "category"), "product_id", "left")
              .join(dim_customer.select("customer_id", "country"), "customer_id", "left"))
     members = {"month": month_text(F.col("date_id")), "country": F.col("country"), "category": F.col("category"), "product_name": F.col("name")}
     each = F.explode(F.array(*[F.struct(F.lit(by).alias("total_by"), member.alias("member")) for by, member in members.items()]))
-    return (known.select("order_id", "quantity", "amount", each.alias("m")).groupBy("m.total_by", "m.member", "order_id")
+    return (known.repartition("order_id").select("order_id", "quantity", "amount", each.alias("m")).groupBy("m.total_by", "m.member", "order_id")
             .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
             .groupBy("total_by", "member").agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
 

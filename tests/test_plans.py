@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from tallyhouse import jobs
-from tallyhouse.plans import customer_value, staging
+from tallyhouse.plans import customer_value, staging, totals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
 
@@ -44,3 +46,12 @@ def test_segments_add_up_the_sales_once(spark):
     segments = customer_value.customer_segments(few_sales(spark))
     assert "Aggregate" not in plan(segments)
     assert sorted(segments.select("customer_id", "orders").collect()) == [(7, 1), (8, 1)]
+
+
+def test_totals_shuffle_sales_before_repeating_them(spark):
+    products = spark.createDataFrame([(1, "Cup", "Home")], "product_id bigint, name string, category string")
+    customers = spark.createDataFrame([(7, "PE")], "customer_id bigint, country string")
+    result = totals.sales_totals(few_sales(spark), products, customers)
+    by_order = [keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan(result)) if "order_id" in keys]
+    assert len(by_order) == 1 and "total_by" not in by_order[0]
+    assert {(r.total_by, r.member): (r.orders, r.units) for r in result.collect()}["product_name", "Cup"] == (2, 6)
