@@ -11,9 +11,12 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "spark.tallyhouse.warehouse.dir"
+#: The most bytes of a file that one task reads with :func:`reader_in_pieces`; row groups must not be larger.
+PIECE = 16 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "tallyhouse",
@@ -81,6 +84,27 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{warehouse_root(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
+def reader_in_pieces(spark: SparkSession) -> SparkSession:
+    """A session that reads files so that no task gets more than ``PIECE`` bytes.
+
+    Narrow rows take ten times more memory than room in a file.  Tasks that sort or
+    group what they read would spill with Spark's usual 128 MB.  Spark has this setting
+    for whole sessions only, hence a second one with the settings of ``spark``.
+    """
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if reader.conf.isModifiable(name):
+            reader.conf.set(name, value)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", PIECE)
+    return reader
+
+
+def read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of Parquet files as a DataFrame of ``spark``, read by :func:`reader_in_pieces`."""
+    # A union belongs to the session of its first part; the optimizer drops the empty one.
+    return spark.createDataFrame([], schema).limit(0).union(reader_in_pieces(spark).read.schema(schema).parquet(path))
+
+
 def parallel(fn: Callable, items: Iterable) -> list:
     """Apply ``fn`` to every item from a small thread pool, keeping order.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.session import parallel
+from tallyhouse.session import PIECE, parallel, read_in_pieces
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
 from tallyhouse.sources.tables import read_optional
@@ -138,10 +138,10 @@ def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSourc
             if "_bad" in df.columns:
                 metrics.append(F.count_if("_bad").alias("bad"))
             path = f"{folder}/{source.name}/{entity}"
-            df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+            df.observe(obs, *metrics).write.mode("errorifexists").option("parquet.block.size", PIECE).parquet(path)
             got = obs.get
             return (entity, int(got.get("rows") or 0), int(got.get("bad") or 0),
-                    spark.read.schema(df.schema).parquet(path))
+                    read_in_pieces(spark, path, df.schema))
 
         landed: dict[str, DataFrame] = {}
         bad = 0

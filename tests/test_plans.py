@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tallyhouse import jobs
+from tallyhouse import jobs, session
 from tallyhouse.plans import customer_value, staging, totals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -55,3 +55,15 @@ def test_totals_shuffle_sales_before_repeating_them(spark):
     by_order = [keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan(result)) if "order_id" in keys]
     assert len(by_order) == 1 and "total_by" not in by_order[0]
     assert {(r.total_by, r.member): (r.orders, r.units) for r in result.collect()}["product_name", "Cup"] == (2, 6)
+
+
+def test_landed_rows_are_read_in_pieces(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(session, "PIECE", 1 << 16)
+    path = f"{scratch_dir}/rows"
+    rows = spark.range(200_000).selectExpr("id", "hash(id) AS h")
+    rows.coalesce(1).write.option("parquet.block.size", session.PIECE).parquet(path)
+    size = sum(f.length for f in spark.read.format("binaryFile").load(path).select("length").collect())
+    pieces = session.read_in_pieces(spark, path, rows.schema)
+    assert pieces.sparkSession is spark and "Union" not in plan(pieces)
+    assert pieces.rdd.getNumPartitions() >= size // session.PIECE > spark.read.parquet(path).rdd.getNumPartitions()
+    assert pieces.exceptAll(rows).isEmpty() and pieces.count() == 200_000
