@@ -67,3 +67,10 @@ def test_landed_rows_are_read_in_pieces(spark, scratch_dir, monkeypatch):
     assert pieces.sparkSession is spark and "Union" not in plan(pieces)
     assert pieces.rdd.getNumPartitions() >= size // session.PIECE > spark.read.parquet(path).rdd.getNumPartitions()
     assert pieces.exceptAll(rows).isEmpty() and pieces.count() == 200_000
+
+
+def test_sources_land_in_pieces(spark, small_dir):
+    for source in jobs.loaded_warehouse(spark, small_dir).landed:
+        for rows in source.frames.values():
+            relation = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+            assert relation.sparkSession().conf().get("spark.sql.files.maxPartitionBytes") == str(session.PIECE)
