@@ -24,7 +24,7 @@ from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
 from tallyhouse.sources import api
 from tallyhouse.sources.csv_extract import ROW_SCHEMAS, CsvExtract
-from tallyhouse.session import parallel
+from tallyhouse.session import parallel, reader_in_pieces
 from tallyhouse.sources.ingest import (ApiSource, CsvSource, DatabaseSource, LandedSource, NoSourceLoaded, Source,
                                        land_sources, status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
@@ -216,7 +216,7 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
     if not gate.passed:
         raise quality.LoadRejected(gate, written=paths)
     with step("number and write fact"):
-        paths["fact_sales"] = write_fact_sales(wh, sales.number_sales(candidates))
+        paths["fact_sales"] = write_fact_sales(wh, sales.number_sales(reader_in_pieces(spark).read.parquet(candidates_path)))
     return paths, gate
 
 
@@ -262,7 +262,7 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
-    candidates_df = spark.read.parquet(sales.write_candidates(wh, "_sales_candidates", sales.direct_sales_candidates(
+    candidates_df = reader_in_pieces(spark).read.parquet(sales.write_candidates(wh, "_sales_candidates", sales.direct_sales_candidates(
         rows["order_lines"], rows["orders"]), ["order_id", "product_id", "file_name", "line_no"]))
     gate = sales_gate(dim_product, dim_customer, calendar, candidates_df)
     if not gate.passed:

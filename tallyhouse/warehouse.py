@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.session import PIECE
 
 TABLE_SCHEMAS = {
     "stg_products": schemas.STG_PRODUCTS,
@@ -148,7 +149,7 @@ class Warehouse:
         path = self.new_version_path(name)
         ddl = TABLE_SCHEMAS.get(name)
         out = schemas.conform(df, ddl) if ddl is not None else df
-        writer = out.write.mode("errorifexists").option("compression", COMPRESSION)
+        writer = out.write.mode("errorifexists").option("compression", COMPRESSION).option("parquet.block.size", PIECE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
