@@ -26,6 +26,7 @@ from tallyhouse.session import PIECE, parallel, read_in_pieces
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
 from tallyhouse.sources.tables import read_optional
+from tallyhouse.warehouse import COMPRESSION
 
 STATUS_SCHEMA = ("source STRING, source_rank INT, status STRING, products BIGINT, "
                  "customers BIGINT, orders BIGINT, order_lines BIGINT")
@@ -138,7 +139,7 @@ def land_source(spark: SparkSession, source: Source, folder: str) -> LandedSourc
             if "_bad" in df.columns:
                 metrics.append(F.count_if("_bad").alias("bad"))
             path = f"{folder}/{source.name}/{entity}"
-            df.observe(obs, *metrics).write.mode("errorifexists").option("parquet.block.size", PIECE).parquet(path)
+            df.observe(obs, *metrics).write.mode("errorifexists").options(**{"compression": COMPRESSION, "parquet.block.size": PIECE}).parquet(path)
             got = obs.get
             return (entity, int(got.get("rows") or 0), int(got.get("bad") or 0),
                     read_in_pieces(spark, path, df.schema))
