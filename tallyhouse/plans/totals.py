@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Base-2 logarithm of a sketch's registers: a standard error below 1 %, and 16 kB for a day at most.
 SKETCH_SIZE = 14
+#: Over how many tasks the days are spread.  Spark sorts all sales of a task that has more than 128 days to keep sketches of.
+DAY_GROUPS = 64
 
 
 def month_text(date_id: Column) -> Column:
@@ -48,8 +50,13 @@ def updated_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> Da
 
 
 def daily_distinct(fact: DataFrame) -> DataFrame:
-    """Sketches of each day's different orders and customers."""
-    return fact.groupBy("date_id").agg(*[F.hll_sketch_agg(f"{c}_id", SKETCH_SIZE).alias(f"{c}s") for c in ("order", "customer")])
+    """Sketches of each day's different orders and customers.
+
+    A day's sales are brought together first, so that each is added to the one sketch of its day.
+    Otherwise every task would keep and send sketches of nearly all days.
+    """
+    by_day = fact.select("date_id", "order_id", "customer_id").repartition(DAY_GROUPS, "date_id")
+    return by_day.groupBy("date_id").agg(*[F.hll_sketch_agg(f"{c}_id", SKETCH_SIZE).alias(f"{c}s") for c in ("order", "customer")])
 
 
 def distinct_by_month(daily: DataFrame) -> DataFrame:

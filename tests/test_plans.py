@@ -57,6 +57,12 @@ def test_totals_shuffle_sales_before_repeating_them(spark):
     assert {(r.total_by, r.member): (r.orders, r.units) for r in result.collect()}["product_name", "Cup"] == (2, 6)
 
 
+def test_daily_sketches_are_made_after_the_shuffle(spark):
+    text = plan(totals.daily_distinct(few_sales(spark)))
+    assert text.count("Exchange") == 1
+    assert text.rindex("ObjectHashAggregate") < text.index("Exchange")  # the plan's last steps come first
+
+
 def test_landed_rows_are_read_in_pieces(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(session, "PIECE", 1 << 16)
     path = f"{scratch_dir}/rows"
