@@ -23,7 +23,7 @@ _FILE = "_id_file"
 _LOCAL = "_id_local"
 
 
-def _target_partitions(df: DataFrame) -> int:
+def target_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, configured)
@@ -31,7 +31,7 @@ def _target_partitions(df: DataFrame) -> int:
 
 def in_order(df: DataFrame, order: list[Column | str], partitions: int | None = None) -> DataFrame:
     """``df`` sorted so that, once written as Parquet, :func:`numbered` can number it."""
-    return df.repartitionByRange(partitions or _target_partitions(df), *order).sortWithinPartitions(*order)
+    return df.repartitionByRange(partitions or target_partitions(df), *order).sortWithinPartitions(*order)
 
 
 def numbered(written: DataFrame, id_col: str, start: int = 1) -> DataFrame:

@@ -206,8 +206,7 @@ def build_sales_from_staging(wh: Warehouse, staged_paths: dict[str, str],
 
     # The candidate fact feeds both the gate and the numbering: write it once, in the order of its ids.
     with step("write candidate fact"):
-        candidates_path = sales.write_candidates(wh, "sales_candidates", sales.staged_sales_candidates(
-            staged["stg_order_lines"], staged["stg_orders"]), ["order_id", "product_id"])
+        candidates_path = wh.write("sales_candidates", sales.in_sale_order(staged["stg_order_lines"], staged["stg_orders"]))
     candidates = spark.read.parquet(candidates_path)
     paths["sales_candidates"] = candidates_path
     with step("publish gate"):
@@ -262,8 +261,8 @@ def direct_sales_load(wh: Warehouse, csv: CsvExtract, prior_products: DataFrame
     dim_product = _read(spark, paths["dim_product"], schemas.DIM_PRODUCT)
     dim_customer = _read(spark, paths["dim_customer"], schemas.DIM_CUSTOMER)
     calendar = _read(spark, paths["dim_date"], schemas.DIM_DATE)
-    candidates_df = reader_in_pieces(spark).read.parquet(sales.write_candidates(wh, "_sales_candidates", sales.direct_sales_candidates(
-        rows["order_lines"], rows["orders"]), ["order_id", "product_id", "file_name", "line_no"]))
+    candidates_df = reader_in_pieces(spark).read.parquet(wh.write("_sales_candidates", sales.direct_sales_candidates(
+        rows["order_lines"], rows["orders"])))
     gate = sales_gate(dim_product, dim_customer, calendar, candidates_df)
     if not gate.passed:
         raise quality.LoadRejected(gate)

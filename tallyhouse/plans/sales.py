@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key_from_text
-from tallyhouse.operators.ids import in_order, numbered
+from tallyhouse.operators.ids import numbered, target_partitions
 from tallyhouse.operators.merge import candidates, last_writer_wins
-from tallyhouse.warehouse import Warehouse
 
 FACT_COLUMNS = ["sale_id", "order_id", "product_id", "customer_id", "date_id", "quantity",
                 "amount", "year"]
+#: Rows of orders and lines that one task sorts at most, on average.
+ROWS_PER_TASK = 2_000_000
 
 
 def with_date_columns(df: DataFrame) -> DataFrame:
@@ -27,9 +28,22 @@ def staged_sales_candidates(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id", "quantity", "amount").join(dated, "order_id")
 
 
-def write_candidates(wh: Warehouse, name: str, candidates_df: DataFrame, order: list[str]) -> str:
-    """Write candidate rows in ``order``, which their sale ids will follow; returns the path."""
-    return wh.write(name, in_order(candidates_df, order))
+def in_sale_order(lines: DataFrame, orders: DataFrame, position: list[str] | None = None) -> DataFrame:
+    """Lines with the customer and day of their order, sorted as their sale ids will follow:
+    by order, product and ``position``.
+
+    ``orders`` has one row per order.  Orders and lines are shuffled together, once, so that each
+    order comes right before its lines.  A join and a sort would shuffle the lines twice.
+    """
+    place = ["product_id", *(position or [])]
+    dated = with_date_columns(orders.select("order_id", "customer_id", "order_date"))
+    rows = lines.select("order_id", "quantity", "amount", *place, F.lit(True).alias("is_line")).unionByName(
+        dated.select("order_id", F.struct("customer_id", "date_id", "year").alias("order"), F.lit(False).alias("is_line")),
+        allowMissingColumns=True).where("order_id is not null")
+    partitions = max(target_partitions(lines), (lines.count() + orders.count()) // ROWS_PER_TASK)
+    so_far = Window.partitionBy("order_id").orderBy("is_line", *place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.repartitionByRange(partitions, "order_id").withColumn("order", F.first("order").over(so_far)) \
+        .where("is_line and order is not null").select("order_id", "quantity", "amount", *place, "order.*")
 
 
 def number_sales(written: DataFrame) -> DataFrame:
@@ -38,10 +52,9 @@ def number_sales(written: DataFrame) -> DataFrame:
 
 
 def direct_sales_candidates(csv_lines: DataFrame, csv_orders: DataFrame) -> DataFrame:
-    """CSV lines joined to the last CSV row of their order, keeping every
-    repeated line (their amounts add up in reports)."""
+    """CSV lines with the last CSV row of their order, in the order of their sale ids,
+    keeping every repeated line (their amounts add up in reports)."""
     last_orders = last_writer_wins(
         [candidates(csv_orders, ["order_id", "customer_id", "order_date", "status"], "csv", 1,
                     ["file_name", "line_no"])], ["order_id"])
-    dated = with_date_columns(last_orders.select("order_id", "customer_id", "order_date")).drop("order_date")
-    return csv_lines.select("order_id", "product_id", "quantity", "amount", "file_name", "line_no").join(dated, "order_id")
+    return in_sale_order(csv_lines, last_orders, ["file_name", "line_no"])

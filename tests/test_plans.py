@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from tallyhouse import jobs, session
-from tallyhouse.plans import customer_value, staging, totals
+from tallyhouse.plans import customer_value, sales, staging, totals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
 
@@ -80,3 +80,14 @@ def test_sources_land_in_pieces(spark, small_dir):
         for rows in source.frames.values():
             relation = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
             assert relation.sparkSession().conf().get("spark.sql.files.maxPartitionBytes") == str(session.PIECE)
+
+
+def test_sales_meet_their_orders_in_one_shuffle(spark):
+    lines = spark.createDataFrame([(2, 9, 1, 5), (2, 3, 4, 6), (1, 7, 2, 8), (5, 7, 1, 1), (None, 1, 1, 1), (1, None, 3, 2)],
+                                  "order_id bigint, product_id bigint, quantity bigint, amount int")
+    orders = spark.createDataFrame([(1, 70, "2024-01-05"), (2, None, "2024-02-10"), (3, 71, "2024-02-11"), (None, 72, "2024-02-12")],
+                                   "order_id bigint, customer_id bigint, order_date string")
+    sold = sales.in_sale_order(lines, orders)
+    assert plan(sold).count("Exchange") == 1 and "Join" not in plan(sold)
+    assert [(r.order_id, r.product_id, r.customer_id, r.date_id, r.quantity) for r in sold.collect()] == [
+        (1, None, 70, 20240105, 3), (1, 7, 70, 20240105, 2), (2, 3, None, 20240210, 4), (2, 9, None, 20240210, 1)]
