@@ -60,6 +60,20 @@ def last_writer_wins(batches: list[DataFrame], keys: list[str],
     return winners if keep_ordering else winners.drop(*ORDERING)
 
 
+def put_over(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with the last ``batch`` row of each key in place of the row it had for that key.
+
+    ``current`` has one row per key and ``batch`` is tagged with :func:`candidates`.  Both
+    go through one window, so the batch is read and shuffled once.  A null in a key
+    equals only a null of the same source.
+    """
+    old = current.select("*", F.lit(-1).alias(RANK), F.lit("").alias(POS_TEXT),
+                         *[F.lit(0).cast("bigint").alias(c) for c in (POS_MAJOR, POS_MINOR)])
+    no_key = F.when(reduce(Column.__or__, [F.col(k).isNull() for k in keys]), F.col("source"))
+    rows = old.unionByName(batch.select(*old.columns)).withColumn("_no_key", no_key)
+    return last_writer_wins([rows], [*keys, "_no_key"]).select(*current.columns)
+
+
 def replace_source(current: DataFrame, source: str, batch: DataFrame, keys: list[str],
                    rank: int) -> DataFrame:
     """Delete ``source``'s rows from a staged table, then upsert its new batch.
@@ -70,7 +84,4 @@ def replace_source(current: DataFrame, source: str, batch: DataFrame, keys: list
     :func:`candidates`.  An empty batch should not be passed: callers skip
     the entity so that its old rows stay.
     """
-    kept = current.where(F.col("source") != F.lit(source))
-    winners = last_writer_wins([batch], keys)
-    untouched = kept.join(winners.select(*keys), keys, "left_anti")
-    return untouched.unionByName(winners.select(*current.columns))
+    return put_over(current.where(F.col("source") != F.lit(source)), batch, keys)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from tallyhouse import schemas
 from tallyhouse.operators import quality
 from tallyhouse.operators.ids import dense_ids
-from tallyhouse.operators.merge import candidates, last_writer_wins
+from tallyhouse.operators.merge import candidates, put_over
 from tallyhouse.plans import loads, sales, staging, totals
 from tallyhouse.session import parallel
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
@@ -80,9 +80,7 @@ def carry_orders(wh: Warehouse, source: str, rank: int, orders: DataFrame,
     def merged(item: tuple[str, DataFrame]) -> str:
         entity, batch = item
         table, keys = STAGING_TABLES[entity], schemas.ENTITY_KEYS[entity]
-        new = last_writer_wins([candidates(batch, schemas.ENTITY_VALUES[entity], source, rank)], keys)
-        old = wh.read(table).join(new.select(*keys), keys, "left_anti")
-        return wh.write(table, old.unionByName(new.select(*old.columns)))
+        return wh.write(table, put_over(wh.read(table), candidates(batch, schemas.ENTITY_VALUES[entity], source, rank), keys))
 
     spark, fact = wh.spark, wh.read("fact_sales")
     batches = {"orders": orders, "order_lines": order_lines}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tallyhouse import jobs, session
+from tallyhouse.operators import merge
 from tallyhouse.plans import customer_value, sales, staging, totals
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
@@ -91,3 +92,12 @@ def test_sales_meet_their_orders_in_one_shuffle(spark):
     assert plan(sold).count("Exchange") == 1 and "Join" not in plan(sold)
     assert [(r.order_id, r.product_id, r.customer_id, r.date_id, r.quantity) for r in sold.collect()] == [
         (1, None, 70, 20240105, 3), (1, 7, 70, 20240105, 2), (2, 3, None, 20240210, 4), (2, 9, None, 20240210, 1)]
+
+
+def test_a_batch_put_over_a_table_is_shuffled_once(spark):
+    current = spark.createDataFrame([(1, "old", "csv"), (2, "old", "api"), (None, "old", "csv")], "id bigint, name string, source string")
+    batch = spark.createDataFrame([(2, "first", 1), (2, "last", 2), (3, "new", 3), (None, "new", 4)], "id bigint, name string, line bigint")
+    result = merge.put_over(current, merge.candidates(batch, ["id", "name"], "db", 2, ["line"]), ["id"])
+    assert plan(result).count("Exchange") == 1
+    assert sorted(map(tuple, result.collect()), key=str) == [
+        (1, "old", "csv"), (2, "last", "db"), (3, "new", "db"), (None, "new", "db"), (None, "old", "csv")]
