@@ -25,7 +25,7 @@ from tallyhouse import schemas
 from tallyhouse.operators import quality, sketches
 from tallyhouse.plans import audits, customer_value, loads, reports, reviews, totals, updates
 from tallyhouse.plans import sentiment_model
-from tallyhouse.session import new_run_folder
+from tallyhouse.session import in_small_tasks, new_run_folder
 from tallyhouse.sources import api, database
 from tallyhouse.sources.csv_extract import CsvExtract
 from tallyhouse.sources.ingest import LandedSource, NoSourceLoaded, default_sources, status_frame
@@ -413,7 +413,10 @@ def repeated_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     per_source = {s.name: s.frames for s in landed if s.frames}
     if not per_source:
         return schemas.empty(spark, audits.REPEATED_SCHEMA)
-    return audits.repeated_source_keys(per_source)
+    wh = Warehouse(spark, new_run_folder(spark, "repeated-keys"), fresh=True)
+    most = max(n for s in landed for n in s.counts.values())
+    wh.publish({"repeated_keys": wh.write("repeated_keys", in_small_tasks(audits.repeated_source_keys(per_source), most))})
+    return wh.read("repeated_keys")
 
 
 def cross_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

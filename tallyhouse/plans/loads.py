@@ -24,7 +24,7 @@ from tallyhouse.operators import quality
 from tallyhouse.plans import dimensions, sales, staging
 from tallyhouse.sources import api
 from tallyhouse.sources.csv_extract import ROW_SCHEMAS, CsvExtract
-from tallyhouse.session import parallel, reader_in_pieces
+from tallyhouse.session import in_small_tasks, parallel, reader_in_pieces
 from tallyhouse.sources.ingest import (ApiSource, CsvSource, DatabaseSource, LandedSource, NoSourceLoaded, Source,
                                        land_sources, status_frame)
 from tallyhouse.warehouse import PATH_SEPARATOR, STAGING_TABLES, Warehouse
@@ -114,8 +114,8 @@ def land_and_stage(wh: Warehouse, sources: list[Source], allow_empty: bool = Fal
     if not allow_empty and not any(s.status == "ok" for s in landed):
         raise NoSourceLoaded(landed)
     with step("write staging"):
-        written = parallel(lambda item: wh.write(item[1], staging.stage_entity(
-            spark, landed, item[0])), STAGING_TABLES.items())
+        written = parallel(lambda item: wh.write(item[1], in_small_tasks(
+            staging.stage_entity(spark, landed, item[0]), sum(s.counts[item[0]] for s in landed))), STAGING_TABLES.items())
         staged_paths = dict(zip(STAGING_TABLES.values(), written))
     return staged_paths, landed
 

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 WAREHOUSE_CONF = "spark.tallyhouse.warehouse.dir"
 #: The most bytes of a file that one task reads with :func:`reader_in_pieces`; row groups must not be larger.
 PIECE = 16 << 20
+#: Rows that a task gets on average after a shuffle of :func:`in_small_tasks`, at most.
+TASK_ROWS = 1_000_000
 
 
 def build_session(master: str | None = None, app_name: str = "tallyhouse",
@@ -91,12 +93,17 @@ def reader_in_pieces(spark: SparkSession) -> SparkSession:
     group what they read would spill with Spark's usual 128 MB.  Spark has this setting
     for whole sessions only, hence a second one with the settings of ``spark``.
     """
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if reader.conf.isModifiable(name):
-            reader.conf.set(name, value)
-    reader.conf.set("spark.sql.files.maxPartitionBytes", PIECE)
-    return reader
+    return _session_with(spark, "spark.sql.files.maxPartitionBytes", PIECE)
+
+
+def _session_with(spark: SparkSession, setting: str, value: int) -> SparkSession:
+    """A second session with the settings of ``spark`` but for one."""
+    other = spark.newSession()
+    for name, old in spark.conf.getAll.items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, old)
+    other.conf.set(setting, value)
+    return other
 
 
 def read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -105,6 +112,17 @@ def read_in_pieces(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return spark.createDataFrame([], schema).limit(0).union(reader_in_pieces(spark).read.schema(schema).parquet(path))
 
 
+def in_small_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be written by a second session that shuffles ``rows`` rows into enough partitions.
+
+    With a fixed number of partitions, a task's memory would grow with the input.
+    """
+    spark = df.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+    other = _session_with(spark, "spark.sql.shuffle.partitions", partitions)
+    return other.createDataFrame([], df.schema).limit(0).union(df)  # see read_in_pieces
+
+
 def parallel(fn: Callable, items: Iterable) -> list:
     """Apply ``fn`` to every item from a small thread pool, keeping order.
 

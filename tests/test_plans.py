@@ -101,3 +101,10 @@ def test_a_batch_put_over_a_table_is_shuffled_once(spark):
     assert plan(result).count("Exchange") == 1
     assert sorted(map(tuple, result.collect()), key=str) == [
         (1, "old", "csv"), (2, "last", "db"), (3, "new", "db"), (None, "new", "db"), (None, "old", "csv")]
+
+
+def test_more_rows_are_shuffled_into_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    counts = session.in_small_tasks(spark.range(1000).selectExpr("id * 7 AS id").groupBy("id").count(), 1000)
+    assert "hashpartitioning(id#" in plan(counts) and ", 100)" in plan(counts)
+    assert counts.count() == 1000
