@@ -8,12 +8,12 @@ import re
 import numpy as np
 
 WIDTH = 5
-_RANDOM = np.random.default_rng(8)
 #: Odd numbers that tell apart the places of a word in a shingle.
-PLACES = _RANDOM.integers(0, 1 << 62, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Random numbers for byte values, and odd ones for places in a word.
-_BYTES = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64)
-_IN_WORD = _RANDOM.integers(0, 1 << 62, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACES = np.random.default_rng(8).integers(0, 1 << 62, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Longer words, in bytes, are hashed one by one.
+LONG = 4096
+#: The lowest 0 to 8 bytes of a number.
+_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 #: Bytes of text whose words are hashed at a time, unless a word is longer.
 SEGMENT = 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
@@ -34,20 +34,21 @@ def words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _segment(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    b = np.frombuffer(text, np.uint8)
-    inside = np.zeros(len(b) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[b]
+    inside = np.zeros(len(text) + 2, np.int8)
+    inside[1:-1] = ~_IS_SPACE[np.frombuffer(text, np.uint8)]
     edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    if not len(starts):
-        return starts, starts
-    sizes = ends - starts
-    letters = np.flatnonzero(inside[1:-1])
-    first = np.cumsum(sizes) - sizes  # of each word, among the letters
-    place = np.arange(len(letters)) - np.repeat(first, sizes)
-    h = mixed(np.add.reduceat(_BYTES[b[letters]] * _IN_WORD[place % len(_IN_WORD)], first) + sizes.astype(np.uint64)).view(np.int64)
-    for k in np.flatnonzero(sizes > len(_IN_WORD)).tolist():
-        h[k] = int.from_bytes(hashlib.blake2b(text[starts[k]: ends[k]], digest_size=8).digest(), "little", signed=True)
+    starts = np.flatnonzero(edges == 1)
+    sizes = np.flatnonzero(edges == -1) - starts
+    eight = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))  # the eight bytes from each place on
+    h = mixed((eight[starts] & _BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * PLACES[0])
+    at, more = 8, np.flatnonzero((sizes > 8) & (sizes <= LONG))
+    while len(more):
+        h[more] = mixed(h[more] * PLACES[1] + (eight[starts[more] + at] & _BYTES[np.minimum(sizes[more] - at, 8)]))
+        at += 8
+        more = more[sizes[more] > at]
+    h = h.view(np.int64)
+    for k in np.flatnonzero(sizes > LONG).tolist():
+        h[k] = int.from_bytes(hashlib.blake2b(text[starts[k]: starts[k] + sizes[k]], digest_size=8).digest(), "little", signed=True)
     return starts, h
 
 

@@ -96,7 +96,7 @@ def reader_in_pieces(spark: SparkSession) -> SparkSession:
     return _session_with(spark, "spark.sql.files.maxPartitionBytes", PIECE)
 
 
-def _session_with(spark: SparkSession, setting: str, value: int) -> SparkSession:
+def _session_with(spark: SparkSession, setting: str, value: int | str) -> SparkSession:
     """A second session with the settings of ``spark`` but for one."""
     other = spark.newSession()
     for name, old in spark.conf.getAll.items():
@@ -123,6 +123,16 @@ def in_small_tasks(df: DataFrame, rows: int) -> DataFrame:
     return other.createDataFrame([], df.schema).limit(0).union(df)  # see read_in_pieces
 
 
+def without_old_shuffles(df: DataFrame) -> DataFrame:
+    """``df`` in a second session that removes a query's shuffle files when the query ends.
+
+    For jobs of many steps that write each result: otherwise the files of all steps
+    stay on the executors' disks until the driver collects its garbage.
+    """
+    other = _session_with(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return other.createDataFrame([], df.schema).limit(0).union(df)  # see read_in_pieces
+
+
 def parallel(fn: Callable, items: Iterable) -> list:
     """Apply ``fn`` to every item from a small thread pool, keeping order.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe, chat, exact_dedup, language_id, license_scan, line_dedup, mixing, near_vectors, ngram_join, sharding
+from tallyhouse.llm import bpe, chat, exact_dedup, language_id, license_scan, line_dedup, mixing, near_vectors, ngram_join, sharding, shingles
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("ana", "elo", "iru", "osi", "uta")]
 
@@ -142,6 +142,23 @@ def test_a_line_of_three_words_repeats_the_same_three_and_one_more(spark):
     assert sorted((r.doc, r.line) for r in got) == [(1, 0), (3, 0)]
 
 
+def test_lines_that_share_one_rare_word_are_not_compared(spark):
+    rng = random.Random(5)
+    lines = [" ".join(["rareword", *(f"w{rng.randrange(10 ** 9)}" for _ in range(11))]) for _ in range(300)]
+    df = spark.createDataFrame([(0, "\n".join(lines)), (1, lines[7] + " more")], "doc_id bigint, text string")
+    sets = line_dedup.word_sets(df, "doc_id", "text", np.empty(0, np.int64)).withColumn("id", F.col("doc") * 1000 + F.col("line"))
+    assert {r.id for r in line_dedup.shared_pairs(sets).collect()} == {7, 1000}
+    assert [(r.doc, r.line) for r in line_dedup.later_lines(df).collect()] == [(1, 0)]
+
+
+def test_word_hashes():
+    long = b"abcdefghijklmnopqrstuvwxyz"
+    texts = [long[:n] for n in range(1, 27)] + [long[:k] + b"#" + long[k + 1:] for k in range(26)] + [b"x" * 4096, b"x" * 4097, b"a\0", b"\0"]
+    starts, hashes = shingles.words(b" ".join(texts))
+    assert len(set(hashes.tolist())) == len(texts) == len(starts)
+    assert [shingles.words(b"\t" + t + b"\n")[1].tolist() for t in texts] == [[h] for h in hashes.tolist()]
+
+
 def test_shards(spark):
     df = spark.range(3000).withColumn("key", F.when(F.col("id") % 7 > 0, F.col("id").cast("string")))  # null: a seventh
     rows = sharding.assign_shards(df, "key", 8).withColumn("grown", sharding.jump_shard(F.col("key"), 9)).collect()
