@@ -127,9 +127,11 @@ def without_old_shuffles(df: DataFrame) -> DataFrame:
     """``df`` in a second session that removes a query's shuffle files when the query ends.
 
     For jobs of many steps that write each result: otherwise the files of all steps
-    stay on the executors' disks until the driver collects its garbage.
+    stay on the executors' disks until the driver collects its garbage.  The results
+    are written with zstd, as they stay.
     """
     other = _session_with(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    other.conf.set("spark.sql.parquet.compression.codec", "zstd")
     return other.createDataFrame([], df.schema).limit(0).union(df)  # see read_in_pieces
 
 
